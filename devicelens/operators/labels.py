@@ -44,10 +44,11 @@ def supported_classes(
     labelled: DataFrame,
     min_support: int = presets.MIN_CLASS_SUPPORT,
     label_col: str = "device_class",
+    require: bool = True,
 ) -> DataFrame:
     """Classes with at least ``min_support`` labelled packets; fails if none remains."""
     kept = class_counts(labelled, label_col).filter(F.col("packets") >= min_support)
-    if kept.isEmpty():
+    if require and kept.isEmpty():
         raise ValueError(f"no class has at least {min_support} labelled packets")
     return kept
 
@@ -58,13 +59,14 @@ def fit_rows(
     min_support: int = presets.MIN_CLASS_SUPPORT,
     device_col: str = presets.DEVICE_COLUMN,
     label_col: str = "device_class",
+    require: bool = False,
 ) -> DataFrame:
     """Labelled, distinct packets of supported classes: the rows every fit sees.
 
     The kept-class list has one row per class, so the semi-join is broadcast by AQE.
     """
     labelled = map_labels(packets, device_labels, device_col, label_col)
-    kept = supported_classes(labelled, min_support, label_col).select(label_col)
+    kept = supported_classes(labelled, min_support, label_col, require).select(label_col)
     return labelled.join(kept, label_col, "left_semi")
 
 
