@@ -111,3 +111,22 @@ def observed_mask_expr(df: DataFrame, categorical: list[str], numeric: list[str]
 def holdout_mask_expr(n_features: int) -> Column:
     """All-ones mask of ``n_features`` entries with the last one hidden (0)."""
     return F.array(*[F.lit(1 if i < n_features - 1 else 0) for i in range(n_features)])
+
+
+def clean_capture_fields(df: DataFrame, categorical: list[str], text_numeric: list[str]) -> DataFrame:
+    """Cleaned capture fields: categoricals (flags as int, version canonical, blanks null)
+    and the text-typed numerics parsed to double."""
+    cats = []
+    for c in categorical:
+        if c in presets.FLAG_COLUMNS:
+            cats.append(coerce_flag(c).alias(c))
+        else:
+            cats.append(categorical_expr(c).alias(c))
+    return df.select(
+        presets.PACKET_ID, *cats, *[numeric_expr(df, c).alias(c) for c in text_numeric]
+    )
+
+
+def text_numeric_columns(df: DataFrame, numeric: list[str]) -> list[str]:
+    """Numeric features stored as text in ``df``."""
+    return [c for c in numeric if isinstance(df.schema[c].dataType, T.StringType)]

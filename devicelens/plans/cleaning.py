@@ -122,3 +122,80 @@ def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _parsed_sql(column: str) -> str:
+    """DuckDB text-to-double parse matching the library's lenient parser."""
+    t = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST({t} AS DOUBLE) END)"
+    )
+
+
+def _flag_sql(column: str) -> str:
+    return f"coalesce(TRY_CAST(trunc({_parsed_sql(column)}) AS INTEGER), 0)"
+
+
+COERCE_FLAGS_SQL = f"""
+SELECT packet_id, {_flag_sql('l4_tcp')} AS l4_tcp, {_flag_sql('l4_udp')} AS l4_udp FROM packets
+"""
+
+SENTINEL_CATEGORY_SQL = f"""
+SELECT packet_id, printf('%.1f', coalesce({_parsed_sql('handshake_version')}, -2.0)) AS handshake_version
+FROM packets
+"""
+
+DERIVE_PROTOCOL_SQL = f"""
+SELECT packet_id,
+       CASE WHEN {_flag_sql('l4_tcp')} = 1 THEN 'TCP' WHEN {_flag_sql('l4_udp')} = 1 THEN 'UDP' ELSE 'Other' END
+       AS protocol
+FROM packets
+"""
+
+DROP_BLANK_OR_ZERO_SQL = f"""
+SELECT packet_id, v AS tcp_window_size FROM (
+    SELECT packet_id, CASE WHEN tcp_window_size = ' ' THEN 0.0 ELSE {_parsed_sql('tcp_window_size')} END AS v
+    FROM packets
+) WHERE v IS DISTINCT FROM 0.0
+"""
+
+_CATEGORICALS = (
+    "eth_src_oui", "eth_dst_oui", "src_port", "dst_port", "port_class_dst", "l4_tcp", "l4_udp",
+    "highest_layer", "handshake_version", "handshake_ciphersuites", "tls_server",
+    "http_request_method", "http_response_code", "http_content_type", "http_host", "http_uri",
+    "user_agent", "dns_server", "dns_query_type", "icmp_type", "icmp_checksum_status",
+)
+
+
+def _blank_sql(column: str) -> str:
+    return f"(CASE WHEN regexp_matches({column}, '^\\s*$') THEN NULL ELSE {column} END)"
+
+
+BLANK_TO_NULL_SQL = (
+    "SELECT packet_id, "
+    + ", ".join(f"{_blank_sql(c)} AS {c}" for c in _CATEGORICALS)
+    + " FROM packets"
+)
+
+FILL_MISSING_CATEGORY_SQL = (
+    "SELECT packet_id, "
+    + ", ".join(f"coalesce({_blank_sql(c)}, 'nan') AS {c}" for c in _CATEGORICALS)
+    + " FROM packets"
+)
+
+_VIEW_TEXT_NUMERICS = ("ttl", "jitter", "dns_interval", "ntp_interval", "payload_entropy", "tcp_window_size")
+_VIEW_DOUBLE_NUMERICS = (
+    "eth_size", "payload_length", "inter_arrival_time", "stream_1_mean", "stream_jitter_1_var",
+    "dns_len_qry", "http_content_len", "icmp_data_size",
+)
+
+COERCE_NUMERIC_SQL = (
+    "SELECT packet_id, "
+    + ", ".join(f"{_parsed_sql(c)} AS {c}" for c in _VIEW_TEXT_NUMERICS)
+    + ", "
+    + ", ".join(f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS {c}" for c in _VIEW_DOUBLE_NUMERICS)
+    + " FROM packets"
+)

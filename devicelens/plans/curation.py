@@ -147,3 +147,138 @@ def curate_device_dataset(
     )
     curated.unpersist()
     return written_audit
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Tables are registered as views under their names. Each statement states what the
+# job of the same name returns.
+
+DEVICE_COUNTS_CTE = """
+device_counts AS (
+    SELECT device_mac AS device, count(DISTINCT packet_id) AS packets
+    FROM packets WHERE device_mac IS NOT NULL GROUP BY device_mac
+)"""
+
+ENTITY_DISTRIBUTION_SQL = f"""
+WITH {DEVICE_COUNTS_CTE}
+SELECT device, packets,
+       round(100.0 * packets / (SELECT count(DISTINCT packet_id) FROM packets), 2) AS percentage
+FROM device_counts
+"""
+
+ENTITY_COUNT_STATS_SQL = f"""
+WITH {DEVICE_COUNTS_CTE}
+SELECT count(*) AS devices, sum(packets)::BIGINT AS packets, sum(packets) / count(*) AS per_device,
+       max(packets) AS max_count, min(packets) AS min_count, median(packets)::DOUBLE AS median_count,
+       avg(packets) AS mean_count, stddev_samp(packets) AS std_count
+FROM device_counts
+"""
+
+ENTITY_COUNT_HISTOGRAM_SQL = f"""
+WITH {DEVICE_COUNTS_CTE},
+bands(band, band_order, lo, hi) AS (VALUES
+    ('<100', 0, 0, 100), ('100-1K', 1, 100, 1000), ('1K-10K', 2, 1000, 10000),
+    ('10K-50K', 3, 10000, 50000), ('50K-100K', 4, 50000, 100000), ('>100K', 5, 100000, NULL))
+SELECT band, band_order::INT AS band_order, count(d.packets)::BIGINT AS devices,
+       100.0 * count(d.packets) / (SELECT count(*) FROM device_counts) AS percentage
+FROM bands b LEFT JOIN device_counts d ON d.packets >= b.lo AND (b.hi IS NULL OR d.packets < b.hi)
+GROUP BY band, band_order
+"""
+
+KEYWORD_CTE = DEVICE_COUNTS_CTE + """,
+eligible AS (SELECT * FROM device_counts WHERE packets >= 1000),
+hits AS (
+    SELECT e.device, max(CASE WHEN k.priority = 0 THEN 1 ELSE 0 END) AS denied,
+           arg_min(k.category, k.priority) FILTER (WHERE k.priority > 0) AS cat
+    FROM eligible e JOIN category_keywords k ON contains(lower(e.device), k.keyword)
+    GROUP BY e.device
+),
+keyworded AS (
+    SELECT e.device, e.packets,
+           CASE WHEN h.denied = 1 THEN 'denied' WHEN h.cat IS NOT NULL THEN 'categorized'
+                ELSE 'uncertain' END AS status,
+           CASE WHEN h.denied = 1 THEN NULL ELSE h.cat END AS category
+    FROM eligible e LEFT JOIN hits h USING (device)
+),
+valid_overrides AS (
+    SELECT device, category FROM category_overrides
+    WHERE category IN (SELECT category FROM category_keywords WHERE priority > 0)
+),
+curated AS (
+    SELECT k.device, k.packets,
+           CASE WHEN k.status = 'uncertain' AND v.category IS NOT NULL THEN 'categorized' ELSE k.status END AS status,
+           CASE WHEN k.status = 'uncertain' AND v.category IS NOT NULL THEN v.category ELSE k.category END AS category,
+           (k.status = 'uncertain' AND v.category IS NOT NULL) AS overridden
+    FROM keyworded k LEFT JOIN valid_overrides v ON v.device = k.device
+),
+audit AS (
+    SELECT device, category, packets AS original_count,
+           (CASE WHEN packets < 1000 THEN 0 ELSE least(packets, 10000) END)::BIGINT AS final_count
+    FROM curated WHERE status = 'categorized'
+)"""
+
+KEYWORD_CATEGORIZE_SQL = f"WITH {KEYWORD_CTE} SELECT device, packets, status, category FROM keyworded"
+
+APPLY_CATEGORY_OVERRIDES_SQL = f"WITH {KEYWORD_CTE} SELECT device, status, category, overridden FROM curated"
+
+CATEGORY_ROLLUP_SQL = f"""
+WITH {KEYWORD_CTE}
+SELECT status, category, count(*)::BIGINT AS devices, sum(packets)::BIGINT AS packets
+FROM curated GROUP BY status, category
+UNION ALL
+SELECT 'total', NULL, count(*)::BIGINT, coalesce(sum(packets), 0)::BIGINT FROM curated WHERE status = 'categorized'
+"""
+
+TOP_PER_GROUP_SQL = f"""
+WITH {KEYWORD_CTE},
+ranked AS (
+    SELECT status, category, device, packets,
+           row_number() OVER (PARTITION BY status, category ORDER BY packets DESC, device) AS rank
+    FROM curated
+)
+SELECT status, category, rank::INT AS rank, device, packets FROM ranked
+WHERE status = 'categorized' OR (status = 'denied' AND rank <= 10) OR (status = 'uncertain' AND rank <= 15)
+"""
+
+CURATE_DEVICE_DATASET_SQL = f"""
+WITH {KEYWORD_CTE}
+SELECT device, category, original_count, final_count, final_count > 0 AS included FROM audit
+"""
+
+BALANCE_SUMMARY_SQL = f"""
+WITH {KEYWORD_CTE},
+actions AS (
+    SELECT *, CASE WHEN original_count < 1000 THEN 'skipped' WHEN original_count > 10000 THEN 'down'
+                   ELSE 'kept' END AS action
+    FROM audit
+)
+SELECT action, count(*)::BIGINT AS devices, sum(original_count)::BIGINT AS rows_before,
+       sum(final_count)::BIGINT AS rows_after, NULL::DOUBLE AS mean_after
+FROM actions GROUP BY action
+UNION ALL
+SELECT 'all', count(*)::BIGINT, coalesce(sum(original_count), 0)::BIGINT, coalesce(sum(final_count), 0)::BIGINT,
+       sum(final_count) / nullif(count(*) FILTER (WHERE original_count >= 1000), 0)
+FROM actions
+"""
+
+TOP_ENTITIES_SQL = f"""
+WITH {DEVICE_COUNTS_CTE},
+labelled AS (
+    SELECT DISTINCT p.packet_id, l.device_class FROM packets p
+    JOIN device_labels l ON p.device_mac = l.device_name
+),
+classes AS (SELECT device_class AS name, count(*) AS packets FROM labelled GROUP BY device_class),
+d AS (
+    SELECT 'device' AS kind, row_number() OVER (ORDER BY packets DESC, device) AS rank, device AS name, packets,
+           100.0 * packets / (SELECT count(DISTINCT packet_id) FROM packets) AS share
+    FROM device_counts
+),
+c AS (
+    SELECT 'class' AS kind, row_number() OVER (ORDER BY packets DESC, name) AS rank, name, packets,
+           100.0 * packets / (SELECT count(*) FROM labelled) AS share
+    FROM classes
+)
+SELECT kind, rank::INT AS rank, name, packets, share FROM d WHERE rank <= 20
+UNION ALL
+SELECT kind, rank::INT, name, packets, share FROM c WHERE rank <= 5
+"""

@@ -60,3 +60,37 @@ def mean_pool(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of each row's token vectors."""
     rows = _rows(spark, base_dir)
     return rows.select("packet_id", neighbors.mean_pool_expr(F.col("tokens").cast("array<array<double>>")).alias("pooled"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _knn_sql(score: str, block: str = "") -> str:
+    return f"""
+WITH e AS (SELECT packet_id, batch_no, embedding::DOUBLE[] AS v FROM encoded_rows WHERE embedding IS NOT NULL),
+s AS (SELECT a.packet_id, b.packet_id AS neighbor_id, {score} AS score FROM e a JOIN e b ON true {block}),
+r AS (SELECT *, row_number() OVER (PARTITION BY packet_id ORDER BY round(score, 6) DESC, neighbor_id) AS rank FROM s)
+SELECT packet_id, rank::INT AS rank, neighbor_id, score FROM r WHERE rank <= 6
+"""
+
+
+_COSINE = (
+    "list_dot_product(a.v, b.v) / greatest(sqrt(list_dot_product(a.v, a.v)), 1e-12)"
+    " / greatest(sqrt(list_dot_product(b.v, b.v)), 1e-12)"
+)
+
+KNN_COSINE_SQL = _knn_sql(_COSINE)
+KNN_DOT_SQL = _knn_sql("list_dot_product(a.v, b.v)")
+KNN_EUCLIDEAN_SQL = _knn_sql("-sqrt(list_sum(list_transform(list_zip(a.v, b.v), lambda p: (p[1] - p[2]) * (p[1] - p[2]))))")
+BATCH_LOCAL_KNN_SQL = _knn_sql(_COSINE, "AND a.batch_no = b.batch_no")
+
+KNN_SIMILARITY_STATS_SQL = f"""
+WITH edges AS ({KNN_COSINE_SQL})
+SELECT count(*) AS edges, avg(score) AS mean_score, stddev_samp(score) AS std_score,
+       min(score) AS min_score, max(score) AS max_score FROM edges
+"""
+
+MEAN_POOL_SQL = """
+SELECT packet_id,
+       list_transform(range(1, len(tokens[1]) + 1), lambda j: list_avg(list_transform(tokens, lambda t: t[j]::DOUBLE))) AS pooled
+FROM encoded_rows
+"""

@@ -278,3 +278,56 @@ def fourier_features(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = clean.coerce_numeric(t.packets, nums)
     long = features.to_long_numeric(parsed, nums, (PID,))
     return long.select(PID, F.col("column_name").alias("feature"), binning.fourier_features(F.col("value")).alias("features"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LABELLED_CTE = """
+labelled AS (
+    SELECT DISTINCT p.packet_id, p.device_mac, l.device_class
+    FROM packets p JOIN device_labels l ON p.device_mac = l.device_name
+),
+class_counts AS (SELECT device_class, count(*) AS packets FROM labelled GROUP BY device_class),
+kept AS (SELECT * FROM class_counts WHERE packets >= 400)"""
+
+MAP_LABELS_SQL = f"WITH {LABELLED_CTE} SELECT packet_id, device_mac AS device, device_class FROM labelled"
+
+MIN_CLASS_SUPPORT_SQL = f"WITH {LABELLED_CTE} SELECT device_class, packets FROM kept"
+
+ATTACH_LABELS_SQL = f"WITH {LABELLED_CTE} SELECT packet_id, device_mac, device_class AS target FROM labelled"
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT device_class, packets, 100.0 * packets / (SELECT sum(packets) FROM kept) AS percentage,
+       (SELECT count(*) FROM kept)::INT AS classes
+FROM kept
+"""
+
+FILTER_ATTRITION_SQL = f"""
+WITH {LABELLED_CTE},
+ids AS (SELECT DISTINCT packet_id FROM packets)
+SELECT (SELECT count(*) FROM ids) AS input_rows,
+       (SELECT count(*) FROM ids) - (SELECT count(*) FROM labelled) AS lost_unmapped,
+       (SELECT count(*) FROM labelled WHERE device_class NOT IN (SELECT device_class FROM kept)) AS lost_rare,
+       (SELECT count(*) FROM labelled WHERE device_class IN (SELECT device_class FROM kept)) AS kept
+"""
+
+ENCODE_LABEL_SQL = """
+SELECT device_class, (row_number() OVER (ORDER BY device_class) - 1)::INT AS code
+FROM (SELECT DISTINCT device_class FROM device_labels)
+"""
+
+BIN_SUMMARY_SQL = """
+WITH v AS (
+    SELECT feature, edges,
+           coalesce(edges IS NOT NULL AND len(edges) >= 2
+                    AND len(list_filter(range(1, len(edges)), lambda i: edges[i] >= edges[i + 1])) = 0, false) AS valid
+    FROM feature_bins
+)
+SELECT feature, valid,
+       CASE WHEN valid THEN len(edges) - 1 END::INT AS bins,
+       CASE WHEN valid THEN edges[1:len(edges) - 1] END AS lower,
+       CASE WHEN valid THEN edges[2:len(edges)] END AS upper,
+       (SELECT avg(len(edges) - 1) FROM v WHERE valid) AS mean_bins
+FROM v
+"""

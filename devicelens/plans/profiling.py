@@ -32,3 +32,19 @@ def csv_head_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, columns and device columns per capture file."""
     return profile.file_manifest(PacketTables(spark, base_dir).packets)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+HEAD_SAMPLE_SQL = """
+SELECT row_number() OVER (ORDER BY capture_file, file_row, packet_id) AS row_number, packet_id, capture_file, file_row
+FROM (SELECT DISTINCT packet_id, capture_file, file_row FROM packets)
+ORDER BY capture_file, file_row, packet_id LIMIT 5000
+"""
+
+CSV_HEAD_PER_FILE_SQL = """
+SELECT capture_file, file_row, packet_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY capture_file ORDER BY file_row, packet_id) AS r
+    FROM (SELECT DISTINCT packet_id, capture_file, file_row FROM packets)
+) WHERE r <= 1000
+"""
