@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelens import presets
-from devicelens.operators import features, labels, metrics, models, neighbors, preparation
+from devicelens.operators import features, labels, metrics, models, preparation
 from devicelens.operators.joins import small_side
 from devicelens.sources import csv as csv_io
 from devicelens.sources.tables import PacketTables
@@ -224,9 +224,6 @@ def train_binary_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     data = enc.transform(coded)
     lr = LogisticRegression(maxIter=50, regParam=1e-3, family="binomial")
     model = lr.fit(data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(data).withColumn(
-        "positive", F.element_at(F.col("probability").cast("string").substr(1, 0).cast("array<double>"), 1)
-    )
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(data).withColumn("positive", F.element_at(vector_to_array("probability"), 2))
@@ -365,5 +362,3 @@ def fitted_state_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         "item string, saved long, reloaded long, reapplied_equal boolean",
     )
 
-
-_ = neighbors
