@@ -195,9 +195,8 @@ def test_csv_round_trip_keeps_text_exact(spark, tmp_path):
     )
     # An empty field is read back as null; every other text stays exact.
     expected = [(i, None if a == "" else a, b) for i, a, b in rows]
-    assert sorted(tuple(r) for r in back.collect()) == sorted(expected + expected, key=str) or sorted(
-        map(str, back.collect())
-    ) == sorted(map(str, spark.createDataFrame(expected + expected, df.schema).collect()))
+    want = spark.createDataFrame(expected + expected, df.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, want.collect()))
 
 
 def test_curation_entry_thresholds(spark, data_root):
