@@ -109,14 +109,42 @@ def apply_category_caps(
 
 # ---------------------------------------------------------------- imputers, scalers
 
-def fit_medians(fit: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact median per numeric (middle pair averaged); 0 and a flag when all missing.
+def exact_medians(long: DataFrame) -> DataFrame:
+    """Exact median per ``column_name`` of ``value`` (middle pair averaged).
 
-    Long-form rows are grouped per column; Spark's exact percentile keeps one
-    (value -> count) map per column and merges partial maps from every task.
+    Values are counted per (column, value) with map-side combine; a running sum over
+    each column's sorted distinct values then locates the middle ranks. The sort is
+    spillable and only distinct values reach it.
     """
-    long = to_long_numeric(fit, columns)
-    med = long.groupBy("column_name").agg(F.median("value").alias("median"))
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    by_col = Window.partitionBy("column_name")
+    running = Window.partitionBy("column_name").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counts.select(
+        "column_name",
+        "value",
+        "_n",
+        F.sum("_n").over(running).alias("_cum"),
+        F.sum("_n").over(by_col).alias("_m"),
+    )
+    lo_rank = F.floor((F.col("_m") + 1) / 2)
+    hi_rank = F.floor(F.col("_m") / 2) + 1
+
+    def covers(k: Column) -> Column:
+        return (F.col("_cum") - F.col("_n") < k) & (k <= F.col("_cum"))
+
+    return ranked.groupBy("column_name").agg(
+        (
+            (F.max(F.when(covers(lo_rank), F.col("value"))) + F.max(F.when(covers(hi_rank), F.col("value"))))
+            / 2.0
+        ).alias("median")
+    )
+
+
+def fit_medians(fit: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact median per numeric over present values; 0 and a flag when all are missing."""
+    med = exact_medians(to_long_numeric(fit, columns))
     names = fit.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(med, "column_name", "left").select(
         "column_name",
@@ -141,14 +169,62 @@ def fit_approx_medians(
     )
 
 
+def present_stats(fit: DataFrame, columns: list[str]) -> DataFrame:
+    """Per numeric, over present values: count, mean and population variance; plus all rows.
+
+    Computed on the long form, so map tasks emit one partial row per column and the
+    plan stays small however many columns there are.
+    """
+    long = to_long_numeric(fit, columns)
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("present"),
+        F.avg("value").alias("mean_p"),
+        F.var_pop("value").alias("var_p"),
+    )
+    names = fit.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    rows = fit.select(F.count(F.lit(1))).scalar()
+    return names.join(stats, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("present"), F.lit(0)).cast("long").alias("present"),
+        "mean_p",
+        "var_p",
+        rows.alias("rows"),
+    )
+
+
 def fit_means(fit: DataFrame, columns: list[str]) -> DataFrame:
-    """Mean and count of present values per numeric, in one global aggregate."""
-    row = fit.agg(
-        *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
-        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
+    """Mean and count of present values per numeric (0 when a column has none)."""
+    return present_stats(fit, columns).select(
+        "column_name", F.coalesce(F.col("mean_p"), F.lit(0.0)).alias("mean"), "present"
     )
-    return _columns_to_rows(
-        row, columns, [("mean", "m_{}", "double", 0.0), ("present", "n_{}", "long", 0)]
+
+
+def fit_filled_scale(
+    fit: DataFrame, columns: list[str], fill: dict, floor: float | None = None
+) -> DataFrame:
+    """Mean and population std of each numeric after filling missing cells with ``fill``.
+
+    Uses the parallel-variance identity: n - m filled copies of f added to m present
+    values with mean mu_p and M2_p give mean (m mu_p + k f) / n and
+    M2 = M2_p + m k / n (mu_p - f)^2, so no filled copy is materialised.
+    """
+    stats = present_stats(fit, columns)
+    fills = fit.sparkSession.createDataFrame(
+        [(c, float(fill.get(c, 0.0))) for c in columns], "column_name string, f double"
+    )
+    m, n = F.col("present").cast("double"), F.col("rows").cast("double")
+    k = n - m
+    mu_p = F.coalesce(F.col("mean_p"), F.lit(0.0))
+    m2_p = F.coalesce(F.col("var_p"), F.lit(0.0)) * m
+    mean = F.when(n > 0, (m * mu_p + k * F.col("f")) / n).otherwise(F.lit(0.0))
+    m2 = m2_p + F.when(n > 0, m * k / n * F.pow(mu_p - F.col("f"), 2)).otherwise(F.lit(0.0))
+    std = F.when(n > 0, F.sqrt(m2 / n)).otherwise(F.lit(0.0))
+    if floor is None:
+        std = F.when(std == 0, F.lit(1.0)).otherwise(std)
+    else:
+        std = F.greatest(std, F.lit(floor))
+    return stats.join(F.broadcast(fills), "column_name").select(
+        "column_name", mean.alias("mean"), std.alias("std")
     )
 
 

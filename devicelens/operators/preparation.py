@@ -78,10 +78,11 @@ def fit_preparation(
     state.label_codes = labels.encode_label(device_labels)
     after_caps = features.apply_category_caps(split, state.caps, capped)
     state.codes = _materialise(features.fit_ordinal_codes(after_caps, cats), spark, "prepared-codes")
-    filled_train = features.fill_values(after_caps.filter(F.col("split") == "train"), state.fill)
+    train_rows = after_caps.filter(F.col("split") == "train")
+    filled_train = features.fill_values(train_rows, state.fill)
     state.scale = {
         r["column_name"]: (r["mean"], r["std"])
-        for r in features.fit_standard_scale(filled_train, nums).collect()
+        for r in features.fit_filled_scale(train_rows, nums, state.fill).collect()
     }
     scaled_train = features.apply_scale(filled_train, state.scale)
     state.bins = _materialise(binning.fit_class_bins(scaled_train, nums, LABEL, n_bins), spark, "prepared-bins")
@@ -136,7 +137,7 @@ def fit_masked_preparation(
     filled_train = features.fill_values(train, state.fill)
     state.scale = {
         r["column_name"]: (r["mean"], r["std"])
-        for r in features.fit_standard_scale(filled_train, nums, floor=1e-6).collect()
+        for r in features.fit_filled_scale(train, nums, state.fill, floor=1e-6).collect()
     }
     scaled_train = features.apply_scale(filled_train, state.scale)
     state.bins = _materialise(binning.fit_class_bins(scaled_train, nums, LABEL, n_bins), spark, "masked-bins")

@@ -129,7 +129,7 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     fit, roles = _clean_fit(PacketTables(spark, base_dir))
     nums = list(roles.numeric)
     med = _state_dict(features.fit_medians(fit, nums), "column_name", "median")
-    return features.fit_standard_scale(features.fill_values(fit, med), nums)
+    return features.fit_filled_scale(fit, nums, med)
 
 
 def floored_scale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def floored_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     fit, roles = _clean_fit(PacketTables(spark, base_dir))
     nums = list(roles.numeric)
     means = _state_dict(features.fit_means(fit, nums), "column_name", "mean")
-    stats = features.fit_standard_scale(features.fill_values(fit, means), nums, floor=1e-6)
+    stats = features.fit_filled_scale(fit, nums, means, floor=1e-6)
     return stats.select(
         "column_name", F.col("mean").cast("float").alias("mean"), F.col("std").cast("float").alias("std")
     )
@@ -191,7 +191,7 @@ def assemble_records(spark: SparkSession, base_dir: str) -> DataFrame:
     codes = features.fit_ordinal_codes(fit, cats)
     med = _state_dict(features.fit_medians(fit, nums), "column_name", "median")
     filled = features.fill_values(fit, med)
-    stats = _state_dict(features.fit_standard_scale(filled, nums), "column_name", "mean", "std")
+    stats = _state_dict(features.fit_filled_scale(fit, nums, med), "column_name", "mean", "std")
     scaled = features.apply_scale(filled, stats)
     coded = features.encode_codes(fit, codes, cats)
     label_codes = small_side(labels.encode_label(t.device_labels))

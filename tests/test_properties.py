@@ -205,3 +205,21 @@ def test_curation_entry_thresholds(spark, data_root):
     )
     for r in audit.collect():
         assert r["final_count"] == (0 if r["original_count"] < 40 else min(r["original_count"], 100))
+
+
+def test_filled_scale_equals_scaling_filled_rows(spark, data_root):
+    from devicelens.operators import features, labels, schema
+
+    t = PacketTables(spark, os.path.join(data_root, "sf0.1"))
+    roles = schema.roles_for(t.packets, t.role_lists)
+    nums = list(roles.numeric)[:30]
+    fit = features.clean_frame(labels.fit_rows(t.packets, t.device_labels), roles).select(*nums)
+    fill = {r["column_name"]: r["median"] for r in features.fit_medians(fit, nums).collect()}
+    fast = {r["column_name"]: (r["mean"], r["std"]) for r in features.fit_filled_scale(fit, nums, fill).collect()}
+    slow = {
+        r["column_name"]: (r["mean"], r["std"])
+        for r in features.fit_standard_scale(features.fill_values(fit, fill), nums).collect()
+    }
+    for c in nums:
+        assert fast[c][0] == pytest.approx(slow[c][0], rel=1e-9, abs=1e-9)
+        assert fast[c][1] == pytest.approx(slow[c][1], rel=1e-7, abs=1e-9)
