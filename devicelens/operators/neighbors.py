@@ -229,9 +229,21 @@ def approx_knn_edges(
     keyed = shifted.withColumn(
         "_block", (F.col("_g") * 2 + (F.col("_shift") > 0).cast("int")).cast("long") * F.lit(1 << 40) + block
     )
-    candidates = knn_candidates(
-        keyed, id_col, "_vec", k, "cosine", 1.0, block_col="_block", tile_rows=max(window_rows * 4, 256)
+    # Many windows per Arrow call: windows are grouped into super-blocks of 32.
+    ship_package(rows.sparkSession)
+    fn = _top_candidates(k + 1, "cosine", 1.0, presets.SCORE_DECIMALS)
+
+    def per_window(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [
+            fn(g[["id", "vec"]], g[["id", "vec"]]) for _, g in pdf.groupby("_block", sort=False)
+        ]
+        return pd.concat(parts, ignore_index=True) if parts else fn(pdf[["id", "vec"]], pdf[["id", "vec"]])
+
+    grouped = keyed.select(
+        F.col(id_col).alias("id"), F.col("_vec").alias("vec"), "_block",
+        F.floor(F.col("_block") / 32).alias("_super"),
     )
+    candidates = grouped.groupBy("_super").applyInPandas(per_window, _EDGE_SCHEMA)
     return rank_edges(candidates.dropDuplicates(["packet_id", "neighbor_id"]), k + 1)
 
 

@@ -23,8 +23,10 @@ def _prepared(t: PacketTables):
 
 
 def write_prepared(split: DataFrame, state, out_dir: str) -> DataFrame:
-    """Write features and labels per split and the fitted state; return the encoded frame."""
-    encoded = preparation.transform_preparation(split, state)
+    """Write features and labels per split and the fitted state; return the written features."""
+    from pyspark import StorageLevel
+
+    encoded = preparation.transform_preparation(split, state).persist(StorageLevel.MEMORY_AND_DISK)
     cats = list(state.roles.categorical)
     nums = list(state.roles.numeric)
     feature_cols = [F.element_at("cat_codes", i + 1).alias(c) for i, c in enumerate(cats)] + [F.col(c) for c in nums]
@@ -33,7 +35,13 @@ def write_prepared(split: DataFrame, state, out_dir: str) -> DataFrame:
         f"{out_dir}/labels"
     )
     save_state(state, f"{out_dir}/state")
-    return encoded
+    encoded.unpersist()
+    return spark_read_features(encoded.sparkSession, out_dir)
+
+
+def spark_read_features(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written feature rows of all splits (``split`` is the partition column)."""
+    return spark.read.parquet(f"{out_dir}/features")
 
 
 def save_state(state, path: str) -> None:
