@@ -35,6 +35,48 @@ def _missing_aware_text(df: DataFrame, name: str) -> F.Column:
     return c.cast("string")
 
 
+def _columns_by_kind(df: DataFrame) -> dict:
+    """Columns grouped by the value type their long form keeps (no text rendering of numbers)."""
+    kinds: dict = {}
+    for f in df.schema.fields:
+        dt = f.dataType
+        if isinstance(dt, (T.DoubleType, T.FloatType)):
+            kind = "double"
+        elif isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType)):
+            kind = "long"
+        elif isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            kind = "timestamp"
+        else:
+            kind = "string"
+        kinds.setdefault(kind, []).append(f.name)
+    return kinds
+
+
+def _exact_column_stats(df: DataFrame, cols: list[str], kind: str) -> DataFrame:
+    """Null count and distinct non-missing count per column, for columns of one value kind."""
+
+    def value(c: str) -> F.Column:
+        v = F.col(c)
+        if kind == "double":
+            v = F.when(~F.isnan(v), v.cast("double"))
+        elif kind == "long":
+            v = v.cast("long")
+        elif kind == "timestamp":
+            v = v.cast("string")
+        return v
+
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in cols])
+        ).alias("_kv")
+    ).select("_kv.*")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+
+
 def table_profile(df: DataFrame, exact: bool = True) -> DataFrame:
     """Per column: type, null count (NaN counts as null) and distinct non-missing values.
 
@@ -45,21 +87,10 @@ def table_profile(df: DataFrame, exact: bool = True) -> DataFrame:
     names = df.columns
     total_rows = df.select(F.count(F.lit(1))).scalar()
     if exact:
-        long = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), _missing_aware_text(df, c).alias("value"))
-                        for c in names
-                    ]
-                )
-            ).alias("_kv")
-        ).select("_kv.*")
-        per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-        stats = per_value.groupBy("column_name").agg(
-            F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
+        stats = None
+        for kind, cols in _columns_by_kind(df).items():
+            part = _exact_column_stats(df, cols, kind)
+            stats = part if stats is None else stats.unionByName(part)
     else:
         row = df.agg(
             *[F.count_if(_missing_aware_text(df, c).isNull()).alias(f"n{i}") for i, c in enumerate(names)],
