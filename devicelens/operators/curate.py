@@ -366,3 +366,37 @@ def category_counts_json(audit: DataFrame) -> DataFrame:
         ).alias("devices_per_category"),
     )
 
+
+
+def approx_daily_device_counts(
+    packets: DataFrame, device_col: str = presets.DEVICE_COLUMN, rsd: float = 0.005
+) -> DataFrame:
+    """Distinct packets per (device, day of frame_time) from HyperLogLog sketches.
+
+    Sketches merge map-side, so no packet id is shuffled; ``rsd`` is the relative
+    standard deviation of each estimate (0.005: 65,536 registers per group, near-exact for small groups).
+    """
+    return (
+        packets.filter(F.col(device_col).isNotNull())
+        .groupBy(F.col(device_col).alias("device"), F.to_date("frame_time").alias("day"))
+        .agg(F.approx_count_distinct(PID, rsd).alias("packets"))
+    )
+
+
+def device_protocol_mix(packets: DataFrame, device_col: str = presets.DEVICE_COLUMN) -> DataFrame:
+    """Per device and capture day: distinct packets per transport protocol and their share.
+
+    Shows how a device's traffic mix moves over days (a plug that starts speaking TCP
+    to new hosts, a camera whose UDP share drops), one aggregation over the packets.
+    """
+    from devicelens.operators.clean import protocol_expr
+
+    rows = packets.select(
+        PID,
+        F.col(device_col).alias("device"),
+        F.to_date("frame_time").alias("day"),
+        protocol_expr(packets).alias("protocol"),
+    ).filter(F.col("device").isNotNull()).dropDuplicates([PID])
+    per = rows.groupBy("device", "day", "protocol").agg(F.count(F.lit(1)).alias("packets"))
+    day_total = F.sum("packets").over(Window.partitionBy("device", "day"))
+    return per.withColumn("share", F.lit(100.0) * F.col("packets") / day_total)

@@ -282,3 +282,37 @@ SELECT kind, rank::INT AS rank, name, packets, share FROM d WHERE rank <= 20
 UNION ALL
 SELECT kind, rank::INT, name, packets, share FROM c WHERE rank <= 5
 """
+
+
+def approx_device_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-estimated distinct packets per device and capture day."""
+    return curate.approx_daily_device_counts(PacketTables(spark, base_dir).packets)
+
+
+def device_protocol_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each transport protocol in every device's daily packets."""
+    return curate.device_protocol_mix(PacketTables(spark, base_dir).packets)
+
+
+DEVICE_PROTOCOL_MIX_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (packet_id) packet_id, device_mac AS device, CAST(frame_time AS DATE) AS day,
+           l4_tcp, l4_udp
+    FROM packets WHERE device_mac IS NOT NULL
+),
+p AS (
+    SELECT device, day,
+           CASE WHEN coalesce(TRY_CAST(trunc(CASE WHEN regexp_matches(regexp_replace(l4_tcp, '^\\s+|\\s+$', '', 'g'),
+                     '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                     THEN TRY_CAST(regexp_replace(l4_tcp, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END) AS INTEGER), 0) = 1
+                THEN 'TCP'
+                WHEN coalesce(TRY_CAST(trunc(CASE WHEN regexp_matches(regexp_replace(l4_udp, '^\\s+|\\s+$', '', 'g'),
+                     '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                     THEN TRY_CAST(regexp_replace(l4_udp, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END) AS INTEGER), 0) = 1
+                THEN 'UDP' ELSE 'Other' END AS protocol
+    FROM d
+)
+SELECT device, day, protocol, count(*) AS packets,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY device, day) AS share
+FROM p GROUP BY device, day, protocol
+"""

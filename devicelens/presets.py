@@ -15,6 +15,9 @@ VERSION_COLUMN = "handshake_version"
 VERSION_SENTINEL = -2.0
 TCP_WINDOW_COLUMN = "tcp_window_size"
 
+# Numeric features that capture exports store as text.
+TEXT_NUMERIC_COLUMNS = ("ttl", "jitter", "dns_interval", "ntp_interval", "payload_entropy", "tcp_window_size")
+
 # Curation thresholds.
 MIN_RECORDS = 1000
 MIN_SAMPLES = 1000

@@ -223,3 +223,15 @@ def test_filled_scale_equals_scaling_filled_rows(spark, data_root):
     for c in nums:
         assert fast[c][0] == pytest.approx(slow[c][0], rel=1e-9, abs=1e-9)
         assert fast[c][1] == pytest.approx(slow[c][1], rel=1e-7, abs=1e-9)
+
+
+def test_sketch_counts_within_five_percent(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    approx = curation.approx_device_counts(spark, base)
+    packets = PacketTables(spark, base).packets.filter("device_mac is not null")
+    exact = packets.groupBy(F.col("device_mac").alias("device"), F.to_date("frame_time").alias("day")).agg(
+        F.count_distinct("packet_id").alias("exact")
+    )
+    joined = exact.join(approx, ["device", "day"], "full")
+    assert joined.filter(F.col("packets").isNull() | F.col("exact").isNull()).count() == 0
+    assert joined.filter(F.abs(F.col("packets") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0

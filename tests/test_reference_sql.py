@@ -19,6 +19,7 @@ CASES = {
     "top_per_group": (curation.top_per_group, curation.TOP_PER_GROUP_SQL),
     "top_entities": (curation.top_entities, curation.TOP_ENTITIES_SQL),
     "balance_summary": (curation.balance_summary, curation.BALANCE_SUMMARY_SQL),
+    "device_protocol_mix": (curation.device_protocol_mix, curation.DEVICE_PROTOCOL_MIX_SQL),
     "curate_device_dataset": (curation.curate_device_dataset, curation.CURATE_DEVICE_DATASET_SQL),
     "coerce_flags": (cleaning.coerce_flags, cleaning.COERCE_FLAGS_SQL),
     "sentinel_category": (cleaning.sentinel_category, cleaning.SENTINEL_CATEGORY_SQL),
