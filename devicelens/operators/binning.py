@@ -12,46 +12,66 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from devicelens import presets
 from devicelens.operators.features import to_long_numeric
-from devicelens.sources.workspace import ship_package
+from devicelens.sources.workspace import checkpoint_root, ship_package
 
 _EDGES_SCHEMA = "feature string, edges array<double>, bins int"
 
 
-def _best_split_gini(counts: np.ndarray) -> tuple[float, int]:
-    """Best split of a leaf given per-distinct-value class counts (rows = sorted values).
+def _gini_gain(left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Count-weighted Gini decrease per candidate: sum l^2/NL + sum r^2/NR - sum n^2/N.
 
-    Returns (decrease, split index s) where the left side holds rows [0, s).
-    Decrease is count-weighted Gini: sum l^2/NL + sum r^2/NR - sum n^2/N.
+    ``left`` holds the cumulative class counts up to and including each candidate
+    value (one row per candidate), ``total`` the class counts of the whole leaf.
     """
-    d = counts.shape[0]
-    if d < 2:
-        return 0.0, -1
-    left = np.cumsum(counts, axis=0)[:-1]
-    total = counts.sum(axis=0)
     right = total - left
     nl = left.sum(axis=1)
     nr = right.sum(axis=1)
     n = total.sum()
-    gain = (left**2).sum(axis=1) / nl + (right**2).sum(axis=1) / nr - (total**2).sum() / n
-    i = int(np.argmax(gain))  # first maximum = lowest threshold on ties
-    return float(gain[i]), i + 1
+    return (left**2).sum(axis=1) / nl + (right**2).sum(axis=1) / nr - (total**2).sum() / n
 
 
-def _best_split_variance(stats: np.ndarray) -> tuple[float, int]:
-    """As :func:`_best_split_gini` for columns (count, sum y): S_L^2/N_L + S_R^2/N_R - S^2/N."""
-    d = stats.shape[0]
-    if d < 2:
-        return 0.0, -1
-    cum = np.cumsum(stats, axis=0)[:-1]
-    tot = stats.sum(axis=0)
-    nl, sl = cum[:, 0], cum[:, 1]
-    nr, sr = tot[0] - nl, tot[1] - sl
-    gain = sl**2 / nl + sr**2 / nr - tot[1] ** 2 / tot[0]
-    i = int(np.argmax(gain))
-    return float(gain[i]), i + 1
+def _variance_gain(left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Squared-error decrease per candidate over columns (count, sum y): S_L^2/N_L + S_R^2/N_R - S^2/N."""
+    nl, sl = left[:, 0], left[:, 1]
+    nr, sr = total[0] - nl, total[1] - sl
+    return sl**2 / nl + sr**2 / nr - total[1] ** 2 / total[0]
+
+
+def _right_rows(left: np.ndarray, total: np.ndarray, kind: str) -> np.ndarray:
+    """Rows right of each candidate; a candidate with none there is the leaf's last value."""
+    if kind == "gini":
+        return total.sum() - left.sum(axis=1)
+    return total[0] - left[:, 0]
+
+
+_GAINS = {"gini": _gini_gain, "variance": _variance_gain}
+
+
+def _best_split(kind: str):
+    """Best split of a leaf given per-distinct-value stats (rows = sorted values).
+
+    Returns (decrease, split index s) where the left side holds rows [0, s); the
+    first maximum wins, i.e. the lowest threshold on ties.
+    """
+    gain_of = _GAINS[kind]
+
+    def split(stats: np.ndarray) -> tuple[float, int]:
+        if stats.shape[0] < 2:
+            return 0.0, -1
+        left = np.cumsum(stats, axis=0)[:-1]
+        gain = gain_of(left, stats.sum(axis=0))
+        i = int(np.argmax(gain))
+        return float(gain[i]), i + 1
+
+    return split
+
+
+_best_split_gini = _best_split("gini")
+_best_split_variance = _best_split("variance")
 
 
 def grow_edges(values: np.ndarray, stats: np.ndarray, n_bins: int, splitter) -> list[float]:
@@ -114,9 +134,17 @@ def _regression_tree(n_bins: int):
 
 
 def fit_class_bins(
-    fit: DataFrame, columns: list[str], label_col: str, n_bins: int = presets.N_BINS
+    fit: DataFrame,
+    columns: list[str],
+    label_col: str,
+    n_bins: int = presets.N_BINS,
+    local_rows: int = presets.LOCAL_FIT_ROWS,
 ) -> DataFrame:
-    """Per numeric: edges of a Gini tree of at most ``n_bins`` leaves (missing ignored)."""
+    """Per numeric: edges of a Gini tree of at most ``n_bins`` leaves (missing ignored).
+
+    Features with at most ``local_rows`` distinct values are fitted in one task each;
+    larger ones by :func:`_distributed_edges`, which gives the same edges.
+    """
     if n_bins < 2:
         raise ValueError("n_bins must be at least 2")
     hist = (
@@ -125,13 +153,36 @@ def fit_class_bins(
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("column_name").alias("feature"), "value", F.col(label_col).cast("string").alias("label"), "n")
     )
+    checkpoint_root(fit.sparkSession)
+    hist = hist.checkpoint()
+    sizes = _distinct_values(hist)
+    small = [f for f, d in sizes.items() if d <= local_rows]
+    big = {f: d for f, d in sizes.items() if d > local_rows}
     ship_package(fit.sparkSession)
-    edges = hist.groupBy("feature").applyInPandas(_class_tree(n_bins), _EDGES_SCHEMA)
-    return _with_all_features(fit, columns, edges)
+    parts = [
+        hist.filter(F.col("feature").isin(small))
+        .groupBy("feature")
+        .applyInPandas(_class_tree(n_bins), _EDGES_SCHEMA)
+    ]
+    if big:
+        classes = [r[0] for r in hist.select("label").distinct().orderBy("label").collect()]
+        if len(classes) > presets.MAX_CLASSES:
+            raise ValueError(f"{len(classes)} classes exceed the supported {presets.MAX_CLASSES}")
+        vec = (
+            hist.filter(F.col("feature").isin(list(big)))
+            .groupBy("feature", "value")
+            .agg(F.array(*[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).cast("double") for k in classes]).alias("w"))
+        )
+        parts.append(_distributed_edges(vec, big, len(classes), "gini", n_bins, local_rows))
+    return _with_all_features(fit, columns, _union(parts))
 
 
 def fit_regression_bins(
-    fit: DataFrame, columns: list[str], target_col: str, n_bins: int = presets.N_BINS
+    fit: DataFrame,
+    columns: list[str],
+    target_col: str,
+    n_bins: int = presets.N_BINS,
+    local_rows: int = presets.LOCAL_FIT_ROWS,
 ) -> DataFrame:
     """Per numeric: edges of a squared-error tree on ``target_col`` (missing ignored)."""
     if n_bins < 2:
@@ -142,9 +193,200 @@ def fit_regression_bins(
         .agg(F.count(F.lit(1)).alias("n"), F.sum(target_col).alias("s"))
         .select(F.col("column_name").alias("feature"), "value", "n", "s")
     )
+    checkpoint_root(fit.sparkSession)
+    hist = hist.checkpoint()
+    sizes = _distinct_values(hist)
+    small = [f for f, d in sizes.items() if d <= local_rows]
+    big = {f: d for f, d in sizes.items() if d > local_rows}
     ship_package(fit.sparkSession)
-    edges = hist.groupBy("feature").applyInPandas(_regression_tree(n_bins), _EDGES_SCHEMA)
-    return _with_all_features(fit, columns, edges)
+    parts = [
+        hist.filter(F.col("feature").isin(small))
+        .groupBy("feature")
+        .applyInPandas(_regression_tree(n_bins), _EDGES_SCHEMA)
+    ]
+    if big:
+        vec = hist.filter(F.col("feature").isin(list(big))).select(
+            "feature", "value", F.array(F.col("n").cast("double"), F.col("s").cast("double")).alias("w")
+        )
+        parts.append(_distributed_edges(vec, big, 2, "variance", n_bins, local_rows))
+    return _with_all_features(fit, columns, _union(parts))
+
+
+def _distinct_values(hist: DataFrame) -> dict[str, int]:
+    """Distinct values per feature (one small row per feature)."""
+    rows = hist.groupBy("feature").agg(F.countDistinct("value").alias("d")).collect()
+    return {r["feature"]: r["d"] for r in rows}
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- distributed trees
+
+_LEAF_SCHEMA = "feature string, leaf int, lo double, hi double"
+_BUCKET_BEST_SCHEMA = (
+    "feature string, leaf int, bucket int, first_value double, gain double, "
+    "v_left double, v_next double, left_rows long"
+)
+
+
+def _bucket_best(width: int, kind: str):
+    """Best candidate of one value bucket of one leaf, from the bucket's rows and offsets.
+
+    ``off`` holds the summed stats of all lower buckets of the leaf and ``tot`` the
+    leaf's total, so ``off + cumsum`` is the exact left side of every candidate.
+    """
+    gain_of = _GAINS[kind]
+
+    def best(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("value")
+        values = pdf["value"].to_numpy(dtype=float)
+        w = np.stack(pdf["w"].to_numpy()).astype(float).reshape(len(pdf), width)
+        off = np.asarray(pdf["off"].iloc[0], dtype=float)
+        tot = np.asarray(pdf["tot"].iloc[0], dtype=float)
+        left = off + np.cumsum(w, axis=0)
+        ok = _right_rows(left, tot, kind) > 0
+        out = {
+            "feature": pdf["feature"].iloc[0],
+            "leaf": int(pdf["leaf"].iloc[0]),
+            "bucket": int(pdf["bucket"].iloc[0]),
+            "first_value": values[0],
+            "gain": None,
+            "v_left": None,
+            "v_next": None,
+            "left_rows": None,
+        }
+        if ok.any():
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = np.where(ok, gain_of(left, tot), -np.inf)
+            i = int(np.argmax(gain))
+            out.update(
+                gain=float(gain[i]),
+                v_left=values[i],
+                v_next=values[i + 1] if i + 1 < len(values) else None,
+                left_rows=int(pdf["row_off"].iloc[0]) + i + 1,
+            )
+        return pd.DataFrame([out])
+
+    return best
+
+
+def _evaluate_leaves(vec: DataFrame, leaves: list[tuple], width: int, kind: str, bucket_rows: int) -> dict:
+    """Best split of every listed leaf, ``(feature, leaf, lo, hi, d)`` with values in (lo, hi].
+
+    Each leaf's values are cut into buckets of about ``bucket_rows`` distinct values by
+    approximate quantiles; per-bucket totals (one small row per bucket) give exact
+    offsets through a window over the buckets of a leaf, and each bucket is then
+    scanned in its own task. Returns ``{(feature, leaf): (gain, v_left, v_right, left_rows)}``.
+    """
+    spark = vec.sparkSession
+    n_buckets = max(1, max(-(-4 * d // (3 * bucket_rows)) for *_, d in leaves))
+    accuracy = max(10000, 8 * n_buckets)
+    leaf_df = spark.createDataFrame([lf[:4] for lf in leaves], _LEAF_SCHEMA)
+    rows = vec.join(
+        F.broadcast(leaf_df),
+        (vec["feature"] == leaf_df["feature"]) & (vec["value"] > leaf_df["lo"]) & (vec["value"] <= leaf_df["hi"]),
+    ).select(vec["feature"], "leaf", "value", "w")
+    probes = [i / n_buckets for i in range(1, n_buckets)]
+    if probes:
+        bounds = rows.groupBy("feature", "leaf").agg(
+            F.percentile_approx("value", probes, accuracy).alias("bounds")
+        )
+        bucketed = rows.join(bounds, ["feature", "leaf"]).select(
+            "feature", "leaf", "value", "w",
+            F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket"),
+        )
+    else:
+        bucketed = rows.withColumn("bucket", F.lit(0))
+    totals = bucketed.groupBy("feature", "leaf", "bucket").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        *[F.sum(F.col("w")[i]).alias(f"t{i}") for i in range(width)],
+    )
+    below = Window.partitionBy("feature", "leaf").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("feature", "leaf")
+    offsets = totals.select(
+        "feature", "leaf", "bucket",
+        F.coalesce(F.sum("cnt").over(below), F.lit(0)).alias("row_off"),
+        F.array(*[F.coalesce(F.sum(f"t{i}").over(below), F.lit(0.0)) for i in range(width)]).alias("off"),
+        F.array(*[F.sum(f"t{i}").over(whole) for i in range(width)]).alias("tot"),
+    )
+    per_bucket = (
+        bucketed.join(offsets, ["feature", "leaf", "bucket"])
+        .groupBy("feature", "leaf", "bucket")
+        .applyInPandas(_bucket_best(width, kind), _BUCKET_BEST_SCHEMA)
+    )
+    following = Window.partitionBy("feature", "leaf").orderBy("bucket")
+    candidates = per_bucket.select(
+        "feature", "leaf", "gain", "v_left", "left_rows",
+        F.coalesce("v_next", F.lead("first_value").over(following)).alias("v_right"),
+    ).filter(F.col("gain").isNotNull())
+    best = candidates.groupBy("feature", "leaf").agg(
+        F.max(F.struct(F.col("gain"), (-F.col("v_left")).alias("neg_left"), "v_left", "v_right", "left_rows")).alias("b")
+    )
+    return {
+        (r["feature"], r["leaf"]): (r["b"]["gain"], r["b"]["v_left"], r["b"]["v_right"], r["b"]["left_rows"])
+        for r in best.collect()
+    }
+
+
+def _distributed_edges(
+    vec: DataFrame, sizes: dict[str, int], width: int, kind: str, n_bins: int, bucket_rows: int
+) -> DataFrame:
+    """Best-first trees over ``(feature, value, w array<double>)`` without one task per feature.
+
+    The same growth rule as :func:`grow_edges`: every step splits, per feature, the
+    leaf with the largest decrease (lowest threshold on ties), up to ``n_bins``
+    leaves. Each step evaluates the two new leaves of every feature in one
+    distributed pass, so a tree costs at most ``n_bins - 1`` passes over the
+    feature's distinct values, and the driver only holds leaf bounds and gains.
+    """
+    spark = vec.sparkSession
+    vec = vec.checkpoint()
+    mass = {
+        r["feature"]: r["m"]
+        for r in vec.groupBy("feature")
+        .agg(F.sum(F.aggregate("w", F.lit(0.0), lambda acc, x: acc + F.abs(x))).alias("m"))
+        .collect()
+    }
+    eps = {f: 1e-12 * max(1.0, mass.get(f, 0.0)) for f in sizes}
+    inf = float("inf")
+    frontier: dict[str, list] = {f: [] for f in sizes}  # (lo, hi, d, gain, v_left, v_right, left_rows)
+    thresholds: dict[str, list] = {f: [] for f in sizes}
+    pending = [(f, 0, -inf, inf, d) for f, d in sizes.items()]
+    next_id = 1
+    while pending:
+        found = _evaluate_leaves(vec, pending, width, kind, bucket_rows)
+        for f, leaf, lo, hi, d in pending:
+            gain, v_left, v_right, left_rows = found.get((f, leaf), (0.0, None, None, None))
+            frontier[f].append((lo, hi, d, gain, v_left, v_right, left_rows))
+        pending = []
+        for f, leaves in frontier.items():
+            if len(leaves) >= n_bins:
+                continue
+            best = None
+            for j, (lo, hi, d, gain, v_left, v_right, left_rows) in enumerate(leaves):
+                if v_left is None or v_right is None or gain <= eps[f]:
+                    continue
+                t = (v_left + v_right) / 2.0
+                if best is None or gain > best[0] or (gain == best[0] and t < best[1]):
+                    best = (gain, t, j)
+            if best is None:
+                continue
+            _, t, j = best
+            lo, hi, d, _, v_left, _, left_rows = leaves.pop(j)
+            thresholds[f].append(t)
+            pending.append((f, next_id, lo, v_left, left_rows))
+            pending.append((f, next_id + 1, v_left, hi, d - left_rows))
+            next_id += 2
+    rows = []
+    for f, ts in thresholds.items():
+        edges = [-inf, *sorted(set(ts)), inf]
+        rows.append((f, edges, len(edges) - 1))
+    return spark.createDataFrame(rows, _EDGES_SCHEMA)
 
 
 def _with_all_features(fit: DataFrame, columns: list[str], edges: DataFrame) -> DataFrame:

@@ -129,6 +129,37 @@ def test_class_bins_match_brute_force(spark, n_bins):
     assert np.allclose(got, want)
 
 
+@pytest.mark.parametrize("n_bins", [2, 5, 9])
+def test_distributed_class_bins_match_brute_force(spark, n_bins):
+    """A tiny local limit forces the bucketed search; edges must not change."""
+    rng = np.random.default_rng(11)
+    x = np.round(rng.normal(size=400), 2)
+    y = np.where(x + rng.normal(scale=0.7, size=400) > 0.2, "a", "b")
+    y[::13] = "c"
+    pdf = pd.DataFrame({"v": x, "w": np.round(x * 3, 0), "device_class": y})
+    pdf.loc[::19, "v"] = np.nan
+    df = spark.createDataFrame(pdf)
+    local = {r["feature"]: r["edges"] for r in binning.fit_class_bins(df, ["v", "w"], "device_class", n_bins).collect()}
+    spread = {
+        r["feature"]: r["edges"]
+        for r in binning.fit_class_bins(df, ["v", "w"], "device_class", n_bins, local_rows=9).collect()
+    }
+    keep = ~np.isnan(pdf["v"].to_numpy())
+    want = _brute_force_edges(pdf["v"].to_numpy()[keep], y[keep], n_bins)
+    assert np.allclose(spread["v"], want)
+    assert spread == local
+
+
+def test_distributed_regression_bins_match_local(spark):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.uniform(0, 10, size=300), 1)
+    target = np.sin(x) * 4 + np.round(rng.normal(size=300), 1)
+    df = spark.createDataFrame(pd.DataFrame({"v": x, "t": target}))
+    local = binning.fit_regression_bins(df, ["v"], "t", 6).first()["edges"]
+    spread = binning.fit_regression_bins(df, ["v"], "t", 6, local_rows=7).first()["edges"]
+    assert np.allclose(local, spread)
+
+
 def test_medians_match_pandas(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     med = {r["column_name"]: r for r in preparation.impute_median(spark, base).collect()}
