@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from devicelens import presets
 from devicelens.operators.features import to_long_numeric
-from devicelens.sources.workspace import checkpoint_root, ship_package
+from devicelens.sources.workspace import ship_package, work_table
 
 _EDGES_SCHEMA = "feature string, edges array<double>, bins int"
 
@@ -153,8 +153,7 @@ def fit_class_bins(
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("column_name").alias("feature"), "value", F.col(label_col).cast("string").alias("label"), "n")
     )
-    checkpoint_root(fit.sparkSession)
-    hist = hist.checkpoint()
+    hist = work_table(hist, "bin-histogram")
     sizes = _distinct_values(hist)
     small = [f for f, d in sizes.items() if d <= local_rows]
     big = {f: d for f, d in sizes.items() if d > local_rows}
@@ -193,8 +192,7 @@ def fit_regression_bins(
         .agg(F.count(F.lit(1)).alias("n"), F.sum(target_col).alias("s"))
         .select(F.col("column_name").alias("feature"), "value", "n", "s")
     )
-    checkpoint_root(fit.sparkSession)
-    hist = hist.checkpoint()
+    hist = work_table(hist, "bin-histogram")
     sizes = _distinct_values(hist)
     small = [f for f, d in sizes.items() if d <= local_rows]
     big = {f: d for f, d in sizes.items() if d > local_rows}
@@ -345,7 +343,7 @@ def _distributed_edges(
     feature's distinct values, and the driver only holds leaf bounds and gains.
     """
     spark = vec.sparkSession
-    vec = vec.checkpoint()
+    vec = work_table(vec, "bin-vectors")
     mass = {
         r["feature"]: r["m"]
         for r in vec.groupBy("feature")

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from devicelens import presets
 from devicelens.operators.clean import categorical_expr, numeric_expr
 from devicelens.operators.schema import ColumnRoles
+from devicelens.sources.workspace import work_table
 
 PID = presets.PACKET_ID
 
@@ -109,27 +110,60 @@ def apply_category_caps(
 
 # ---------------------------------------------------------------- imputers, scalers
 
-def exact_medians(long: DataFrame) -> DataFrame:
+def exact_medians(long: DataFrame, bucket_rows: int = presets.LOCAL_FIT_ROWS) -> DataFrame:
     """Exact median per ``column_name`` of ``value`` (middle pair averaged).
 
-    Values are counted per (column, value) with map-side combine; a running sum over
-    each column's sorted distinct values then locates the middle ranks. The sort is
-    spillable and only distinct values reach it.
+    Values are counted per (column, value) with map-side combine. A column with more
+    than ``bucket_rows`` distinct values is cut into ranges of about that many values
+    by approximate quantiles; smaller columns are one range. A running sum over the
+    small per-range totals gives every range the number of values below it, and only
+    the one or two ranges holding the middle ranks are then scanned value by value,
+    one task per range, so no task holds more than a range of a column.
     """
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    by_col = Window.partitionBy("column_name")
-    running = Window.partitionBy("column_name").orderBy("value").rowsBetween(
+    # Read four times below (sizes, range bounds, range totals, middle ranges).
+    counts = work_table(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")), "value-counts")
+    sizes = {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()}
+    big = {c: d for c, d in sizes.items() if d > bucket_rows}
+    if big:
+        buckets = max(-(-d // bucket_rows) for d in big.values())
+        probes = [i / buckets for i in range(1, buckets)]
+        bounds = (
+            counts.filter(F.col("column_name").isin(list(big)))
+            .groupBy("column_name")
+            .agg(F.percentile_approx("value", probes, max(10000, 8 * buckets)).alias("_bounds"))
+        )
+        bucketed = counts.join(bounds, "column_name", "left").select(
+            "column_name", "value", "_n",
+            F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("value"))), F.lit(0)).alias("_b"),
+        )
+    else:
+        bucketed = counts.withColumn("_b", F.lit(0))
+    below = Window.partitionBy("column_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy("column_name", "_b").agg(F.sum("_n").alias("_bn")).select(
+        "column_name",
+        "_b",
+        "_bn",
+        F.coalesce(F.sum("_bn").over(below), F.lit(0)).alias("_before"),
+        F.sum("_bn").over(Window.partitionBy("column_name")).alias("_m"),
+    )
+    lo_rank = F.floor((F.col("_m") + 1) / 2)
+    hi_rank = F.floor(F.col("_m") / 2) + 1
+
+    def holds(k: Column) -> Column:
+        return (F.col("_before") < k) & (k <= F.col("_before") + F.col("_bn"))
+
+    middle = totals.filter(holds(lo_rank) | holds(hi_rank)).select("column_name", "_b", "_before", "_m")
+    running = Window.partitionBy("column_name", "_b").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = counts.select(
+    # At most two middle buckets per column: a size bound set by the schema.
+    ranked = bucketed.join(F.broadcast(middle), ["column_name", "_b"]).select(
         "column_name",
         "value",
         "_n",
-        F.sum("_n").over(running).alias("_cum"),
-        F.sum("_n").over(by_col).alias("_m"),
+        (F.col("_before") + F.sum("_n").over(running)).alias("_cum"),
+        "_m",
     )
-    lo_rank = F.floor((F.col("_m") + 1) / 2)
-    hi_rank = F.floor(F.col("_m") / 2) + 1
 
     def covers(k: Column) -> Column:
         return (F.col("_cum") - F.col("_n") < k) & (k <= F.col("_cum"))

@@ -35,6 +35,7 @@ N_BINS = 64
 # this size. Class labels are counted in one array per value, up to MAX_CLASSES.
 LOCAL_FIT_ROWS = 200_000
 MAX_CLASSES = 1000
+
 SEED = 42
 
 # Split proportions: exact per-class 70/15/15 for the preparation; independent

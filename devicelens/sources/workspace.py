@@ -66,3 +66,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def work_table(df, purpose: str):
+    """Write ``df`` as parquet to a new work folder and read it back.
+
+    A lineage cut that survives executor loss, for intermediate tables that are read
+    more than once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devicelens.operators import augment, binning, curate, neighbors, sampling
+from devicelens.operators import augment, binning, curate, features, neighbors, sampling
 from devicelens.plans import augmentation, curation, neighbors as neighbor_jobs, preparation
 from devicelens.sources.tables import PacketTables
 
@@ -160,6 +160,26 @@ def test_distributed_regression_bins_match_local(spark):
     assert np.allclose(local, spread)
 
 
+@pytest.mark.parametrize("bucket_rows", [10**6, 40, 7])
+def test_bucketed_medians_match_numpy(spark, bucket_rows):
+    rng = np.random.default_rng(3)
+    cols = {
+        "many": np.round(rng.normal(size=501), 1),  # odd count, repeated values
+        "even": rng.integers(0, 9, size=501).astype(float),
+        "flat": np.full(501, 2.5),
+        "pairs": np.round(rng.uniform(0, 50, size=501), 0),
+    }
+    pdf = pd.DataFrame(cols)
+    pdf.loc[::4, "even"] = np.nan  # leaves 375 present values
+    pdf.loc[7, "pairs"] = np.nan  # leaves 500: the middle pair is averaged
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in pdf.itertuples(index=False)]
+    sdf = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
+    long = features.to_long_numeric(sdf, list(cols))
+    got = {r["column_name"]: r["median"] for r in features.exact_medians(long, bucket_rows).collect()}
+    for c in cols:
+        assert got[c] == float(pdf[c].dropna().median())
+
+
 def test_medians_match_pandas(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     med = {r["column_name"]: r for r in preparation.impute_median(spark, base).collect()}
