@@ -18,36 +18,46 @@ from devicelens.operators.sampling import rank_within_groups
 PID = presets.PACKET_ID
 
 
-def device_counts(packets: DataFrame, device_col: str = presets.DEVICE_COLUMN) -> DataFrame:
-    """Distinct packets per non-null device name as stored: ``(device, packets)``.
+def device_packet_counts(packets: DataFrame, device_col: str = presets.DEVICE_COLUMN) -> DataFrame:
+    """Distinct packets per device name as stored, the null device included.
 
     Distinct (device, packet_id) pairs are shuffled by both columns, so a hot device is
-    spread over all reducers; the count per device then combines map-side.
+    spread over all reducers; the count per device then combines map-side. Copies of
+    a packet share its device, so the counts sum to the table's distinct packets.
     """
     return (
         packets.select(F.col(device_col).alias("device"), PID)
-        .filter(F.col("device").isNotNull())
         .distinct()
         .groupBy("device")
         .agg(F.count(F.lit(1)).alias("packets"))
     )
 
 
+def device_counts(packets: DataFrame, device_col: str = presets.DEVICE_COLUMN) -> DataFrame:
+    """Distinct packets per non-null device name as stored: ``(device, packets)``."""
+    return device_packet_counts(packets, device_col).filter(F.col("device").isNotNull())
+
+
 def total_packets(packets: DataFrame) -> DataFrame:
     """One row, one column: distinct packet ids of the whole table (null devices included)."""
     return packets.select(F.count_distinct(PID).alias("total"))
 
 
-def entity_distribution(packets: DataFrame, device_col: str = presets.DEVICE_COLUMN) -> DataFrame:
-    """Packets per device and its percentage of all packets, rounded half away from zero."""
-    total = total_packets(packets).scalar()
-    return device_counts(packets, device_col).select(
+def distribution_from_counts(all_counts: DataFrame) -> DataFrame:
+    """Per device: packets and percentage of all packets (the null device in the denominator)."""
+    total = all_counts.agg(F.sum("packets")).scalar()  # a scalar subquery, planned lazily
+    return all_counts.filter(F.col("device").isNotNull()).select(
         "device",
         "packets",
         F.round(F.lit(100.0) * F.col("packets") / total, 2).alias("percentage"),
     )
 
 
+def entity_distribution(packets: DataFrame, device_col: str = presets.DEVICE_COLUMN) -> DataFrame:
+    """Packets per device and its percentage of all packets, rounded half away from zero."""
+    return distribution_from_counts(device_packet_counts(packets, device_col))
+
+
 def entity_count_stats(counts: DataFrame) -> DataFrame:
     """Summary of packets per device (sample standard deviation; exact median)."""
     c = F.col("packets")
@@ -179,9 +189,14 @@ def curated_devices(
     overrides: DataFrame,
     min_records: int = presets.MIN_RECORDS,
     device_col: str = presets.DEVICE_COLUMN,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """``(device, packets, status, category, overridden)`` after keywords and overrides."""
-    counts = device_counts(packets, device_col)
+    """``(device, packets, status, category, overridden)`` after keywords and overrides.
+
+    ``counts`` may pass precomputed :func:`device_counts` to save a pass over packets.
+    """
+    if counts is None:
+        counts = device_counts(packets, device_col)
     return apply_category_overrides(
         keyword_categorize(counts, keywords, min_records), overrides, keywords
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from devicelens import presets
 from devicelens.operators import curate, labels
 from devicelens.sources.tables import PacketTables
-from devicelens.sources.workspace import work_dir
+from devicelens.sources.workspace import work_dir, work_table
 
 # Columns shown when a job returns whole packet rows.
 PACKET_VIEW_COLUMNS = (
@@ -118,15 +118,21 @@ def curate_device_dataset(
     """
     t = PacketTables(spark, base_dir)
     out = output_dir or work_dir(spark, "curation")
+    # One pass over packets feeds both curation and the distribution report.
+    all_counts = work_table(curate.device_packet_counts(t.packets), "device-counts")
     curated = curate.curated_devices(
-        t.packets, t.category_keywords, t.category_overrides, min_records
+        t.packets,
+        t.category_keywords,
+        t.category_overrides,
+        min_records,
+        counts=all_counts.filter(F.col("device").isNotNull()),
     ).persist()
     audit = curate.balance_audit(curated, min_samples, max_samples)
     balanced = curate.balance_undersample(
         t.packets, curated, min_samples, max_samples
     )
     balanced.write.mode("errorifexists").parquet(f"{out}/balanced")
-    curate.entity_distribution(t.packets).write.parquet(f"{out}/distribution")
+    curate.distribution_from_counts(all_counts).write.parquet(f"{out}/distribution")
     audit.write.parquet(f"{out}/audit")
     written_audit = spark.read.parquet(f"{out}/audit")
     summary = curate.balance_summary(written_audit, min_samples, max_samples)
