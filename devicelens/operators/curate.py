@@ -38,11 +38,6 @@ def device_counts(packets: DataFrame, device_col: str = presets.DEVICE_COLUMN) -
     return device_packet_counts(packets, device_col).filter(F.col("device").isNotNull())
 
 
-def total_packets(packets: DataFrame) -> DataFrame:
-    """One row, one column: distinct packet ids of the whole table (null devices included)."""
-    return packets.select(F.count_distinct(PID).alias("total"))
-
-
 def distribution_from_counts(all_counts: DataFrame) -> DataFrame:
     """Per device: packets and percentage of all packets (the null device in the denominator)."""
     total = all_counts.agg(F.sum("packets")).scalar()  # a scalar subquery, planned lazily
@@ -252,9 +247,10 @@ def top_entities(
     device_col: str = presets.DEVICE_COLUMN,
 ) -> DataFrame:
     """The largest devices (share of all packets) and classes (share of labelled ones)."""
+    all_counts = device_packet_counts(packets, device_col)  # one pass: devices and the total
     devices = _ranked_top(
-        device_counts(packets, device_col), "device", n_devices,
-        total_packets(packets).scalar(), "device",
+        all_counts.filter(F.col("device").isNotNull()), "device", n_devices,
+        all_counts.agg(F.sum("packets")).scalar(), "device",
     )
     classes = labelled.groupBy("device_class").agg(F.count(F.lit(1)).alias("packets"))
     class_total = labelled.select(F.count(F.lit(1))).scalar()

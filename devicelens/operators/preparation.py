@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from devicelens import presets
 from devicelens.operators import binning, clean, features, labels, sampling, schema
 from devicelens.operators.joins import small_side
-from devicelens.sources.workspace import work_dir
+from devicelens.sources.workspace import work_table
 
 PID = presets.PACKET_ID
 LABEL = "device_class"
@@ -47,9 +47,7 @@ class PreparationState:
 
 def _materialise(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write to a new work folder and read back: a lineage cut that survives executor loss."""
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return work_table(df, name)
 
 
 def fit_preparation(
