@@ -286,3 +286,18 @@ def test_sketch_counts_within_five_percent(spark, data_root):
     joined = exact.join(approx, ["device", "day"], "full")
     assert joined.filter(F.col("packets").isNull() | F.col("exact").isNull()).count() == 0
     assert joined.filter(F.abs(F.col("packets") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_distribution_total_counts_null_device_and_copies_once(spark):
+    rows = [
+        ("cam", 1), ("cam", 1), ("cam", 2),  # packet 1 stored twice
+        ("plug", 3),
+        (None, 4), (None, 4), (None, 5),  # packets without a device name
+        ("hub", 6), ("hub", 7), ("hub", 8), ("hub", 9),
+    ]
+    df = spark.createDataFrame(rows, "device_mac string, packet_id long")
+    got = {r["device"]: (r["packets"], r["percentage"]) for r in curate.entity_distribution(df).collect()}
+    # 9 distinct packets in all; the null device counts in the denominator only.
+    assert got == {"cam": (2, 22.22), "plug": (1, 11.11), "hub": (4, 44.44)}
+    top = {r["name"]: r["share"] for r in curate.top_entities(df, df.limit(0).withColumn("device_class", df["device_mac"])).collect()}
+    assert top["hub"] == pytest.approx(400 / 9)
