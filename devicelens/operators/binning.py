@@ -164,9 +164,13 @@ def fit_class_bins(
         .applyInPandas(_class_tree(n_bins), _EDGES_SCHEMA)
     ]
     if big:
-        classes = [r[0] for r in hist.select("label").distinct().orderBy("label").collect()]
+        # At most MAX_CLASSES + 1 labels reach the driver, enough to enforce the bound.
+        classes = [
+            r[0]
+            for r in hist.select("label").distinct().orderBy("label").limit(presets.MAX_CLASSES + 1).collect()
+        ]
         if len(classes) > presets.MAX_CLASSES:
-            raise ValueError(f"{len(classes)} classes exceed the supported {presets.MAX_CLASSES}")
+            raise ValueError(f"more than {presets.MAX_CLASSES} classes; counts per value would not fit one row")
         vec = (
             hist.filter(F.col("feature").isin(list(big)))
             .groupBy("feature", "value")
