@@ -36,6 +36,7 @@ class PieceLattice:
     """For each piece of the vocabulary its most probable cuts, the first of them the piece itself."""
 
     log_p: np.ndarray  # pieces x CHOICES, -inf where there are fewer
+    passed: np.ndarray  # pieces x CHOICES, the chance of a cut up to each one, 1 from the last one on
     start: np.ndarray  # pieces x CHOICES, into ids
     length: np.ndarray  # pieces x CHOICES
     ids: np.ndarray
@@ -72,7 +73,9 @@ def build_lattice(model: bytes, choices: int = CHOICES) -> PieceLattice:
         for k, (p, cut) in enumerate(cuts):
             log_p[i, k], start[i, k], length[i, k] = p - mass, len(ids), len(cut)
             ids.extend(cut)
-    return PieceLattice(log_p, start, length, np.array(ids, np.int32))
+    passed = np.cumsum(np.exp(log_p), axis=1)
+    passed[np.cumsum(log_p[:, ::-1] > -np.inf, axis=1)[:, ::-1] <= 1] = 1.0
+    return PieceLattice(log_p, passed, start, length, np.array(ids, np.int32))
 
 
 class _Uniform:
@@ -102,22 +105,21 @@ def sample_segmentations(lattice: PieceLattice, ids: np.ndarray, k: int, seed: i
     given the first perturbed bound outside the sample.
     """
     uniform = _Uniform(seed)
-    table = lattice.log_p[ids] if len(ids) else np.zeros((0, lattice.log_p.shape[1]))
+    whole, cells = lattice.passed[ids, 0], ids.astype(np.int64) * lattice.log_p.shape[1]
     heads: list[dict] = []
 
     def follow(prefix: np.ndarray, most: float) -> None:
         """Complete ``prefix`` at random; the alternatives at each later piece become unexplored parts."""
         at = len(prefix)
-        draw, chosen, passed = uniform(len(ids) - at), np.zeros(len(ids) - at, np.int64), np.zeros(len(ids) - at)
-        for c in range(table.shape[1] - 1):
-            passed += np.exp(table[at:, c])
-            chosen += (passed < draw) & (table[at:, c + 1] > -np.inf)
+        draw, chosen = uniform(len(ids) - at), np.zeros(len(ids) - at, np.int64)
+        cut = np.flatnonzero(draw > whole[at:])
+        chosen[cut] = (lattice.passed[ids[at:][cut]] < draw[cut, None]).sum(axis=1)
         path = np.concatenate([prefix, chosen])
-        steps = table[np.arange(len(ids)), path]
+        steps = lattice.log_p.take(cells + path)
         before = np.concatenate([[0.0], np.cumsum(steps)])
         with np.errstate(divide="ignore"):
             others = np.log(np.maximum(-np.expm1(np.minimum(steps[at:], 0)), 0))
-        others[np.isneginf(table[at:, 1])] = -np.inf
+        others[whole[at:] == 1] = -np.inf
         left = _bounds(before[at:-1] + others, most, uniform)
         heads.append({"path": path, "before": before, "from": at, "left": left, "most": most, "tried": {}})
 
@@ -132,7 +134,7 @@ def sample_segmentations(lattice: PieceLattice, ids: np.ndarray, k: int, seed: i
         t = int(head["left"].argmax())
         at = head["from"] + t
         tried = head["tried"].setdefault(t, [head["path"][at]])
-        p = np.exp(table[at])
+        p = np.exp(lattice.log_p[ids[at]])
         p[tried] = 0
         new = min(int(np.searchsorted(np.cumsum(p), uniform(1)[0] * p.sum(), side="right")), int(np.flatnonzero(p)[-1]))
         tried.append(new)
@@ -142,7 +144,7 @@ def sample_segmentations(lattice: PieceLattice, ids: np.ndarray, k: int, seed: i
         follow(np.append(head["path"][:at], new), bound)
     out = []
     for head in heads:
-        start, length = lattice.start[ids, head["path"]], lattice.length[ids, head["path"]]
+        start, length = lattice.start.take(cells + head["path"]), lattice.length.take(cells + head["path"])
         within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
         log_p = float(head["before"][-1])
         above = log_p - bound  # the chance is 1 - exp(-exp(above)), which is exp(above) where that is tiny
