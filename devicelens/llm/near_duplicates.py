@@ -166,7 +166,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 found = [hashes[a:b].tobytes() for a, b in zip(begins, begins[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("is_hub"), part.column("pairs"), part.column("component"), pa.array(found, pa.binary())], ["id", "is_hub", "pairs", "component", "shingles"])
 
-    rows = docs.join(members.withColumn("pairs", pairs).drop("part", "parts"), "id").select("id", "text", "is_hub", "pairs", "component")
+    # The members grow with the documents, so they are merged, not broadcast, however few they may be.
+    members = members.withColumn("pairs", pairs).drop("part", "parts").hint("merge")
+    rows = docs.join(members, "id").select("id", "text", "is_hub", "pairs", "component")
     rows = rows.mapInArrow(sets, f"id {id_type}, is_hub boolean, pairs array<struct<i:int,j:int>>, component {id_type}, shingles binary")
     rows = rows.withColumn("pair", F.explode("pairs"))
     rows = rows.select(F.xxhash64("component", "pair").alias("group"), "id", "is_hub", "shingles")
