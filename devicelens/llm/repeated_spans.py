@@ -1,9 +1,9 @@
 """Exact removal of byte strings that occur twice or more in a corpus, by sorting suffixes through their hashes.
 
-Two equal strings of ``length`` bytes have the same least hash among their ``ANCHOR``-byte pieces, at the same place.
-So only these anchors are compared across the corpus, and only texts around anchors that recur are sorted: each task
-takes all suffixes of such surroundings, orders them by a merge sort on the prefix-hash value of their first ``length``
-bytes, which puts equal ones side by side, and checks neighbours byte by byte.
+Equal strings of ``length`` bytes have the same anchor: the least hash of their ``ANCHOR``-byte pieces. So texts are cut
+into stretches whose strings share an anchor, and only stretches with an anchor that recurs are compared. A task takes
+all suffixes that start in such stretches, orders them by a merge sort on the hash of their first ``length`` bytes,
+which prefix hashes give at once and which puts equal ones side by side, and checks them byte by byte.
 """
 
 from __future__ import annotations
@@ -20,35 +20,49 @@ from devicelens.sources.workspace import ship_package, work_table
 
 LENGTH = 200
 ANCHOR = 50
-#: Surroundings of one anchor that a task sorts together; anchors with more are compared as single strings.
-GROUP_ROWS = 10_000
+#: Stretches with one anchor that a task sorts together; where there are more, single strings are compared.
+GROUP_ROWS = 100_000
 NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def _sliding(values: np.ndarray, width: int, extreme: np.ufunc) -> np.ndarray:
-    """The extreme of every ``width`` consecutive values."""
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
     rows = np.resize(values, (-(-len(values) // width), width))
-    up = extreme.accumulate(rows, axis=1).reshape(-1)
-    down = extreme.accumulate(rows[:, ::-1], axis=1)[:, ::-1].reshape(-1)
+    up = np.minimum.accumulate(rows, axis=1).reshape(-1)
+    down = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].reshape(-1)
     n = len(values) - width + 1
-    return extreme(down[:n], up[width - 1 : width - 1 + n])
+    return np.minimum(down[:n], up[width - 1 : width - 1 + n])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors: the least piece of each string of ``length`` bytes within a text."""
-    width = length - ANCHOR + 1
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where consecutive strings of ``length`` bytes with one anchor begin and end to start, the anchor, and whether it
+    stands at several places there, so that strings of this stretch may be equal."""
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
     at = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hash(prefix_hash(data), at, at + ANCHOR)
-    for end in offsets[1:-1]:  # no piece crosses texts
-        hashes[max(0, end - ANCHOR + 1) : end] = NEVER
-    least = np.zeros(len(hashes) + width - 1, np.uint64)
-    least[width - 1 : len(hashes)] = _sliding(hashes, width, np.minimum)
-    chosen = np.flatnonzero((_sliding(least, width, np.maximum) == hashes) & (hashes != NEVER))
-    owner = np.searchsorted(offsets, chosen, side="right") - 1
-    chosen = chosen[np.diff(offsets)[owner] >= length]
-    return chosen, hashes[chosen]
+    pieces = span_hash(prefix_hash(data), at, at + ANCHOR)
+    least = _least(pieces, length - ANCHOR + 1)
+    for start, end in zip(offsets, offsets[1:], strict=False):  # no string crosses texts
+        least[max(start, end - length + 1) : end] = NEVER
+    begin = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    end = np.append(begin[1:], len(least))
+    again = np.zeros(len(begin), bool)
+    moved = np.flatnonzero((pieces[: len(least) - 1] == least[:-1]) & (least[1:] == least[:-1]))
+    again[np.searchsorted(begin, moved, side="right") - 1] = True
+    real = least[begin] != NEVER
+    return begin[real], end[real], least[begin[real]], again[real]
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 4_000_000) -> np.ndarray:
+    """Hashes of spans in order of their start, with prefix hashes of a part of ``data`` at a time."""
+    out = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(starts, starts[i] + at_once)))
+        prefix = prefix_hash(data[starts[i] : ends[i:j].max()])
+        out[i:j] = span_hash(prefix, starts[i:j] - starts[i], ends[i:j] - starts[i])
+        i = j
+    return out
 
 
 def _runs(starts: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +75,7 @@ def _runs(starts: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarra
 
 def recurring_suffixes(data: np.ndarray, starts: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """Which suffixes, given by their start in ``data``, share their first ``length`` bytes with one of another place."""
-    hashes = span_hash(prefix_hash(data), starts, starts + length)
+    hashes = _hashes(data, starts, starts + length)
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -88,21 +102,61 @@ def recurring_suffixes(data: np.ndarray, starts: np.ndarray, places: np.ndarray,
     return out
 
 
-def _windows(table: pa.Table, length: int):
-    """All suffixes of a table of surroundings: bytes, starts, surroundings, places in their texts, and place keys."""
+def _bytes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches' bytes in one array, and their offsets."""
     texts = table.column("around").combine_chunks()
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-    ends = ends - ends[0]
-    n = np.diff(ends) - length + 1
-    owner = np.repeat(np.arange(len(n)), n)
-    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    place = table.column("start").to_numpy()[owner] + step
-    rows = table.column("row").to_numpy().view(np.uint64)[owner]
-    return data, ends[:-1][owner] + step, owner, place, mix(rows + mix(place.astype(np.uint64)))
+    return np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def _suffixes(offsets: np.ndarray, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretch and step of each suffix with at least ``length`` bytes of the ``chosen`` stretches."""
+    n = np.diff(offsets)[chosen] - length + 1
+    return np.repeat(chosen, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+
+def _place(rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(rows.view(np.uint64) + mix(start.astype(np.uint64)))
+
+
+def recurring_in_group(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans that recur among stretches with the same anchors: ``row``, start and end."""
+    data, offsets = _bytes(table)
+    rows, start, anchor = (table.column(c).to_numpy() for c in ("row", "start", "anchor"))
+    again = table.column("again").to_numpy()
+    place = _place(rows, start)
+
+    # Equal stretches elsewhere recur as a whole; one of each takes part in the comparison with the others.
+    hashes = _hashes(data, offsets[:-1], offsets[1:])
+    order = np.argsort(hashes, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], hashes[order[1:]] != hashes[order[:-1]]]))
+    size = np.diff(np.append(first, len(order)))
+    one = np.empty(len(order), np.int64)
+    one[order] = np.repeat(order[first], size)
+    raw, a, b = data.tobytes(), offsets[:-1], offsets[1:]
+    for i in np.flatnonzero(one != np.arange(len(one))).tolist():
+        if raw[a[i] : b[i]] != raw[a[one[i]] : b[one[i]]]:
+            one[i] = i
+    least, most = np.full(len(one), NEVER), np.zeros(len(one), np.uint64)
+    np.minimum.at(least, one, place)
+    np.maximum.at(most, one, place)
+    whole = (least != most)[one]
+
+    kept = np.flatnonzero(one == np.arange(len(one)))
+    which, n = np.unique(anchor[kept], return_inverse=True, return_counts=True)[1:]
+    owner, step = _suffixes(offsets, kept[(n[which] > 1) | again[kept]], length)
+    places = _place(rows[owner], start[owner] + step)
+    places[whole[owner]] ^= NEVER  # these recur already, so they are another place to any suffix
+    out = recurring_suffixes(data, offsets[owner] + step, places, length) & ~whole[owner]
+    owner, begin, end = _runs((start[owner] + step)[out], owner[out], length)
+    return (
+        np.concatenate([rows[whole], rows[owner]]),
+        np.concatenate([start[whole], begin]).astype(np.int32),
+        np.concatenate([(start + np.diff(offsets))[whole], end]).astype(np.int32),
+    )
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``row`` and ``spans``: for each text, told by the hash ``row`` of its key and content, the spans that recur.
 
     ``docs`` has the columns ``row`` and ``text``.
@@ -111,62 +165,59 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def mark(batches):
         for batch in batches:
             for part, data, offsets in text_slices(batch):
-                at, hashes = anchors(data, offsets, length)
-                owner = np.searchsorted(offsets, at, side="right") - 1
+                begin, end, anchor, again = stretches(data, offsets, length)
+                owner = np.searchsorted(offsets, begin, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row").take(pa.array(owner)), pa.array((at - offsets[owner]).astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    ["row", "at", "anchor"],
+                    [
+                        part.column("row").take(pa.array(owner)),
+                        pa.array((begin - offsets[owner]).astype(np.int32)),
+                        pa.array((end - offsets[owner] + length - 1).astype(np.int32)),
+                        pa.array(anchor.view(np.int64)),
+                        pa.array(again),
+                    ],
+                    ["row", "start", "end", "anchor", "again"],
                 )
 
     def surround(batches):
         for batch in batches:
             for part, data, offsets in text_slices(batch):
-                found = part.column("anchors")
+                found = part.column("stretches")
                 n = found.value_lengths().to_numpy()
                 owner = np.repeat(np.arange(len(n)), n)
                 flat = found.flatten()
-                at = flat.field("at").to_numpy() + offsets[owner]
-                begin, end = np.maximum(at + ANCHOR - length, offsets[owner]), np.minimum(at + length, offsets[owner + 1])
+                begin, end = (flat.field(c).to_numpy() + offsets[owner] for c in ("start", "end"))
                 raw = data.tobytes()
+                around = pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        flat.field("anchor"),
-                        flat.field("n"),
-                        part.column("row").take(pa.array(owner)),
-                        pa.array((begin - offsets[owner]).astype(np.int32)),
-                        pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
-                    ],
-                    ["anchor", "n", "row", "start", "around"],
+                    [flat.field("anchor"), flat.field("again"), flat.field("n"), part.column("row").take(pa.array(owner)), flat.field("start"), around],
+                    ["anchor", "again", "n", "row", "start", "around"],
                 )
 
     def sort(batches):
-        for table in whole_groups(batches, "anchor", 5000):
-            data, starts, owner, place, keys = _windows(table, length)
-            out = recurring_suffixes(data, starts, keys, length)
-            rows = table.column("row").to_numpy()
-            owner, begin, end = _runs(place[out], owner[out], length)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], ["row", "start", "end"])
+        for table in whole_groups(batches, "anchor", 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in recurring_in_group(table, length)], ["row", "start", "end"])
 
     def single(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 5000):
-                table = pa.Table.from_batches([batch.slice(at, 5000)])
-                data, starts, owner, place, _ = _windows(table, length)
-                hashes = span_hash(prefix_hash(data), starts, starts + length)
-                rows = table.column("row").to_numpy()[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(rows), pa.array(place.astype(np.int32))], ["string", "row", "start"])
-
-    marked = docs.mapInArrow(mark, "row long, at int, anchor long")
-    recurring = marked.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    lists = marked.join(recurring, "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "anchor", "n")).alias("anchors"))
-    around = docs.join(lists, "row").select("row", "text", "anchors")
-    around = work_table(around.mapInArrow(surround, "anchor long, n long, row long, start int, around binary"), "surroundings")
-
-    few = around.where(F.col("n") <= GROUP_ROWS).repartition("anchor").sortWithinPartitions("anchor")
+            for at in range(0, batch.num_rows, 10_000):
+                table = pa.Table.from_batches([batch.slice(at, 10_000)])
+                data, offsets = _bytes(table)
+                owner, step = _suffixes(offsets, np.arange(table.num_rows), length)
+                hashes = _hashes(data, offsets[owner] + step, offsets[owner] + step + length)
+                start = (table.column("start").to_numpy()[owner] + step).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(table.column("row").to_numpy()[owner]), pa.array(start)], ["string", "row", "start"])
+
+    marked = docs.mapInArrow(mark, "row long, start int, end int, anchor long, again boolean")
+    recurring = marked.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("any")).where("n > 1 or any")
+    lists = marked.join(recurring.drop("any"), "anchor").groupBy("row").agg(F.collect_set(F.struct("start", "end", "anchor", "again", "n")).alias("stretches"))
+    around = docs.join(lists, "row").select("row", "text", "stretches")
+    around = work_table(around.mapInArrow(surround, "anchor long, again boolean, n long, row long, start int, around binary"), "stretches")
+
+    few = around.where(F.col("n") <= group_rows).repartition("anchor").sortWithinPartitions("anchor")
     spans = few.mapInArrow(sort, "row long, start int, end int")
 
-    # Anchors that recur very often: equal surroundings recur as a whole, and one of each stands for all of them.
-    many = around.where(F.col("n") > GROUP_ROWS).withColumn("print", F.sha2("around", 256))
+    # Anchors that recur very often: equal stretches recur as a whole, and one of each stands for all of them.
+    many = around.where(F.col("n") > group_rows).withColumn("print", F.sha2("around", 256))
     place = F.struct("row", "start")
     alike = many.groupBy("anchor", "print").agg(F.min(place).alias("one"), F.max(place).alias("other"))
     many = many.join(alike, ["anchor", "print"])
@@ -191,9 +242,11 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """``docs`` with ``removed``, the maximal byte spans that recur, and ``kept``, the UTF-8 bytes outside them.
 
+    With ``as_text``, ``kept`` is a string, without what is left of characters that a span cut in two.
+
     A byte goes if any string of ``length`` bytes that covers it also starts somewhere else, in the same text or another;
     all occurrences go, and they are found on the input as it is. Strings never cross texts. A null text counts as
     empty; texts shorter than ``length`` stay whole. Every row stays; a repeated row's text is a repeat. The columns
@@ -218,11 +271,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
                 removed.append([{"start": a, "end": b} for a, b in merged])
                 kept.append(b"".join([*parts, data[at:]]))
             span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column("given"), pa.array(removed, span), pa.array(kept, pa.binary())], ["given", "removed", "kept"])
+            left = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("given"), pa.array(removed, span), left], ["given", "removed", "kept"])
 
     joined = whole.join(spans, "row", "left").select("given", "spans")
     kind = joined.schema["given"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"given {kind}, removed array<struct<start:int,end:int>>, kept binary").select("given.*", "removed", "kept")
+    schema = f"given {kind}, removed array<struct<start:int,end:int>>, kept {'string' if as_text else 'binary'}"
+    return joined.mapInArrow(cut, schema).select("given.*", "removed", "kept")
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
