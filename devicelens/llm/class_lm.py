@@ -9,6 +9,7 @@ counts of words in blocks, not single tokens. Words are told apart by 64-bit has
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +31,9 @@ EXCHANGE_ROUNDS = 10
 CLASSES = 2 * CLUSTERS + 1
 END_CLASS = 2 * CLUSTERS
 END = np.uint64(1)
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 700_000
 #: Distinct words of blocks that one task counts together, on average.
-PART_WORDS = 1_000_000
+PART_WORDS = 400_000
 
 BLOCK = "block long, ids array<{id}>, held_out array<boolean>, sizes binary, tokens binary, words binary, counts binary"
 
@@ -41,6 +42,24 @@ def _array(value: pa.Scalar | bytes, kind: type) -> np.ndarray:
     return np.frombuffer(value.as_buffer() if isinstance(value, pa.Scalar) else value, kind)
 
 
+def _planes(tokens: np.ndarray) -> bytes:
+    """Whole numbers as all their first bytes, then all second ones and so on, which compresses well."""
+    return tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(value: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(4, -1).T).view("<i4").reshape(-1)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """One block at a time; its ids stay in Arrow."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            part = batch.slice(i, 1)
+            ids = part.schema.get_field_index("ids")
+            yield (part.remove_column(ids) if ids >= 0 else part).to_pylist()[0] | {"ids": part.column(ids)[0].values if ids >= 0 else None}
+
+
 def _pack(parts: list, block: int, id_type: pa.DataType) -> pa.RecordBatch:
     """One row for some texts: their tokens as positions in the sorted vocabulary, with its counts in training texts."""
     ids = pa.concat_arrays([p[0] for p in parts])
@@ -49,9 +68,9 @@ def _pack(parts: list, block: int, id_type: pa.DataType) -> pa.RecordBatch:
     vocabulary, tokens = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True)
     counts = np.bincount(tokens[np.repeat(~held_out, sizes)], minlength=len(vocabulary))
     one = lambda x, kind: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x.cast(kind))
-    data = [pa.array([x.tobytes()], pa.binary()) for x in (sizes.astype(np.int32), tokens.astype(np.int32), vocabulary, counts.astype(np.int32))]
+    data = [sizes.astype(np.int32).tobytes(), _planes(tokens), vocabulary.tobytes(), counts.astype(np.int32).tobytes()]
     return pa.RecordBatch.from_arrays(
-        [pa.array([block]), one(ids, id_type), one(pa.array(held_out), pa.bool_()), *data],
+        [pa.array([block]), one(ids, id_type), one(pa.array(held_out), pa.bool_()), *(pa.array([x], pa.binary()) for x in data)],
         ["block", "ids", "held_out", "sizes", "tokens", "words", "counts"],
     )
 
@@ -139,7 +158,7 @@ def _frequent_words(blocks: DataFrame, n: int) -> np.ndarray:
     return top["word"].to_numpy(np.int64).view(np.uint64)
 
 
-def _clusters_at(tokens: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray, frequent: np.ndarray, value: np.ndarray) -> np.ndarray:
+def _clusters_at(tokens: np.ndarray, vocabulary: np.ndarray, frequent: np.ndarray, value: np.ndarray) -> np.ndarray:
     """For each token the value of its word if that is frequent, else -1."""
     of_word = np.full(len(vocabulary), -1)
     at = np.searchsorted(vocabulary, frequent)
@@ -163,19 +182,18 @@ def _frequent_bigrams(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
     def count(batches):
         table = np.zeros(n * n, np.int64)
-        for batch in batches:
-            for row in batch.select(["held_out", "sizes", "tokens", "words"]).to_pylist():
-                sizes, tokens = _array(row["sizes"], np.int32), _array(row["tokens"], np.int32)
-                found = _clusters_at(tokens, sizes, _array(row["words"], np.uint64), frequent, np.arange(n))
-                before = _last_known(found >= 0, sizes)
-                use = (found >= 0) & (before >= 0) & ~np.repeat(np.array(row["held_out"], bool), sizes)
-                table += np.bincount(found[before[use]] * n + found[use], minlength=n * n)
+        for row in _rows(batches):
+            sizes, tokens = _array(row["sizes"], np.int32), _from_planes(row["tokens"])
+            found = _clusters_at(tokens, _array(row["words"], np.uint64), frequent, np.arange(n))
+            before = _last_known(found >= 0, sizes)
+            use = (found >= 0) & (before >= 0) & ~np.repeat(np.array(row["held_out"], bool), sizes)
+            table += np.bincount(found[before[use]] * n + found[use], minlength=n * n)
         cell = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(table[cell])], ["cell", "n"])
 
     out = np.zeros(n * n)
     if n:
-        cells = blocks.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        cells = blocks.select("held_out", "sizes", "tokens", "words").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
         out[cells["cell"]] = cells["n"]
     return out.reshape(n, n)
 
@@ -187,26 +205,25 @@ def _resolve_words(blocks: DataFrame, frequent: np.ndarray, cluster: np.ndarray)
     limits = np.array([i << (64 - bits) for i in range(1, 1 << bits)], np.uint64)
 
     def split(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                sizes, tokens = _array(row["sizes"], np.int32), _array(row["tokens"], np.int32)
-                vocabulary, counts = _array(row["words"], np.uint64), _array(row["counts"], np.int32)
-                found = _clusters_at(tokens, sizes, vocabulary, frequent, cluster)
-                train = ~np.repeat(np.array(row["held_out"], bool), sizes)
-                votes = np.zeros(len(vocabulary) * CLUSTERS, np.int64)
-                ahead = _last_known((found >= 0)[::-1], sizes[::-1])[::-1]
-                for near in (_last_known(found >= 0, sizes), np.where(ahead >= 0, len(tokens) - 1 - ahead, -1)):
-                    use = train & (near >= 0)
-                    votes += np.bincount(tokens[use] * CLUSTERS + found[near[use]], minlength=len(votes))
-                votes = votes.reshape(-1, CLUSTERS).astype(np.int32)
-                cuts = [0, *np.searchsorted(vocabulary, limits), len(vocabulary)]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "part": list(range(len(cuts) - 1)),
-                        "block": [row["block"]] * (len(cuts) - 1),
-                        **{name: [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for name, x in (("words", vocabulary), ("counts", counts), ("votes", votes))},
-                    }
-                )
+        for row in _rows(batches):
+            sizes, tokens = _array(row["sizes"], np.int32), _from_planes(row["tokens"])
+            vocabulary, counts = _array(row["words"], np.uint64), _array(row["counts"], np.int32)
+            found = _clusters_at(tokens, vocabulary, frequent, cluster)
+            train = ~np.repeat(np.array(row["held_out"], bool), sizes)
+            votes = np.zeros(len(vocabulary) * CLUSTERS, np.int64)
+            ahead = _last_known((found >= 0)[::-1], sizes[::-1])[::-1]
+            for near in (_last_known(found >= 0, sizes), np.where(ahead >= 0, len(tokens) - 1 - ahead, -1)):
+                use = train & (near >= 0)
+                votes += np.bincount(tokens[use] * CLUSTERS + found[near[use]], minlength=len(votes))
+            votes = votes.reshape(-1, CLUSTERS).astype(np.int32)
+            cuts = [0, *np.searchsorted(vocabulary, limits), len(vocabulary)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "part": list(range(len(cuts) - 1)),
+                    "block": [row["block"]] * (len(cuts) - 1),
+                    **{name: [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for name, x in (("words", vocabulary), ("counts", counts), ("votes", votes))},
+                }
+            )
 
     def settle(table: pa.Table) -> pa.Table:
         columns = {c: [_array(x, kind) for x in table.column(c)] for c, kind in (("words", np.uint64), ("counts", np.int32), ("votes", np.int32))}
@@ -234,7 +251,7 @@ def _resolve_words(blocks: DataFrame, frequent: np.ndarray, cluster: np.ndarray)
             }
         )
 
-    parts = blocks.mapInArrow(split, "part long, block long, words binary, counts binary, votes binary")
+    parts = blocks.drop("ids").mapInArrow(split, "part long, block long, words binary, counts binary, votes binary")
     parts = parts.groupBy("part").applyInArrow(settle, "part long, block long, totals binary, classes binary, distinct long")
     found = parts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals", "classes"))).alias("parts"), F.sum("distinct").alias("distinct"))
     return blocks.drop("words", "counts").join(found, "block")
@@ -242,7 +259,7 @@ def _resolve_words(blocks: DataFrame, frequent: np.ndarray, cluster: np.ndarray)
 
 def _tokens(row: dict) -> tuple[np.ndarray, ...]:
     """Of a block's tokens: corpus count, class, and the class before, which is that of the last known word."""
-    sizes, tokens = _array(row["sizes"], np.int32), _array(row["tokens"], np.int32)
+    sizes, tokens = _array(row["sizes"], np.int32), _from_planes(row["tokens"])
     count = _array(b"".join(p["totals"] for p in row["parts"]), np.int64)[tokens]
     kind = _array(b"".join(p["classes"] for p in row["parts"]), np.uint8)[tokens].astype(np.int64)
     before = _last_known(count > 0, sizes)
@@ -263,16 +280,15 @@ class ClassModel:
 def _fit(resolved: DataFrame) -> ClassModel:
     def count(batches):
         table = np.zeros(CLASSES * (CLASSES + 1), np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                sizes, count, kind, before = _tokens(row)
-                train = ~np.repeat(np.array(row["held_out"], bool), sizes)
-                table += np.bincount((before * (CLASSES + 1) + kind)[train], minlength=len(table))
-                table += np.bincount((before * (CLASSES + 1) + CLASSES)[train & (count == 1)], minlength=len(table))
+        for row in _rows(batches):
+            sizes, count, kind, before = _tokens(row)
+            train = ~np.repeat(np.array(row["held_out"], bool), sizes)
+            table += np.bincount((before * (CLASSES + 1) + kind)[train], minlength=len(table))
+            table += np.bincount((before * (CLASSES + 1) + CLASSES)[train & (count == 1)], minlength=len(table))
         cell = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(table[cell])], ["cell", "n"])
 
-    found: pd.DataFrame = resolved.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found: pd.DataFrame = resolved.drop("ids").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(CLASSES * (CLASSES + 1))
     table[found["cell"]] = found["n"]
     table = table.reshape(CLASSES, CLASSES + 1)
@@ -306,25 +322,24 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     model = _fit(resolved)
 
     def score(batches):
-        for batch in batches:
-            for i, row in enumerate(batch.select(["held_out", "sizes", "tokens", "parts"]).to_pylist()):
-                sizes, count, kind, before = _tokens(row)
-                first = np.cumsum(sizes) - sizes
-                base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
-                known = model.transition[before, kind] + np.log10(np.maximum(count, 1) / model.totals[kind])
-                found = np.where(count > 0, known, model.unknown[before])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("ids")[i].values,
-                        pa.array(row["held_out"], pa.bool_()),
-                        pa.array(sizes.astype(np.int64)),
-                        pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
-                        pa.array(np.full(len(sizes), model.tokens)),
-                        pa.array(np.add.reduceat(base, first)),
-                        pa.array(np.add.reduceat(found, first)),
-                    ],
-                    ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for row in _rows(batches):
+            sizes, count, kind, before = _tokens(row)
+            first = np.cumsum(sizes) - sizes
+            base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
+            known = model.transition[before, kind] + np.log10(np.maximum(count, 1) / model.totals[kind])
+            found = np.where(count > 0, known, model.unknown[before])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    row["ids"],
+                    pa.array(row["held_out"], pa.bool_()),
+                    pa.array(sizes.astype(np.int64)),
+                    pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
+                    pa.array(np.full(len(sizes), model.tokens)),
+                    pa.array(np.add.reduceat(base, first)),
+                    pa.array(np.add.reduceat(found, first)),
+                ],
+                ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     scored = resolved.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, {SCORES}")
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))).withColumnRenamed("id", key)

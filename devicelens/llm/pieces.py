@@ -187,7 +187,7 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
         proto, lattice = shared.value
         processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            for part, _, _ in text_slices(batch, max_bytes=2_000_000):
+            for part, _, _ in text_slices(batch):
                 texts = [x or "" for x in part.column("text").to_pylist()]
                 ids = encode_texts(processor, texts)
                 exact = [a == b for a, b in zip(processor.decode(ids), texts, strict=True)]
