@@ -156,11 +156,16 @@ def sample_segmentations(lattice: PieceLattice, ids: np.ndarray, k: int, seed: i
 def encode_texts(processor: sentencepiece.SentencePieceProcessor, texts: list[str]) -> list[list[int]]:
     """Piece ids of whole texts; a literal space mark is written in bytes, so that decoding returns it."""
     out = processor.encode(texts, num_threads=1)
-    mark = [processor.piece_to_id(f"<0x{b:02X}>") for b in MARK.encode()]
     for i, text in enumerate(texts):
         if MARK in text:
-            first, *rest = (processor.encode(x) for x in text.split(MARK))
-            out[i] = first + [x for part in rest for x in (*mark, *part)]
+            # A private character that the text lacks holds the place; both take three bytes.
+            other = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+            old, new = ([processor.piece_to_id(f"<0x{b:02X}>") for b in c.encode()] for c in (other, MARK))
+            ids = processor.encode(text.replace(MARK, other))
+            for at in range(len(ids) - 2):
+                if ids[at : at + 3] == old:
+                    ids[at : at + 3] = new
+            out[i] = ids
     return out
 
 
