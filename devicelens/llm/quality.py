@@ -112,12 +112,12 @@ def _judge(data: np.ndarray, offsets: np.ndarray, model: QualityModel) -> dict[s
     return out | {"base_failed": failed, "probability": probability, "kept": ~failed & (probability >= MIN_PROBABILITY)}
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, decay: float, steps: int = 300, rate: float = 0.05) -> np.ndarray:
-    """Weights (the last one constant) of a ridge logistic regression, by gradient steps of adaptive size."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+def _logistic(x: np.ndarray, y: np.ndarray, use: np.ndarray, decay: float, steps: int = 300, rate: float = 0.05) -> np.ndarray:
+    """Weights of a ridge logistic regression on the rows in ``use``, by gradient steps of adaptive size."""
     w, first, second = (np.zeros(x.shape[1], x.dtype) for _ in range(3))
+    y, share = y.astype(x.dtype), (use / use.sum()).astype(x.dtype)
     for t in range(1, steps + 1):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y) / len(y) + decay * w
+        slope = ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y) * share) @ x + decay * w
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w = w - rate * (first / (1 - 0.9**t)) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
     return w
@@ -150,15 +150,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     y = fitted["y"].to_numpy()
     if len(set(y)) < 2:
         return QualityModel(np.zeros((2, BUCKETS), np.float32), 0.0, 30.0)
-    x = np.stack([np.frombuffer(v, np.float16) for v in fitted["x"]]).astype(np.float32)
+    x = np.ones((len(y), 2 * BUCKETS + 1), np.float32)
+    for row, value in zip(x, fitted.pop("x"), strict=True):
+        row[:-1] = np.frombuffer(value, np.float16)
     fold = np.arange(len(y)) % 5 == 4
     if len(set(y[fold])) < 2 or len(set(y[~fold])) < 2:
         fold[:] = False
-    w = _logistic(x[~fold], y[~fold].astype(np.float32), 1e-4)
-    inner = x @ w[:-1]
+    w = _logistic(x, y, ~fold, 1e-4)
+    inner = (x[:, :-1] @ w[:-1]).astype(np.float64)
     held = fold if fold.any() else ~fold
     scale = max(float(inner[held].std()), 1e-9)
-    a, b = _logistic((inner[held] / scale)[:, None].astype(np.float64), y[held], 1e-3)
+    a, b = _logistic(np.stack([inner / scale, np.ones(len(y))], axis=1), y, held, 1e-3)
     return QualityModel(100 * w[:-1].reshape(2, BUCKETS), float(a) / scale, float(b))
 
 
