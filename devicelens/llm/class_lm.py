@@ -221,12 +221,14 @@ def _resolve_words(blocks: DataFrame, frequent: np.ndarray, cluster: np.ndarray)
                 {
                     "part": list(range(len(cuts) - 1)),
                     "block": [row["block"]] * (len(cuts) - 1),
-                    **{name: [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for name, x in (("words", vocabulary), ("counts", counts), ("votes", votes))},
+                    "words": [vocabulary[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)],
+                    **{name: [_planes(x[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)] for name, x in (("counts", counts), ("votes", votes))},
                 }
             )
 
     def settle(table: pa.Table) -> pa.Table:
-        columns = {c: [_array(x, kind) for x in table.column(c)] for c, kind in (("words", np.uint64), ("counts", np.int32), ("votes", np.int32))}
+        columns = {c: [_from_planes(x.as_py()) for x in table.column(c)] for c in ("counts", "votes")}
+        columns["words"] = [_array(x, np.uint64) for x in table.column("words")]
         vocabulary, which = np.unique(np.concatenate(columns["words"]), return_inverse=True)
         totals = np.bincount(which, np.concatenate(columns["counts"]), len(vocabulary)).astype(np.int64)
         votes = np.concatenate(columns["votes"]).reshape(-1, CLUSTERS)
