@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from devicelens import presets
-from devicelens.operators.joins import small_side
+from devicelens.operators.joins import small_side, small_table
 from devicelens.operators.sampling import rank_within_groups
 
 PID = presets.PACKET_ID
@@ -263,7 +263,7 @@ def keep_entities(
     packets: DataFrame, selected: DataFrame, device_col: str = presets.DEVICE_COLUMN
 ) -> DataFrame:
     """Distinct packets of the selected devices (semi-join on the exact name)."""
-    chosen = selected.select(F.col("device").alias(device_col))
+    chosen = small_table(selected.select(F.col("device").alias(device_col)), "selected-devices")
     return packets.join(chosen, device_col, "left_semi").dropDuplicates([PID]).select(
         packets.columns
     )
@@ -307,6 +307,7 @@ def balance_undersample(
     ).select(
         F.col("device").alias(device_col), "category", F.col("packets").alias("_n")
     )
+    eligible = small_table(eligible, "eligible-devices")
     rows = packets.join(eligible, device_col, "inner").dropDuplicates([PID])
     ranked = rank_within_groups(rows, [device_col], PID, seed, "balance")
     return ranked.filter(F.col("_rank") <= F.least(F.col("_n"), F.lit(max_samples))).drop(
@@ -327,6 +328,7 @@ def balance_oversample(
     eligible = curated.filter(
         (F.col("status") == "categorized") & (F.col("packets") >= drop_below)
     ).select(F.col("device").alias(device_col), F.col("packets").alias("_n"))
+    eligible = small_table(eligible, "eligible-devices")
     rows = packets.join(eligible, device_col, "inner").dropDuplicates([PID])
     ranked = rank_within_groups(rows, [device_col], PID, seed, "balance")
     n = F.col("_n")

@@ -14,10 +14,12 @@ from pyspark.sql.window import Window
 
 from devicelens import presets
 from devicelens.operators.clean import categorical_expr, numeric_expr
+from devicelens.operators.joins import MAX_BROADCAST_ROWS
 from devicelens.operators.schema import ColumnRoles
 from devicelens.sources.workspace import work_table
 
 PID = presets.PACKET_ID
+SPREAD = 32
 
 
 def clean_frame(
@@ -214,6 +216,8 @@ def present_stats(fit: DataFrame, columns: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("present"),
         F.avg("value").alias("mean_p"),
         F.var_pop("value").alias("var_p"),
+        F.min("value").alias("min_p"),
+        F.max("value").alias("max_p"),
     )
     names = fit.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     rows = fit.select(F.count(F.lit(1))).scalar()
@@ -222,6 +226,8 @@ def present_stats(fit: DataFrame, columns: list[str]) -> DataFrame:
         F.coalesce(F.col("present"), F.lit(0)).cast("long").alias("present"),
         "mean_p",
         "var_p",
+        "min_p",
+        "max_p",
         rows.alias("rows"),
     )
 
@@ -252,7 +258,9 @@ def fit_filled_scale(
     m2_p = F.coalesce(F.col("var_p"), F.lit(0.0)) * m
     mean = F.when(n > 0, (m * mu_p + k * F.col("f")) / n).otherwise(F.lit(0.0))
     m2 = m2_p + F.when(n > 0, m * k / n * F.pow(mu_p - F.col("f"), 2)).otherwise(F.lit(0.0))
-    std = F.when(n > 0, F.sqrt(m2 / n)).otherwise(F.lit(0.0))
+    # Rounding would give a constant column a tiny deviation, so constancy is told by its extremes.
+    constant = (F.col("min_p") == F.col("max_p")) & ((k == 0) | (F.col("min_p") == F.col("f")))
+    std = F.when((n > 0) & ~F.coalesce(constant, F.lit(True)), F.sqrt(m2 / n)).otherwise(F.lit(0.0))
     if floor is None:
         std = F.when(std == 0, F.lit(1.0)).otherwise(std)
     else:
@@ -311,14 +319,24 @@ def vocabulary(fit: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def fit_ordinal_codes(fit: DataFrame, columns: list[str]) -> DataFrame:
-    """Codes 0..K-1 per column in code-point order: ``(column_name, value, code, cardinality)``."""
-    vocab = vocabulary(fit, columns)
-    w = Window.partitionBy("column_name").orderBy("value")
-    return vocab.select(
+    """Codes 0..K-1 per column in code-point order: ``(column_name, value, code, cardinality)``.
+
+    The vocabulary is dealt out by value ranges; a value's code is the number of values
+    in earlier ranges of its column plus its place in its own, so no task ranks a whole column.
+    """
+    ranges = vocabulary(fit, columns).repartitionByRange("column_name", "value")
+    ranges = work_table(ranges.withColumn("_range", F.spark_partition_id()), "vocabulary")
+    column = Window.partitionBy("column_name")
+    sizes = ranges.groupBy("column_name", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select(
         "column_name",
-        "value",
-        (F.row_number().over(w) - 1).cast("int").alias("code"),
-        F.count(F.lit(1)).over(Window.partitionBy("column_name")).cast("int").alias("cardinality"),
+        "_range",
+        (F.sum("_n").over(column.orderBy("_range")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(column).cast("int").alias("cardinality"),
+    )
+    place = F.row_number().over(Window.partitionBy("column_name", "_range").orderBy("value"))
+    return ranges.join(sizes, ["column_name", "_range"]).select(
+        "column_name", "value", (F.col("_before") + place - 1).cast("int").alias("code"), "cardinality"
     )
 
 
@@ -343,18 +361,27 @@ def category_cardinalities(fit: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def encode_codes(
-    df: DataFrame, codes: DataFrame, columns: list[str], id_col: str = PID
+    df: DataFrame, codes: DataFrame, columns: list[str], id_col: str = PID,
+    max_broadcast: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per row, the array of category codes in ``columns`` order: ``(id, codes array<long>)``.
 
-    Rows are unpivoted and joined to the vocabulary (broadcast by AQE when small,
-    else a shuffle join on (column, value)), then regrouped by row id.
+    Rows are unpivoted, looked up in the vocabulary and regrouped by row id. A vocabulary
+    of at most ``max_broadcast`` values is broadcast. A larger one is copied ``SPREAD``
+    times, and each cell goes to one copy by its row, so that a value that nearly every
+    row holds, like the missing token, is spread over as many tasks.
     """
     pos = df.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(columns)], "column_name string, _pos int"
     )
     long = to_long(df, columns, (id_col,)).join(F.broadcast(pos), "column_name")
-    coded = long.join(codes.select("column_name", "value", "code"), ["column_name", "value"], "left")
+    codes = codes.select("column_name", "value", "code")
+    if codes.limit(max_broadcast + 1).count() <= max_broadcast:
+        coded = long.join(F.broadcast(codes), ["column_name", "value"], "left")
+    else:
+        copies = codes.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        long = long.withColumn("_copy", F.pmod(F.hash(id_col), F.lit(SPREAD)))
+        coded = long.join(copies, ["column_name", "value", "_copy"], "left")
     return coded.groupBy(id_col).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("_pos", F.col("code").cast("long").alias("code")))),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from devicelens import presets
-from devicelens.operators.joins import small_side
+from devicelens.operators.joins import small_side, small_table
 
 
 def distinct_packets(packets: DataFrame, key: str = presets.PACKET_ID) -> DataFrame:
@@ -63,11 +63,13 @@ def fit_rows(
 ) -> DataFrame:
     """Labelled, distinct packets of supported classes: the rows every fit sees.
 
-    The kept-class list has one row per class, so the semi-join is broadcast by AQE.
+    The support is counted once, and packets are filtered by the short list of kept classes.
     """
     labelled = map_labels(packets, device_labels, device_col, label_col)
-    kept = supported_classes(labelled, min_support, label_col, require).select(label_col)
-    return labelled.join(kept, label_col, "left_semi")
+    kept = small_table(supported_classes(labelled, min_support, label_col, require=False), "kept-classes")
+    if require and kept.isEmpty():
+        raise ValueError(f"no class has at least {min_support} labelled packets")
+    return labelled.join(kept.select(label_col), label_col, "left_semi")
 
 
 def filter_attrition(
@@ -85,15 +87,12 @@ def filter_attrition(
         .dropDuplicates([presets.PACKET_ID])
         .join(labels, device_col, "left")
     )
-    # Support per class, from a small per-class aggregate.
-    support = per_packet.filter(F.col("device_class").isNotNull()).groupBy(
-        "device_class"
-    ).agg(F.count(F.lit(1)).alias("support"))
-    rows = per_packet.join(support, "device_class", "left")
-    out = rows.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("device_class").isNull()).alias("lost_unmapped"),
-        F.count_if(F.col("support") < min_support).alias("lost_rare"),
+    counts = class_counts(per_packet)
+    mapped = F.col("device_class").isNotNull()
+    out = counts.agg(
+        F.coalesce(F.sum("packets"), F.lit(0)).alias("input_rows"),
+        F.coalesce(F.sum(F.when(~mapped, F.col("packets"))), F.lit(0)).alias("lost_unmapped"),
+        F.coalesce(F.sum(F.when(mapped & (F.col("packets") < min_support), F.col("packets"))), F.lit(0)).alias("lost_rare"),
     )
     return out.select(
         "input_rows",

@@ -73,7 +73,7 @@ def fit_preparation(
     state.fill = {
         r["column_name"]: r["median"] for r in features.fit_medians(train, nums).collect()
     }
-    state.label_codes = labels.encode_label(device_labels)
+    state.label_codes = _materialise(labels.encode_label(split), spark, "label-codes")
     after_caps = features.apply_category_caps(split, state.caps, capped)
     state.codes = _materialise(features.fit_ordinal_codes(after_caps, cats), spark, "prepared-codes")
     train_rows = after_caps.filter(F.col("split") == "train")

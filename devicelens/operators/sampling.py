@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from devicelens import presets
 from devicelens.functions.hashing import seeded_hash, seeded_uniform
+from devicelens.operators.joins import small_table
 
 # 2^10 buckets: a group of N rows is ranked in tasks of about N / 1024 rows.
 BUCKET_BITS = 10
@@ -88,7 +89,7 @@ def stratified_split(
     n_train = F.floor((F.lit(train_percent) * n + 50) / 100)
     n_val = F.floor((n - n_train) / 2)
     ranked = rank_within_groups(rows, [class_col], id_col, seed, "split").join(
-        sizes, class_col, "inner"
+        small_table(sizes, "class-sizes"), class_col, "inner"
     )
     split = (
         F.when(F.col("_rank") <= n_train, "train")

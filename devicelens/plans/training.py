@@ -224,7 +224,7 @@ def train_binary_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         "label", F.col(LABEL).startswith("Camera").cast("int")
     )
     encoded = preparation._materialise(encoded, spark, "masked-encoded")
-    pipeline, _ = models.encoder_pipeline(state)
+    pipeline = models.encoder_pipeline(state)
     coded = models.with_code_columns(encoded, state)
     enc = pipeline.fit(coded.filter(F.col("split") == "train"))
     from pyspark.ml.classification import LogisticRegression
@@ -270,7 +270,7 @@ def imputation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     st = replace(state, roles=hidden)
     encoded = preparation._materialise(encoded, spark, "imputation-encoded")
-    pipeline, _ = models.encoder_pipeline(st)
+    pipeline = models.encoder_pipeline(st)
     coded = models.with_code_columns(encoded, st)
     enc = pipeline.fit(coded.filter(F.col("split") == "train"))
     from pyspark.ml.classification import LogisticRegression
@@ -304,7 +304,6 @@ def embedding_lookup(spark: SparkSession, base_dir: str, dim: int = 8) -> DataFr
     "missing" vector per column used where the observed mask is 0.
     """
     from devicelens.functions.hashing import seeded_uniform
-    from devicelens.operators import clean
 
     t = PacketTables(spark, base_dir)
     split, state = preparation.fit_masked_preparation(t.packets, t.device_labels, t.role_lists)
@@ -321,13 +320,11 @@ def embedding_lookup(spark: SparkSession, base_dir: str, dim: int = 8) -> DataFr
     def vector(key: F.Column) -> F.Column:
         return F.array(*[seeded_uniform(presets.SEED, f"emb{j}", key) - 0.5 for j in range(dim)])
 
-    table = features.to_long(split, cats).select("column_name").distinct()
     pos = spark.createDataFrame([(c, i, o) for i, (c, o) in enumerate(zip(cats, offsets))], "column_name string, position int, offset long")
     vocab = state.codes.join(F.broadcast(pos), "column_name").select(
         (F.col("code") + F.col("offset")).alias("token_id")
     ).distinct().withColumn("vector", vector(F.col("token_id")))
     missing = pos.select("position", vector(F.concat(F.lit("missing:"), F.col("column_name"))).alias("missing_vector"))
-    _ = table, clean
     out = long.join(vocab, "token_id", "left").join(F.broadcast(missing), "position")
     return out.select(
         PID, "position", "token_id",
