@@ -24,7 +24,7 @@ def partner_permutation(
     seed: int = presets.SEED,
     block_rows: int = 4096,
 ) -> DataFrame:
-    """``(id, partner_id)``: a seeded permutation of the rows within hash blocks."""
+    """``(id, partner_id, block)``: a seeded permutation of the rows within hash blocks."""
     n = rows.select(id_col).count()
     n_blocks = max(1, n // block_rows)
     keyed = rows.select(id_col).withColumn(
@@ -34,7 +34,7 @@ def partner_permutation(
     other = rank_within_groups(keyed, ["_pb"], id_col, seed, "partner-other", "_r").select(
         "_pb", "_r", F.col(id_col).alias("partner_id")
     )
-    return own.join(other, ["_pb", "_r"]).select(id_col, "partner_id")
+    return own.join(other, ["_pb", "_r"]).select(id_col, "partner_id", F.col("_pb").cast("long").alias("block"))
 
 
 def _blend(a: Column, b: Column, lam: float) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -133,3 +136,39 @@ def attach_labels(
     """Each mapped packet's feature row with its label appended as ``target``."""
     labelled = map_labels(packets, device_labels, device_col, "target")
     return labelled.select(presets.PACKET_ID, device_col, "target")
+
+
+def comparable_name(name: Column) -> Column:
+    """Canonically composed, lower-cased and stripped of white space of any kind at both ends."""
+
+    @F.pandas_udf("string")
+    def comparable(names: pd.Series) -> pd.Series:
+        return names.map(lambda x: x if x is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", x).lower()).strip())
+
+    return comparable(name)
+
+
+def reconcile_device_names(
+    packets: DataFrame, device_labels: DataFrame, device_col: str = presets.DEVICE_COLUMN
+) -> DataFrame:
+    """Devices that the exact lookup misses, with the class of the listed names that are alike.
+
+    Only the distinct device names are compared. A class is suggested if all alike names agree on it.
+    """
+    known = device_labels.select(F.col("device_name").alias("device"))
+    counts = packets.filter(F.col(device_col).isNotNull()).select(F.col(device_col).alias("device"), presets.PACKET_ID).distinct()
+    counts = counts.groupBy("device").agg(F.count(F.lit(1)).alias("packets")).join(small_side(known), "device", "left_anti")
+    alike = device_labels.select(comparable_name(F.col("device_name")).alias("name"), "device_name", "device_class")
+    alike = alike.groupBy("name").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count_distinct("device_class").alias("classes"),
+        F.min("device_class").alias("device_class"),
+        F.min("device_name").alias("device_name"),
+    )
+    found = counts.withColumn("name", comparable_name(F.col("device"))).join(alike, "name", "left")
+    return found.select(
+        "device",
+        "packets",
+        F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
+        *[F.when(F.col("classes") == 1, F.col(c)).alias(c) for c in ("device_class", "device_name")],
+    )

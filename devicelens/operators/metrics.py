@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from devicelens.operators.joins import small_side
+from devicelens.sources.workspace import work_table
+
 GROUP = ("run", "epoch", "split")
 CLASSIFICATION = ("multiclass", "binary")
 
@@ -169,3 +172,34 @@ def compare_predictions(predictions: DataFrame, first: str = "base", second: str
         F.min(y).alias(f"{second}_min"),
         F.max(y).alias(f"{second}_max"),
     )
+
+
+def _confusion(predictions: DataFrame) -> DataFrame:
+    """Rows per run, epoch, split, true and predicted class of multiclass predictions."""
+    scored = with_scores(predictions.filter(F.col("task") == "multiclass"))
+    scored = scored.filter(F.col("true_class").isNotNull() & (F.size("outputs") > 0))
+    return scored.groupBy(*GROUP, "true_class", "predicted").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def class_quality(predictions: DataFrame, label_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Precision, recall and F1 per class, and the confusion table that they come from."""
+    confusion = work_table(_confusion(predictions), "confusion")
+    hit = F.when(F.col("true_class") == F.col("predicted"), F.col("rows")).otherwise(0)
+    none = F.lit(0).cast("long")
+    sides = confusion.select(*GROUP, F.col("true_class").alias("class_code"), F.col("rows").alias("support"), none.alias("predicted"), hit.alias("correct"))
+    sides = sides.unionAll(confusion.select(*GROUP, "predicted", none, "rows", none))
+    totals = sides.groupBy(*GROUP, "class_code").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "correct")])
+    names = small_side(label_codes.withColumnRenamed("code", "class_code"))
+    correct, support, predicted = F.col("correct"), F.col("support"), F.col("predicted")
+    report = totals.join(names, "class_code", "left").select(
+        *GROUP,
+        "class_code",
+        "device_class",
+        "support",
+        "predicted",
+        "correct",
+        F.when(predicted > 0, correct / predicted).alias("precision"),
+        F.when(support > 0, correct / support).alias("recall"),
+        (2 * correct / (predicted + support)).alias("f1"),
+    )
+    return report, confusion

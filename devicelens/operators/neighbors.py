@@ -56,7 +56,9 @@ def _top_candidates(k1: int, metric: str, temperature: float, decimals: int):
         cid = cands["id"].to_numpy(dtype=np.int64)
         if metric == "euclidean":
             # Exact distances for self and copies: compute differences directly.
-            s = -np.sqrt(((q[:, None, :] - c[None, :, :]) ** 2).sum(-1)) / temperature
+            s = np.concatenate(
+                [-np.sqrt(((q[i : i + 32, None, :] - c) ** 2).sum(-1)) for i in range(0, len(q), 32)]
+            ) / temperature
         else:
             s = _scores(q, c, metric, temperature)
         r = np.round(s, decimals)
@@ -190,7 +192,7 @@ def approx_knn_edges(
     id_col: str = presets.PACKET_ID,
     vec_col: str = "embedding",
     k: int = presets.KNN_K,
-    tables: int = 8,
+    tables: int | None = None,
     window_rows: int = 128,
     bits: int = 16,
     seed: int = presets.SEED,
@@ -203,6 +205,9 @@ def approx_knn_edges(
     shift. Each window is scored exactly as a block; the union of candidates is
     ranked per row. Every row shares a window of at least ``window_rows`` rows
     (or all rows), so it always gets min(k + 1, n) neighbours.
+
+    A window holds a smaller share of a larger table, so by default the number of
+    tables grows with the rows: 10 for 4,000, 15 for 50,000, 23 for a million.
     """
     if window_rows < k + 1:
         raise ValueError("window_rows must be at least k + 1")
@@ -210,6 +215,7 @@ def approx_knn_edges(
         F.col(id_col), F.col(vec_col).cast("array<double>").alias("_vec")
     )
     n = base.count()
+    tables = tables or max(8, math.ceil(10 * (n / 4000) ** 0.15))
     last = max(0, n // window_rows - 1)
     sigs = [signature_expr(F.col("_vec"), _hyperplanes(dim, bits, seed + t)) for t in range(tables)]
     tie = F.shiftright(seeded_hash(seed, "ann", id_col), bits)

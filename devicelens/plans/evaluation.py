@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devicelens.operators import metrics
+from devicelens.operators import labels, metrics
 from devicelens.sources.tables import PacketTables
 
 
@@ -43,6 +43,13 @@ def compare_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.compare_predictions(PacketTables(spark, base_dir).predictions)
 
 
+def class_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall and F1 of every class; the confusion table is written beside it."""
+    t = PacketTables(spark, base_dir)
+    report, _ = metrics.class_quality(t.predictions, labels.encode_label(t.device_labels))
+    return report
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SCORED_CTE = """

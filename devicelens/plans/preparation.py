@@ -34,6 +34,12 @@ def map_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(PID, F.col(presets.DEVICE_COLUMN).alias("device"), "device_class")
 
 
+def reconcile_device_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggest a class for devices whose names differ from a listed one in case, blanks or Unicode form only."""
+    t = PacketTables(spark, base_dir)
+    return labels.reconcile_device_names(t.packets, t.device_labels)
+
+
 def min_class_support(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classes with at least 400 labelled packets."""
     t = PacketTables(spark, base_dir)

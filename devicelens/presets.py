@@ -32,9 +32,8 @@ MASKED_MISSING_TOKEN = "MissingValue"
 N_BINS = 64
 # Bin fitting: features with at most this many distinct values are fitted in one
 # task; larger ones are split by a distributed search over value buckets of about
-# this size. Class labels are counted in one array per value, up to MAX_CLASSES.
+# this size.
 LOCAL_FIT_ROWS = 200_000
-MAX_CLASSES = 1000
 
 SEED = 42
 

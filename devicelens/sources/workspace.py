@@ -78,3 +78,22 @@ def work_table(df, purpose: str):
     path = work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _files(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as an object of its."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder; storage faults are raised, not taken for its absence."""
+    files, target = _files(spark, path)
+    return files.exists(target)
+
+
+def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished folder its final name in one step."""
+    files, source = _files(spark, staged)
+    if not files.rename(source, _files(spark, path)[1]):
+        raise OSError(f"could not rename {staged} to {path}")

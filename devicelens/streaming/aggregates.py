@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicelens import presets
+from devicelens.sources.workspace import path_exists
 
 PID = presets.PACKET_ID
 
@@ -34,6 +35,7 @@ def daily_device_counts(stream: DataFrame, device_col: str = presets.DEVICE_COLU
     """Streaming distinct packets per (device, calendar day of frame_time)."""
     return (
         stream.select(PID, device_col, "frame_time")
+        .filter(F.col(PID).isNotNull())
         .dropDuplicates([PID])
         .filter(F.col(device_col).isNotNull())
         .groupBy(F.col(device_col).alias("device"), F.to_date("frame_time").alias("day"))
@@ -45,6 +47,7 @@ def device_totals(stream: DataFrame, device_col: str = presets.DEVICE_COLUMN) ->
     """Streaming distinct packets per device, the null device kept as its own group."""
     return (
         stream.select(PID, device_col)
+        .filter(F.col(PID).isNotNull())
         .dropDuplicates([PID])
         .groupBy(F.col(device_col).alias("device"))
         .agg(F.count(F.lit(1)).alias("packets"))
@@ -87,11 +90,8 @@ def write_scored_stream(stream: DataFrame, scorer, table_path: str, checkpoint_p
 
     def write(batch: DataFrame, batch_id: int) -> None:
         scored = scorer(batch.dropDuplicates([PID]))
-        try:
-            done = spark.read.parquet(table_path).select(PID)
-            scored = scored.join(done, PID, "left_anti")
-        except Exception:  # first batch: the table does not exist yet
-            pass
+        if path_exists(spark, table_path):
+            scored = scored.join(spark.read.parquet(table_path).select(PID), PID, "left_anti")
         scored.write.mode("append").parquet(table_path)
 
     return run_available(stream.writeStream.foreachBatch(write), checkpoint_path)

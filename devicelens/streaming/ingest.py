@@ -1,24 +1,26 @@
 """Stream ingestion into a deduplicated packet table, and keyed batch merges.
 
-The packet table is parquet partitioned by ``id_bucket = pmod(xxhash64(packet_id), B)``.
-Each micro-batch is validated as a whole (required columns present, typed and
-non-null); a failing batch goes to the quarantine folder untouched. A valid batch
-is deduplicated, anti-joined against the ids already stored in the buckets it
-touches (partition pruning keeps that read small), and appended. Because the
-table itself records what was written, a batch replayed after a failure or a
-restart inserts nothing twice.
+The stream tells which files have arrived; each file is then read with the schema it
+has, so that one with other types is found before its rows are read. A batch with such
+a file, or with missing values in required columns, goes to quarantine whole. Others
+are merged: rows whose packet id the table lacks are written to a folder of their own
+beside the table, which one rename adds to it. A merge that breaks off leaves the table
+as it was, and one that is repeated adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devicelens import presets
+from devicelens.sources.workspace import path_exists, publish_folder
 
 PID = presets.PACKET_ID
-ID_BUCKETS = 64
 
 # Columns every capture batch must carry, with their types.
 REQUIRED_COLUMNS = {
@@ -29,83 +31,73 @@ REQUIRED_COLUMNS = {
 }
 
 
+def has_required_columns(schema: T.StructType, required=REQUIRED_COLUMNS) -> bool:
+    fields = {f.name: f.dataType for f in schema.fields}
+    timestamps = (T.TimestampType, T.TimestampNTZType)
+    return all(
+        isinstance(fields.get(name), timestamps) if dtype is None else fields.get(name) == dtype
+        for name, dtype in required.items()
+    )
+
+
 def batch_is_valid(batch: DataFrame, required=REQUIRED_COLUMNS) -> bool:
     """Required columns present with the right types and no null cell among them."""
-    fields = {f.name: f.dataType for f in batch.schema.fields}
-    for name, dtype in required.items():
-        if name not in fields:
-            return False
-        if dtype is None:
-            if not isinstance(fields[name], (T.TimestampType, T.TimestampNTZType)):
-                return False
-        elif fields[name] != dtype:
-            return False
+    if not has_required_columns(batch.schema, required):
+        return False
     nulls = batch.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
     return all(v == 0 for v in nulls)
 
 
-def _bucket(col: str = PID) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(ID_BUCKETS)).cast("int")
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # the folder does not exist yet
-        return False
-
-
-def merge_new_rows(spark: SparkSession, batch: DataFrame, table_path: str, columns: list[str]) -> int:
-    """Insert rows whose packet id is not yet in the table; existing ids stay unchanged.
-
-    Returns the number of inserted rows. The append is one job: either all its
-    files are committed or none.
-    """
-    fresh = batch.select(*columns).dropDuplicates([PID]).withColumn("id_bucket", _bucket())
-    if _table_exists(spark, table_path):
-        buckets = [r[0] for r in fresh.select("id_bucket").distinct().collect()]
-        stored = (
-            spark.read.parquet(table_path)
-            .filter(F.col("id_bucket").isin(buckets))
-            .select(PID, "id_bucket")
-        )
-        fresh = fresh.join(stored, [PID, "id_bucket"], "left_anti")
-    fresh = fresh.persist()
-    n = fresh.count()
-    if n:
-        fresh.repartition("id_bucket").write.mode("append").partitionBy("id_bucket").parquet(table_path)
-    fresh.unpersist()
-    return n
+def merge_new_rows(spark: SparkSession, batch: DataFrame, table_path: str, columns: list[str]) -> None:
+    """Add the rows whose packet id is not yet in the table, all of them or none."""
+    fresh = batch.select(*columns).dropDuplicates([PID])
+    if path_exists(spark, table_path):
+        fresh = fresh.join(spark.read.parquet(table_path).select(PID), PID, "left_anti").select(*columns)
+    name = uuid.uuid4().hex
+    # Spark's readers pass over folders whose names begin with an underscore.
+    staged = f"{table_path}/_staged/{name}"
+    fresh.write.parquet(staged)
+    publish_folder(spark, staged, f"{table_path}/batch={name}")
 
 
 def read_packet_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(table_path).select(*columns)
 
 
-def ingest_stream(
-    stream: DataFrame,
+def ingest_files(
+    spark: SparkSession,
+    source_path: str,
     table_path: str,
     quarantine_path: str,
     checkpoint_path: str,
     columns: list[str],
     required=REQUIRED_COLUMNS,
+    files_per_batch: int = 1,
 ):
-    """Run the ingestion on all available input (``availableNow``) and wait for it.
+    """Ingest all parquet files that have arrived in ``source_path`` and return the finished query.
 
-    Returns the finished ``StreamingQuery``; rerunning with the same checkpoint
-    resumes after the last committed batch.
+    Rerunning with the same checkpoint resumes after the last committed batch.
     """
-    spark = stream.sparkSession
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(source_path)
+        .select("path")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch_is_valid(batch, required):
-            batch.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_path)
-            return
-        merge_new_rows(spark, batch, table_path, columns)
+        files = [spark.read.parquet(r["path"]) for r in batch.collect()]
+        if not all(batch_is_valid(f, required) for f in files):
+            for i, f in enumerate(files):
+                f.write.mode("overwrite").parquet(f"{quarantine_path}/batch_{batch_id}/file_{i}")
+        elif files:
+            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), files)
+            merge_new_rows(spark, rows, table_path, columns)
 
     query = (
-        stream.writeStream.foreachBatch(handle)
+        arrivals.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
