@@ -1,9 +1,10 @@
-"""Exact removal of byte strings that occur twice or more in a corpus, by sorting suffixes through their hashes.
+"""Exact removal of byte strings that occur twice or more in a corpus, by sorting suffixes compared through hashes.
 
 Equal strings of ``length`` bytes have the same anchor: the least hash of their ``ANCHOR``-byte pieces. So texts are cut
 into stretches whose strings share an anchor, and only stretches with an anchor that recurs are compared. A task takes
-all suffixes that start in such stretches, orders them by a merge sort on the hash of their first ``length`` bytes,
-which prefix hashes give at once and which puts equal ones side by side, and checks them byte by byte.
+all suffixes that start in such stretches and merge-sorts them. Two suffixes are compared in a logarithmic number of
+steps: a binary search over prefix hashes finds their common extension, and the byte after it decides. Neighbours with
+``length`` bytes in common are then checked byte by byte.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicelens.llm.arrays import mix, prefix_hash, span_hash, text_slices, whole_groups
+from devicelens.llm.arrays import mix, powers, prefix_hash, span_hash, text_slices, whole_groups
 from devicelens.sources.tables import read_table
 from devicelens.sources.workspace import ship_package, work_table
 
@@ -73,18 +74,98 @@ def _runs(starts: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarra
     return owner[new], starts[new], starts[np.append(new[1:], len(starts)) - 1] + length
 
 
-def recurring_suffixes(data: np.ndarray, starts: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """Which suffixes, given by their start in ``data``, share their first ``length`` bytes with one of another place."""
-    hashes = _hashes(data, starts, starts + length)
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+class SuffixOrder:
+    """Lexicographic order of suffixes by their first ``length`` bytes, compared through prefix hashes.
+
+    ``starts`` are the suffixes' places in ``data`` and ``steps`` those in their stretch, whose prefix hashes restart.
+    """
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, steps: np.ndarray, length: int):
+        self.data, self.starts, self.length = data, starts, length
+        factors, inverse = powers(int(steps.max()) + length)
+        # A byte's factor is its place in the stretch; bytes outside every suffix never count.
+        heads = np.unique(starts - steps)
+        place = np.arange(len(data)) - np.repeat(np.concatenate([[0], heads]), np.diff(np.concatenate([[0], heads, [len(data)]])))
+        self.prefix = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * factors[np.minimum(place, len(factors) - 1)], out=self.prefix[1:])
+        self.scale = inverse[steps]
+        self.base = self.prefix[starts]
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Length of the common extension of suffixes ``a`` and ``b``, by binary search over prefix hashes."""
+        at, to = self.starts[a], self.starts[b]
+        at_base, to_base, at_scale, to_scale = self.base[a], self.base[b], self.scale[a], self.scale[b]
+        shared = np.zeros(len(a), np.int64)
+        step = 1 << (self.length.bit_length() - 1)
+        while step:
+            trial = np.minimum(shared + step, self.length)
+            same = (self.prefix[at + trial] - at_base) * at_scale == (self.prefix[to + trial] - to_base) * to_scale
+            shared = np.where(same, trial, shared)
+            step >>= 1
+        return shared
+
+    def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        """Whether suffixes ``a`` come before ``b``, or are equal where ``or_equal`` says that this will do."""
+        shared = self.common(a, b)
+        last = np.minimum(shared, self.length - 1)
+        return np.where(shared == self.length, or_equal, self.data[self.starts[a] + last] < self.data[self.starts[b] + last])
+
+    def sort(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Suffixes that may equal another of their group, in order, and where a new string begins among them.
+
+        The first eight bytes, as one number, settle most comparisons; a merge sort settles the others. All runs of one
+        width are merged together, each suffix finding its rank in the other run by bisection.
+        """
+        word = np.zeros(len(self.starts), np.uint64)
+        for k in range(min(8, self.length)):
+            word = (word << np.uint64(8)) | self.data[self.starts + k]
+        order = np.lexsort((word, groups))
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = (word[order[1:]] != word[order[:-1]]) | (groups[order[1:]] != groups[order[:-1]])
+        order = order[~(new[:-1] & new[1:])]
+        if len(order) == 0:
+            return order, np.zeros(0, bool)
+        first = np.flatnonzero(np.concatenate([[True], (word[order[1:]] != word[order[:-1]]) | (groups[order[1:]] != groups[order[:-1]])]))
+        size = np.diff(np.append(first, len(order)))
+        width = 1
+        while width < size.max():
+            open_ties = size > width
+            n = size[open_ties]
+            begin, end = np.repeat(first[open_ties], n), np.repeat(first[open_ties] + n, n)
+            own = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            run = own // width
+            other = np.minimum(begin + (run ^ 1) * width, end)
+            low, high = other.copy(), np.minimum(other + width, end)
+            mine = order[begin + own]
+            after = run % 2 == 1
+            while len(searching := np.flatnonzero(low < high)):
+                middle = (low[searching] + high[searching]) // 2
+                right = self.before(order[middle], mine[searching], after[searching])
+                low[searching] = np.where(right, middle + 1, low[searching])
+                high[searching] = np.where(right, high[searching], middle)
+            order[begin + (run & ~1) * width + own % width + low - other] = mine
+            width *= 2
+        starts_string = np.ones(len(order), bool)
+        starts_string[1:] = self.common(order[1:], order[:-1]) < self.length
+        starts_string[first] = True
+        return order, starts_string
+
+
+def recurring_suffixes(data: np.ndarray, starts: np.ndarray, steps: np.ndarray, groups: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Which suffixes, given by their start in ``data`` and in their stretch, share their first ``length`` bytes with one
+    of the same group that stands at another place."""
+    out = np.zeros(len(starts), bool)
+    if len(starts) == 0:
+        return out
+    order, new = SuffixOrder(data, starts, steps, length).sort(groups)
+    if len(order) == 0:
+        return out
+    first = np.flatnonzero(new)
     size = np.diff(np.append(first, len(order)))
     found = np.minimum.reduceat(places[order], first) != np.maximum.reduceat(places[order], first)
     member = np.repeat(found, size)
     partner = np.empty(len(starts), np.int64)
     partner[order] = starts[np.repeat(order[first], size)]
-    out = np.zeros(len(starts), bool)
     out[order[member]] = True
 
     # Equal hashes are checked: in full where a stretch of matches begins, then by each further suffix's last byte.
@@ -144,10 +225,12 @@ def recurring_in_group(table: pa.Table, length: int) -> tuple[np.ndarray, np.nda
 
     kept = np.flatnonzero(one == np.arange(len(one)))
     which, n = np.unique(anchor[kept], return_inverse=True, return_counts=True)[1:]
-    owner, step = _suffixes(offsets, kept[(n[which] > 1) | again[kept]], length)
+    compared = (n[which] > 1) | again[kept]
+    owner, step = _suffixes(offsets, kept[compared], length)
+    group = np.repeat(which[compared], np.diff(offsets)[kept[compared]] - length + 1)
     places = _place(rows[owner], start[owner] + step)
     places[whole[owner]] ^= NEVER  # these recur already, so they are another place to any suffix
-    out = recurring_suffixes(data, offsets[owner] + step, places, length) & ~whole[owner]
+    out = recurring_suffixes(data, offsets[owner] + step, step, group, places, length) & ~whole[owner]
     owner, begin, end = _runs((start[owner] + step)[out], owner[out], length)
     return (
         np.concatenate([rows[whole], rows[owner]]),

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from devicelens.llm.components import connected_components
 from devicelens.llm.near_duplicates import near_duplicate_groups
-from devicelens.llm.repeated_spans import remove_repeats, repeated_spans
+from devicelens.llm.repeated_spans import SuffixOrder, recurring_suffixes, remove_repeats, repeated_spans
 from tests.llm.samples import SCHEMA, odd_documents, words
 
 
@@ -92,3 +93,26 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(none).count() == 0
     assert remove_repeats(none).count() == 0
+
+
+@pytest.mark.parametrize("length", [1, 7, 8, 20])
+@pytest.mark.parametrize("letters", [1, 2, 20])
+def test_suffixes_are_sorted_within_groups(length, letters):
+    rng = np.random.default_rng(length * letters)
+    base = rng.integers(97, 97 + letters, 60).astype(np.uint8)
+    texts = [base[i % 5 : 40 + i].copy() for i in range(11)]
+    for text in texts:
+        text[rng.integers(0, len(text))] = 255
+    offsets = np.cumsum([0, *map(len, texts)])
+    steps = np.concatenate([np.arange(len(t) - length + 1) for t in texts])
+    owner = np.repeat(np.arange(11), [len(t) - length + 1 for t in texts])
+    data, starts, groups = np.concatenate(texts), offsets[owner] + steps, owner // 4
+    strings = [(g, data[s : s + length].tobytes()) for g, s in zip(groups, starts, strict=True)]
+
+    order, new = SuffixOrder(data, starts, steps, length).sort(groups)
+    found = [strings[i] for i in order]
+    assert found == sorted(found)
+    assert new.tolist() == [i == 0 or found[i] != found[i - 1] for i in range(len(found))]
+    twice = {s for s, n in Counter(strings).items() if n > 1}
+    places = np.arange(len(starts)).astype(np.uint64)
+    assert recurring_suffixes(data, starts, steps, groups, places, length).tolist() == [s in twice for s in strings]
