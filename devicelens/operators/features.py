@@ -360,28 +360,32 @@ def category_cardinalities(fit: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def look_up(cells: DataFrame, table: DataFrame, id_col: str = PID, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``cells`` (``id_col``, ``column_name``, ``value``) with what ``table`` holds for their column and value, or null.
+
+    A table of at most ``max_broadcast`` values is broadcast. A larger one is copied ``SPREAD`` times, and each cell
+    goes to one copy by its row, so that a value that nearly every row holds is spread over as many tasks.
+    """
+    if table.limit(max_broadcast + 1).count() <= max_broadcast:
+        return cells.join(F.broadcast(table), ["column_name", "value"], "left")
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    cells = cells.withColumn("_copy", F.pmod(F.hash(id_col), F.lit(SPREAD)))
+    return cells.join(copies, ["column_name", "value", "_copy"], "left").drop("_copy")
+
+
 def encode_codes(
     df: DataFrame, codes: DataFrame, columns: list[str], id_col: str = PID,
     max_broadcast: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per row, the array of category codes in ``columns`` order: ``(id, codes array<long>)``.
 
-    Rows are unpivoted, looked up in the vocabulary and regrouped by row id. A vocabulary
-    of at most ``max_broadcast`` values is broadcast. A larger one is copied ``SPREAD``
-    times, and each cell goes to one copy by its row, so that a value that nearly every
-    row holds, like the missing token, is spread over as many tasks.
+    Rows are unpivoted, looked up in the vocabulary and regrouped by row id.
     """
     pos = df.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(columns)], "column_name string, _pos int"
     )
     long = to_long(df, columns, (id_col,)).join(F.broadcast(pos), "column_name")
-    codes = codes.select("column_name", "value", "code")
-    if codes.limit(max_broadcast + 1).count() <= max_broadcast:
-        coded = long.join(F.broadcast(codes), ["column_name", "value"], "left")
-    else:
-        copies = codes.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-        long = long.withColumn("_copy", F.pmod(F.hash(id_col), F.lit(SPREAD)))
-        coded = long.join(copies, ["column_name", "value", "_copy"], "left")
+    coded = look_up(long, codes.select("column_name", "value", "code"), id_col, max_broadcast)
     return coded.groupBy(id_col).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("_pos", F.col("code").cast("long").alias("code")))),

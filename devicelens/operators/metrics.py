@@ -84,18 +84,27 @@ def select_best_epoch(predictions: DataFrame, split: str = "val") -> DataFrame:
 def roc_auc(scored: DataFrame, group: tuple[str, ...], score_col: str, label_col: str) -> DataFrame:
     """AUC per group: share of (positive, negative) pairs ordered correctly, ties half.
 
-    Rows are first counted per (group, score) with map-side combine; only distinct
-    scores reach the per-group running sum of negatives below each score.
+    Rows are first counted per (group, score) with map-side combine. The distinct scores
+    are dealt out by ranges; each range is summed on its own, and the negatives of the
+    ranges below it are added afterwards, so no task sorts all scores of a group.
     """
     valid = scored.filter(F.col(score_col).isNotNull() & ~F.isnan(F.col(score_col)))
     per_score = valid.groupBy(*group, score_col).agg(
         F.count_if(F.col(label_col) == 1).alias("_pos"),
         F.count_if(F.col(label_col) == 0).alias("_neg"),
     )
-    w = Window.partitionBy(*group).orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    below = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    return below.groupBy(*group).agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
+    per_score = per_score.repartitionByRange(*group, score_col).withColumn("_range", F.spark_partition_id())
+    per_score = work_table(per_score, "scores")
+    lower = Window.partitionBy(*group, "_range").orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(lower), F.lit(0))).groupBy(*group, "_range").agg(
+        F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_num"),
+        F.sum("_pos").alias("_pos"),
+        F.sum("_neg").alias("_neg"),
+    )
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_below", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)))
+    return ranges.groupBy(*group).agg(
+        F.sum(F.col("_num") + F.col("_pos") * F.col("_below")).alias("_num"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_n"),
     ).select(

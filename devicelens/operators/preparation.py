@@ -87,10 +87,10 @@ def fit_preparation(
     return split, state
 
 
-def transform_preparation(df: DataFrame, state: PreparationState) -> DataFrame:
+def transform_preparation(df: DataFrame, state: PreparationState, keep: tuple[str, ...] = (PID, LABEL, "split")) -> DataFrame:
     """Caps, fill and scale as one projection; categorical codes by a vocabulary join.
 
-    Returns ``packet_id``, the label and split columns when present, ``cat_codes``
+    Returns the columns of ``keep`` that are present, ``cat_codes``
     (array<long> in feature order; unseen values get the column's cardinality) and
     the scaled numerics.
     """
@@ -103,21 +103,23 @@ def transform_preparation(df: DataFrame, state: PreparationState) -> DataFrame:
     with_codes = scaled.join(coded, PID).withColumn(
         "cat_codes", F.zip_with("codes", unseen, lambda c, k: F.coalesce(c, k))
     )
-    keep = [c for c in (PID, LABEL, "split") if c in df.columns]
-    return with_codes.select(*keep, "cat_codes", *nums)
+    return with_codes.select(*[c for c in keep if c in df.columns], "cat_codes", *nums)
 
 
 def fit_masked_preparation(
     packets: DataFrame,
-    device_labels: DataFrame,
+    device_labels: DataFrame | None,
     role_lists: DataFrame,
     n_bins: int = presets.N_BINS,
     seed: int = presets.SEED,
 ) -> tuple[DataFrame, PreparationState]:
-    """Split frame with observed masks, and the masked-model fitted state."""
+    """Split frame with observed masks, and the masked-model fitted state.
+
+    Without ``device_labels`` all distinct packets take part, and the state has no label codes and no bins.
+    """
     spark = packets.sparkSession
     roles = schema.roles_for(packets, role_lists).require_features()
-    labelled = labels.map_labels(packets, device_labels)
+    labelled = labels.distinct_packets(packets) if device_labels is None else labels.map_labels(packets, device_labels)
     cats, nums = list(roles.categorical), list(roles.numeric)
     mask = clean.observed_mask_expr(labelled, cats, nums)
     cleaned = features.clean_frame(
@@ -130,15 +132,16 @@ def fit_masked_preparation(
     train = split.filter(F.col("split") == "train")
     state = PreparationState(roles=roles, missing_token=presets.MASKED_MISSING_TOKEN)
     state.codes = _materialise(features.fit_ordinal_codes(split, cats), spark, "masked-codes")
-    state.label_codes = labels.encode_label(device_labels)
     state.fill = {r["column_name"]: r["mean"] for r in features.fit_means(train, nums).collect()}
     filled_train = features.fill_values(train, state.fill)
     state.scale = {
         r["column_name"]: (r["mean"], r["std"])
         for r in features.fit_filled_scale(train, nums, state.fill, floor=1e-6).collect()
     }
-    scaled_train = features.apply_scale(filled_train, state.scale)
-    state.bins = _materialise(binning.fit_class_bins(scaled_train, nums, LABEL, n_bins), spark, "masked-bins")
+    if device_labels is not None:
+        state.label_codes = labels.encode_label(device_labels)
+        scaled_train = features.apply_scale(filled_train, state.scale)
+        state.bins = _materialise(binning.fit_class_bins(scaled_train, nums, LABEL, n_bins), spark, "masked-bins")
     return split, state
 
 

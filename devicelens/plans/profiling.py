@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devicelens.operators import profile, schema
+from devicelens.operators import clean, labels, numerics, profile, schema
 from devicelens.sources.tables import PacketTables
 
 
@@ -34,6 +34,19 @@ def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.file_manifest(PacketTables(spark, base_dir).packets)
 
 
+def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of every pair of numeric features, to leave redundant window statistics out of a model."""
+    t = PacketTables(spark, base_dir)
+    nums = list(schema.roles_for(t.packets, t.role_lists).numeric)
+    return numerics.pairwise_correlations(clean.coerce_numeric(labels.distinct_packets(t.packets), nums), nums)
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each numeric feature of the latest week has moved from earlier traffic, to decide when to refit."""
+    t = PacketTables(spark, base_dir)
+    return numerics.feature_drift(t.packets, t.feature_bins)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 HEAD_SAMPLE_SQL = """

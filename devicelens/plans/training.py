@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelens import presets
-from devicelens.operators import features, labels, metrics, models, preparation
+from devicelens.operators import embeddings, features, labels, metrics, models, preparation, schema
 from devicelens.operators.joins import small_side
 from devicelens.sources import csv as csv_io
 from devicelens.sources.tables import PacketTables
 from devicelens.sources.workspace import work_dir
 
 PID = presets.PACKET_ID
+ROLES = ("label_source", "excluded", "categorical", "numeric", "high_cardinality")
 LABEL = "device_class"
 
 
@@ -51,8 +52,8 @@ def save_state(state, path: str) -> None:
     state.bins.write.parquet(f"{path}/bins")
     state.label_codes.write.parquet(f"{path}/label_codes")
     doc = {
-        "categorical": list(state.roles.categorical),
-        "numeric": list(state.roles.numeric),
+        "roles": {c: list(getattr(state.roles, c)) for c in ROLES},
+        "listed": {c: list(role) for c, role in state.roles.listed.items()},
         "capped": list(state.capped_columns),
         "caps": [[r["column_name"], r["value"], r["rank"], r["rows"]] for r in state.caps],
         "fill": state.fill,
@@ -62,10 +63,14 @@ def save_state(state, path: str) -> None:
     spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "state string").coalesce(1).write.text(f"{path}/scalars")
 
 
-def load_state(spark: SparkSession, path: str, roles) -> preparation.PreparationState:
+def load_state(spark: SparkSession, path: str) -> preparation.PreparationState:
+    """The fitted state that ``save_state`` wrote, feature order included."""
     doc = json.loads(spark.read.text(f"{path}/scalars").first()[0])
     from pyspark.sql import Row
 
+    parts = {c: tuple(names) for c, names in doc["roles"].items()}
+    parts["high_cardinality"] = frozenset(parts["high_cardinality"])
+    roles = schema.ColumnRoles(**parts, listed={c: tuple(role) for c, role in doc["listed"].items()})
     st = preparation.PreparationState(roles=roles, missing_token=doc["missing_token"])
     st.capped_columns = tuple(doc["capped"])
     st.caps = [Row(column_name=a, value=b, rank=c, rows=d) for a, b, c, d in doc["caps"]]
@@ -246,10 +251,10 @@ def imputation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The masked preparation hides the last categorical (the hold-out mask); a
     classifier trained on the other features predicts its code. Reports accuracy
-    on val and test, and AUC when the column is binary.
+    on val and test, and AUC when the column is binary. All packets take part, labelled or not.
     """
     t = PacketTables(spark, base_dir)
-    split, state = preparation.fit_masked_preparation(t.packets, t.device_labels, t.role_lists)
+    split, state = preparation.fit_masked_preparation(t.packets, None, t.role_lists)
     encoded = preparation.transform_preparation(split, state)
     n_cat = len(state.roles.categorical)
     encoded = encoded.withColumn("label", F.element_at("cat_codes", n_cat).cast("double")).withColumn(
@@ -296,74 +301,101 @@ def imputation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def embedding_lookup(spark: SparkSession, base_dir: str, dim: int = 8) -> DataFrame:
-    """Token ids of every fit packet replaced by vectors of an embedding table.
+def embedding_lookup(packets: DataFrame, role_lists: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The vector of every categorical cell of every packet, from a supplied table (see ``operators.embeddings``)."""
+    return _cell_vectors(packets, role_lists, vectors).select(PID, "position", "value", "vector")
+
+
+def embed_packets(packets: DataFrame, role_lists: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One vector per packet, the mean of its cells' vectors, ready for the neighbour searches."""
+    return embeddings.mean_embeddings(_cell_vectors(packets, role_lists, vectors))
+
+
+def _cell_vectors(packets: DataFrame, role_lists: DataFrame, vectors: DataFrame) -> DataFrame:
+    roles = schema.roles_for(packets, role_lists)
+    cells = features.clean_frame(labels.distinct_packets(packets), roles, keep=(PID,), missing_token=None)
+    return embeddings.cell_vectors(cells, vectors, list(roles.categorical))
 
-    The embedding table has one vector per global token id, derived here from the
-    fitted vocabulary with seeded values (a stand-in for learned weights), plus one
-    "missing" vector per column used where the observed mask is 0.
-    """
-    from devicelens.functions.hashing import seeded_uniform
 
+def identify_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of every device in the capture, listed or not: the one with the highest mean probability over its packets."""
     t = PacketTables(spark, base_dir)
-    split, state = preparation.fit_masked_preparation(t.packets, t.device_labels, t.role_lists)
-    cats = list(state.roles.categorical)
-    card = state.cardinalities()
-    offsets = features.token_offsets([card.get(c, 0) for c in cats])
-    coded = features.encode_codes(split, state.codes, cats)
-    ids = coded.select(PID, features.token_ids_expr(F.col("codes"), offsets).alias("token_ids"))
-    masks = split.select(PID, F.slice("mask", 1, len(cats)).alias("cat_mask"))
-    long = ids.join(masks, PID).select(
-        PID, F.posexplode(F.arrays_zip("token_ids", "cat_mask")).alias("position", "_c")
-    ).select(PID, "position", F.col("_c.token_ids").alias("token_id"), F.col("_c.cat_mask").alias("observed"))
-
-    def vector(key: F.Column) -> F.Column:
-        return F.array(*[seeded_uniform(presets.SEED, f"emb{j}", key) - 0.5 for j in range(dim)])
-
-    pos = spark.createDataFrame([(c, i, o) for i, (c, o) in enumerate(zip(cats, offsets))], "column_name string, position int, offset long")
-    vocab = state.codes.join(F.broadcast(pos), "column_name").select(
-        (F.col("code") + F.col("offset")).alias("token_id")
-    ).distinct().withColumn("vector", vector(F.col("token_id")))
-    missing = pos.select("position", vector(F.concat(F.lit("missing:"), F.col("column_name"))).alias("missing_vector"))
-    out = long.join(vocab, "token_id", "left").join(F.broadcast(missing), "position")
-    return out.select(
-        PID, "position", "token_id",
-        F.when(F.col("observed") == 1, F.col("vector")).otherwise(F.col("missing_vector")).alias("vector"),
+    return score_devices(t.packets, t.device_labels, *fitted_classifier(spark, base_dir))
+
+
+def score_devices(packets: DataFrame, device_labels: DataFrame, state, encoder, model) -> DataFrame:
+    """``device``, ``packets``, ``identified_class``, its mean probability ``score``, and ``labelled_class`` if listed.
+
+    Packets without a device are left out. The name itself is no input of the model. Ties go to the first class by name.
+    """
+    device = presets.DEVICE_COLUMN
+    rows = labels.distinct_packets(packets.filter(F.col(device).isNotNull()))
+    cleaned = features.clean_frame(rows, state.roles, keep=(PID, device), missing_token=state.missing_token)
+    scored = models.score(preparation.transform_preparation(cleaned, state, keep=(PID, device)), encoder, model, state)
+    means = scored.select(F.col(device).alias("device"), F.posexplode("outputs").alias("code", "p")).groupBy("device", "code").agg(
+        F.count(F.lit(1)).alias("packets"), F.avg("p").alias("score")
     )
+    # Class codes follow the names' order, so the smaller code wins a tie.
+    best = means.groupBy("device").agg(F.max("packets").alias("packets"), F.max(F.struct("score", -F.col("code"))).alias("best"))
+    best = best.select("device", "packets", (-F.col("best.col2")).alias("code"), "best.score")
+    listed = device_labels.select(F.col("device_name").alias("device"), F.col(LABEL).alias("labelled_class"))
+    named = best.join(small_side(state.label_codes), "code").join(small_side(listed), "device", "left")
+    return named.select("device", "packets", F.col(LABEL).alias("identified_class"), "score", "labelled_class")
+
+
+RECORD_COLUMNS = (PID, "cat_codes", "label")
 
 
 def fitted_state_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the fitted state and selected model, reload them and check the reapplied output."""
+    """Save the fitted state, packed records and selected model, reload them and check the reapplied output."""
     t = PacketTables(spark, base_dir)
     encoded, state, cands = _train(t)
     best = _select(encoded, state, cands)
-    out = work_dir(spark, "fitted-state")
-    save_state(state, f"{out}/state")
-    cands.models[best].write().save(f"{out}/model")
-    cands.encoder.write().save(f"{out}/encoder")
+    return save_and_reload(t, encoded, state, cands.encoder, cands.models[best])
+
+
+def save_and_reload(t: PacketTables, encoded: DataFrame, state, encoder, model) -> DataFrame:
+    """What was saved and reloaded, item by item, whether it is equal, and whether reapplying it gives the saved records."""
     from pyspark.ml import PipelineModel
     from pyspark.ml.classification import LogisticRegressionModel
 
-    st2 = load_state(spark, f"{out}/state", state.roles)
-    enc2 = PipelineModel.load(f"{out}/encoder")
-    model2 = LogisticRegressionModel.load(f"{out}/model")
-    rows = features.clean_frame(labels.fit_rows(t.packets, t.device_labels), state.roles)
-    first = models.score(preparation.transform_preparation(rows, state), cands.encoder, cands.models[best], state)
-    second = models.score(preparation.transform_preparation(rows, st2), enc2, model2, st2)
-    cols = [PID, "cat_codes", *state.roles.numeric, "predicted"]
-    same = first.select(*cols).exceptAll(second.select(*cols)).count() == 0
+    spark = t.spark
+    out = work_dir(spark, "fitted-state")
+    save_state(state, f"{out}/state")
+    model.write().save(f"{out}/model")
+    encoder.write().save(f"{out}/encoder")
+    columns = [*RECORD_COLUMNS, *state.roles.numeric]
+    encoded.select(columns).write.parquet(f"{out}/records")
+
+    again = load_state(spark, f"{out}/state")
+    encoder_again, model_again = PipelineModel.load(f"{out}/encoder"), LogisticRegressionModel.load(f"{out}/model")
+    records = spark.read.parquet(f"{out}/records")
+    kept = small_side(again.label_codes.select(LABEL))
+    rows = features.clean_frame(labels.map_labels(t.packets, t.device_labels).join(kept, LABEL, "left_semi"), again.roles)
+    reapplied = preparation.label_frame(preparation.transform_preparation(rows, again), again)
+    first = models.score(encoded, encoder, model, state).select(PID, "predicted")
+    second = models.score(reapplied, encoder_again, model_again, again).select(PID, "predicted")
+    same = _equal(reapplied.select(columns), records) and _equal(first, second)
+
+    positions = [{c: i for i, c in enumerate(s.roles.features)} for s in (state, again)]
     items = [
-        ("caps", len(state.caps), len(st2.caps)),
-        ("medians", len(state.fill), len(st2.fill)),
-        ("scale", len(state.scale), len(st2.scale)),
-        ("codes", state.codes.count(), st2.codes.count()),
-        ("bins", state.bins.count(), st2.bins.count()),
-        ("label_codes", state.label_codes.count(), st2.label_codes.count()),
-        ("feature_positions", len(state.roles.features), len(st2.roles.features)),
-        ("model", best, best),
+        ("caps", len(state.caps), len(again.caps), [tuple(r) for r in state.caps] == [tuple(r) for r in again.caps]),
+        ("medians", len(state.fill), len(again.fill), state.fill == again.fill),
+        ("scale", len(state.scale), len(again.scale), state.scale == again.scale),
+        *[
+            (name, getattr(state, name).count(), getattr(again, name).count(), _equal(getattr(state, name), getattr(again, name)))
+            for name in ("codes", "bins", "label_codes")
+        ],
+        ("feature_positions", *map(len, positions), positions[0] == positions[1]),
+        ("records", encoded.count(), records.count(), _equal(encoded.select(columns), records)),
+        ("model", model.numClasses, model_again.numClasses, model.coefficientMatrix == model_again.coefficientMatrix),
     ]
     return spark.createDataFrame(
-        [(name, int(a), int(b), bool(a == b and same)) for name, a, b in items],
+        [(name, int(a), int(b), bool(equal and same)) for name, a, b, equal in items],
         "item string, saved long, reloaded long, reapplied_equal boolean",
     )
 
+
+def _equal(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicelens.operators import features, labels, models, preparation
-from devicelens.plans.training import score_labelled
+from devicelens.plans.training import save_and_reload, score_devices, score_labelled
 from devicelens.sources.tables import PacketTables
 
 
@@ -73,3 +73,18 @@ def test_classifier_has_one_output_per_kept_class(prepared):
     assert {r["n"] for r in scored.select(F.size("outputs").alias("n")).distinct().collect()} == {state.label_codes.count()}
     assert scored.count() == labels.map_labels(t.packets, t.device_labels).count()
     assert scored.where("predicted_class is null").count() == 0
+
+    packets = t.packets.limit(2000)
+    devices = {r["device"]: r for r in score_devices(packets, t.device_labels, state, found.encoder, found.models[5]).collect()}
+    ids = {(r["packet_id"], r["device_mac"]) for r in packets.where("device_mac is not null").collect()}
+    assert sum(r["packets"] for r in devices.values()) == len(ids)
+    assert set(devices) == {name for _, name in ids}
+    classes = {r["device_name"]: r["device_class"] for r in t.device_labels.collect()}
+    assert all(r["labelled_class"] == classes.get(name) and 0 < r["score"] <= 1 for name, r in devices.items())
+    kept = [r for r in devices.values() if r["labelled_class"]]
+    most = max(sum(r["packets"] for r in kept if r["labelled_class"] == c) for c in {r["labelled_class"] for r in kept})
+    assert sum(r["packets"] for r in kept if r["identified_class"] == r["labelled_class"]) >= most
+
+    items = save_and_reload(t, encoded.drop("split"), state, found.encoder, found.models[5]).collect()
+    assert {"records", "feature_positions", "model"} < {r["item"] for r in items}
+    assert all(r["saved"] == r["reloaded"] > 0 and r["reapplied_equal"] for r in items)
