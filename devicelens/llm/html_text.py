@@ -19,6 +19,13 @@ _TAG = re.compile(
 )
 #: Elements whose content is never text of the page.
 UNSEEN = frozenset("script style noscript template title svg math iframe object canvas select textarea button option".split())
+#: Elements whose end tag may be missing, with the tags that end them then.
+ENDED_BY = {
+    "option": r"<(?:option|optgroup|hr)\b|</(?:datalist|optgroup|select)\b",
+    "select": r"<(?:select|input|textarea)\b",
+    "button": r"<button\b",
+}
+_END = {name: re.compile(rf"</{name}\s*>" + (f"|(?={ENDED_BY[name]})" if name in ENDED_BY else ""), re.I) for name in UNSEEN}
 #: Elements that don't end a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
@@ -117,6 +124,7 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     parts: list[str] = []
     linked: list[str] = []
     links = at = 0
+    endless: set[str] = set()  # elements that nothing ends from here on
 
     def add(text: str) -> None:
         if text:
@@ -142,8 +150,15 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         name = name.lower()
         if name in UNSEEN:
             if not end and not attributes.endswith("/"):
-                stop = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = stop.end() if stop else len(page)
+                stop = None if name in endless else _END[name].search(page, at)
+                if stop:
+                    # Text may follow a button that the next one ends, so only its tag is left out.
+                    at = stop.end() if stop.group() or name != "button" else at
+                    continue
+                endless.add(name)
+                if name in ("script", "style"):  # code is no text, but the next tag may lead to some
+                    stop = _TAG.search(page, at)
+                    at = stop.start() if stop else len(page)
             continue
         if name == "a":
             links = 0 if end else 1
@@ -184,7 +199,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", markup: str = "htm
 
     Character references are decoded, and white space inside a block is one space; ``text`` joins the blocks by one
     space. Null or empty markup, or a page without main text, gives an empty text and no blocks. Comments, scripts,
-    forms and hidden parts are never text; broken markup is read as far as it goes. Other columns are ignored.
+    forms and hidden parts are never text; broken markup is read as far as it goes, and of an element
+    without an end only the tag is left out. Other columns are ignored.
     """
     ship_package(pages.sparkSession)
     tree = default_tree() if tree is None else tree

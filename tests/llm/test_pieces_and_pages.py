@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicelens.llm import pieces
-from devicelens.llm.html_text import extract_main_text
+from devicelens.llm.html_text import UNSEEN, default_tree, extract_main_text, main_blocks
 from devicelens.llm.url_filter import judge_pages
 from tests.llm.samples import SCHEMA, odd_documents
 
@@ -63,6 +63,18 @@ def test_main_text_of_pages(spark):
     assert len(texts) == len(pages)
 
 
+@pytest.mark.parametrize("name", sorted(UNSEEN))
+def test_elements_without_end_tag_hide_no_text(name):
+    assert main_blocks(f"<article><p>One</p><{name} id=a><p>Two</p></article>", default_tree()) == ["One", "Two"]
+
+
+def test_options_end_at_the_next_one_or_with_their_list():
+    page = "<header><input list=x><datalist id=x><option value=a>A<option value=b>B</datalist></header><article><p>One</p>{}<p>Two</p></article>"
+    for more in ("", "<select><option>C</option></select>", "<select><option>C<option>D</select>", "<button>E</button>"):
+        assert main_blocks(page.format(more), default_tree()) == ["One", "Two"]
+    assert main_blocks("<article><button><p>One</p><button>B</button><p>Two</p></article>", default_tree()) == ["One", "Two"]
+
+
 def test_page_verdicts(spark):
     pages = [
         (1, "http://WWW.Example.NET/en/x?q", None, "www.example.net", "/en/x", "example.net/en/", "allow"),
