@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -56,15 +57,24 @@ LABELLED_BLOCKS = (
     (5, 0.0, 2, 1.0, 3, 0.0, 1, 0, 1),
     (5, 0.0, 3, 0.0, 4, 0.0, 1, 0, 1),
     (4, 0.0, 4, 0.0, 2, 1.0, 1, 0, 1),
-    (3, 1.0, 2, 1.0, 3, 1.0, 1, 0, 1),
+    (3, 1.0, 2, 1.0, 3, 1.0, 1, 0, 0),
+    (8, 1.0, 7, 1.0, 9, 1.0, 1, 0, 0),
+    (5, 1.0, 6, 1.0, 0, 0.0, 1, 0, 0),
+    (4, 1.0, 60, 0.0, 5, 1.0, 1, 0, 0),
     (2, 0.0, 2, 0.0, 1, 0.0, 1, 0, 1),
     (7, 0.5, 3, 0.0, 5, 0.0, 1, 0, 1),
     (9, 0.0, 1, 1.0, 9, 0.0, 1, 0, 1),
-    (25, 0.9, 3, 0.0, 6, 0.8, 1, 0, 1),
+    (25, 0.9, 3, 0.0, 6, 0.8, 1, 0, 0),
+    (40, 0.9, 50, 0.0, 30, 0.9, 1, 0, 0),
     (4, 0.0, 30, 0.0, 5, 0.0, 1, 0, 1),
     (9, 0.0, 90, 0.0, 8, 0.0, 1, 1, 0),
     (70, 0.0, 90, 0.0, 50, 0.0, 1, 1, 0),
     (2, 1.0, 70, 0.0, 2, 1.0, 1, 1, 0),
+    (120, 0.0, 90, 0.0, 110, 0.0, 1, 1, 1),
+    (140, 0.1, 9, 0.0, 120, 0.0, 1, 1, 1),
+    (110, 0.0, 150, 0.0, 130, 0.0, 0, 1, 1),
+    (160, 0.0, 2, 1.0, 115, 0.1, 0, 1, 1),
+    (130, 0.9, 2, 1.0, 115, 0.9, 0, 1, 0),
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0),
     (8, 0.0, 1, 1.0, 6, 0.0, 0, 1, 0),
@@ -117,10 +127,32 @@ def default_tree() -> tuple | float:
     return grow_tree(table[:, :-1], table[:, -1])
 
 
+@dataclass
+class Container:
+    """An element that holds blocks, and what is known of its content."""
+
+    name: str
+    outer: int
+    article: bool = False
+    side: bool = False
+    named: bool = False
+    hidden: bool = False
+    words: float = 0.0  # outside links, in its own blocks
+
+    def rank(self) -> tuple[bool, bool, float]:
+        """Higher for a likelier place of the main text."""
+        return self.words > 0 and not (self.side or self.hidden), self.article, self.words
+
+
 def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
-    """Blocks in page order: text, share of its words in links, inside an article, inside a side part."""
-    blocks: list[tuple[str, float, bool, bool]] = []
-    inside = [("", False, False)]  # open containers, with what holds for their content
+    """Blocks in page order: text, share of its words in links, inside an article, inside a side part.
+
+    Hidden blocks are left out. A name such as "sidebar" makes a container a side part, but not if the container
+    holds the main text, as in "has-sidebar".
+    """
+    blocks: list[tuple[str, float, int]] = []
+    containers = [Container("", 0)]
+    inside = [0]  # the open ones
     parts: list[str] = []
     linked: list[str] = []
     links = at = 0
@@ -137,7 +169,7 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         words = "".join(parts).split()
         if words:
             density = min(1.0, len(" ".join(linked).split()) / len(words))
-            blocks.append((" ".join(words), density, *inside[-1][1:]))
+            blocks.append((" ".join(words), density, inside[-1]))
         parts.clear()
         linked.clear()
 
@@ -168,19 +200,38 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         if name not in CONTAINERS:
             continue
         if end:
-            depth = next((i for i in range(len(inside) - 1, 0, -1) if inside[i][0] == name), 0)
+            depth = next((i for i in range(len(inside) - 1, 0, -1) if containers[inside[i]].name == name), 0)
             if depth:
                 del inside[depth:]
             continue
-        _, article, side = inside[-1]
+        outer = containers[inside[-1]]
         names = " ".join(map("".join, _NAMED.findall(attributes))).lower()
-        side = side or name in SIDE_ELEMENTS or (name == "header" and not article) or bool(_HIDDEN.search(attributes))
-        side = side or (name != "body" and bool(SIDE_NAMES.search(names)))
-        inside.append((name, article or name in ("article", "main"), side))
+        containers.append(
+            Container(
+                name,
+                inside[-1],
+                outer.article or name in ("article", "main"),
+                outer.side or name in SIDE_ELEMENTS or (name == "header" and not outer.article),
+                name not in ("body", "main") and bool(SIDE_NAMES.search(names)),
+                outer.hidden or bool(_HIDDEN.search(attributes)),
+            )
+        )
+        inside.append(len(containers) - 1)
         links = 0
     add(page[at:])
     close()
-    return blocks
+
+    for text, density, at in blocks:
+        containers[at].words += (text.count(" ") + 1) * (1 - density)
+    fullest = max(range(len(containers)), key=lambda i: containers[i].rank())
+    while fullest:
+        containers[fullest].named = False
+        fullest = containers[fullest].outer
+    for container in containers[1:]:  # outer ones come first
+        container.named = container.named or containers[container.outer].named
+        container.side = container.side or container.named
+    found = ((text, density, containers[at]) for text, density, at in blocks)
+    return [(text, density, c.article, c.side) for text, density, c in found if not c.hidden]
 
 
 def main_blocks(page: str, tree: tuple | float) -> list[str]:
@@ -199,7 +250,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", markup: str = "htm
 
     Character references are decoded, and white space inside a block is one space; ``text`` joins the blocks by one
     space. Null or empty markup, or a page without main text, gives an empty text and no blocks. Comments, scripts,
-    forms and hidden parts are never text; broken markup is read as far as it goes, and of an element
+    form controls and hidden parts are never text; broken markup is read as far as it goes, and of an element
     without an end only the tag is left out. Other columns are ignored.
     """
     ship_package(pages.sparkSession)

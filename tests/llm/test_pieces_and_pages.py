@@ -75,6 +75,21 @@ def test_options_end_at_the_next_one_or_with_their_list():
     assert main_blocks("<article><button><p>One</p><button>B</button><p>Two</p></article>", default_tree()) == ["One", "Two"]
 
 
+@pytest.mark.parametrize("start", ["<main class='site-main has-sidebar'>", "<div class='content with-sidebar'>", "<div id=social><article class='post tag-advertising'>"])
+def test_names_of_containers_around_the_main_text_do_not_hide_it(start):
+    text = " ".join(["word"] * 40)
+    page = f"<body>{start}<p>{text}</p><p>{text}</p><div class=sidebar><p>Side note</p></div>"
+    assert main_blocks(page, default_tree()) == [text, text]
+
+
+def test_words_and_links_decide_in_articles_and_side_parts():
+    text = " ".join(["word"] * 150)
+    links = "".join(f"<li><a href=/{i}>More to read</a></li>" for i in range(4))
+    assert main_blocks(f"<article><h1>Tea</h1><p>{text}</p><ul>{links}</ul></article>", default_tree()) == ["Tea", text]
+    assert main_blocks(f"<form><p>{text}</p><p>{text}</p><p>Send</p></form>", default_tree()) == [text, text]
+    assert main_blocks(f"<div hidden><p>{text}</p><p>{text}</p></div>", default_tree()) == []
+
+
 def test_page_verdicts(spark):
     pages = [
         (1, "http://WWW.Example.NET/en/x?q", None, "www.example.net", "/en/x", "example.net/en/", "allow"),
