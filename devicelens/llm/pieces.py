@@ -1,16 +1,16 @@
 """SentencePiece encoding, exact decoding, and distinct sampled segmentations for subword regularisation.
 
-Sampling draws without replacement. Each piece of the usual encoding may also be cut into smaller pieces of the
-vocabulary; a path through this lattice is a segmentation, and its probability is the product of its pieces'
-choices. A best-first search over perturbed (Gumbel) bounds of the unexplored parts of the lattice gives the
-segmentations in the order of their perturbed log-probabilities, which is a sample without replacement.
+Sampling draws without replacement from all ways to write a text in pieces of the vocabulary. Sums over the ways to
+go on from each character give the chance of each next piece. A best-first search over perturbed (Gumbel) bounds of the
+unexplored parts of this lattice gives the segmentations in the order of their perturbed log-probabilities, which is a
+sample without replacement.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicelens.llm.arrays import mix, text_slices
+from devicelens.llm.arrays import text_slices
 from devicelens.sources.tables import read_table
 from devicelens.sources.workspace import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Cuts per piece, the whole piece included, that the lattice holds: the most probable ones.
-CHOICES = 8
+#: Characters of texts whose lattices are built together.
+LATTICE_CHARS = 1_000_000
 SAMPLES = 2
 SEED = 17
 #: The character that SentencePiece writes for a space.
@@ -33,12 +33,22 @@ MARK = "▁"
 
 @dataclass
 class PieceLattice:
-    """For each piece of the vocabulary its most probable cuts, the first of them the piece itself."""
+    """The vocabulary as a tree of characters, to find all pieces that start at a character."""
 
-    log_p: np.ndarray  # pieces x CHOICES, -inf where there are fewer
-    passed: np.ndarray  # pieces x CHOICES, the chance of a cut up to each one, 1 from the last one on
-    start: np.ndarray  # pieces x CHOICES, into ids
-    length: np.ndarray  # pieces x CHOICES
+    surface: list[str]  # of each piece; one private character for bytes and the like
+    keys: list[np.ndarray] = field(default_factory=list)  # at each depth the sorted (parent, character) pairs
+    piece: list[np.ndarray] = field(default_factory=list)  # the piece that ends there, or -1
+    weight: list[np.ndarray] = field(default_factory=list)
+    stretch: re.Pattern = re.compile("")  # what no piece reaches beyond
+
+
+@dataclass
+class Stretches:
+    """For each character of some stretches the next pieces by their length, less one."""
+
+    start: dict[str, int]  # of each stretch in the arrays
+    log_p: np.ndarray
+    passed: np.ndarray  # the chance of a piece up to each length, 1 from the last one on
     ids: np.ndarray
 
 
@@ -48,46 +58,81 @@ def load_model(path: str) -> bytes:
         return f.read()
 
 
-def build_lattice(model: bytes, choices: int = CHOICES) -> PieceLattice:
-    """Weigh pieces by Zipf's law over their rank in the vocabulary and list each piece's best cuts."""
+def build_lattice(model: bytes) -> PieceLattice:
+    """Weigh pieces by Zipf's law over their rank in the vocabulary."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     n = processor.vocab_size()
     plain = [i for i in range(n) if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i))]
     rank = {i: r for r, i in enumerate(sorted(plain, key=lambda i: (-processor.get_score(i), i)))}
     total = np.log(sum(1 / (r + 10) for r in range(len(plain))))
-    weight = {processor.id_to_piece(i): (float(-np.log(rank[i] + 10) - total), i) for i in plain}
-    log_p, start, length = np.full((n, choices), -np.inf), np.zeros((n, choices), np.int64), np.zeros((n, choices), np.int64)
-    ids: list[int] = []
-    for i in range(n):
-        cuts = [(0.0, (i,))]
-        if i in rank:
-            piece = processor.id_to_piece(i)
-            best: list[list] = [[(0.0, ())]]
-            for end in range(1, len(piece) + 1):
-                ways = (
-                    (p + w[0], (*way, w[1])) for begin in range(end) if (w := weight.get(piece[begin:end])) for p, way in best[begin]
-                )
-                best.append(heapq.nlargest(choices, ways))
-            cuts = [(weight[piece][0], (i,)), *[c for c in best[-1] if c[1] != (i,)]][:choices]
-        mass = np.logaddexp.reduce([p for p, _ in cuts])
-        for k, (p, cut) in enumerate(cuts):
-            log_p[i, k], start[i, k], length[i, k] = p - mass, len(ids), len(cut)
-            ids.extend(cut)
+    surface = [processor.id_to_piece(i) if i in rank else chr(0xF0000 + i) for i in range(n)]
+    lattice = PieceLattice(surface)
+    crossing = any(re.search(f"[^{MARK}]{MARK}", x) for x in surface)
+    lattice.stretch = re.compile("(?s).+" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+")
+    nodes, found = {"": 0}, {x: i for i, x in enumerate(surface)}
+    for depth in range(1, max(map(len, surface)) + 1):
+        starts = {x[:depth] for x in surface if len(x) >= depth}
+        pairs = sorted((nodes[x[:-1]] << 21 | ord(x[-1]), x) for x in starts)
+        nodes = {x: i for i, (_, x) in enumerate(pairs)}
+        ids = [found.get(x, -1) for _, x in pairs]
+        lattice.keys.append(np.array([key for key, _ in pairs], np.int64))
+        lattice.piece.append(np.array(ids, np.int32))
+        lattice.weight.append(np.array([-np.inf if i < 0 else -np.log(rank[i] + 10) - total if i in rank else 0.0 for i in ids]))
+    return lattice
+
+
+def weigh_stretches(lattice: PieceLattice, stretches: set[str]) -> Stretches:
+    """The chance of each next piece at each character, by the weight of all ways to the end of the stretch."""
+    ordered = sorted(stretches, key=len)
+    size = np.array([len(x) for x in ordered], np.int64)
+    ends = np.cumsum(size)
+    text = np.frombuffer("".join(ordered).encode("utf-32-le"), np.uint32).astype(np.int64)
+    left = np.repeat(ends, size) - np.arange(len(text))
+    width = len(lattice.keys)
+    ids, log_p = np.full((len(text), width), -1, np.int32), np.full((len(text), width), -np.inf)
+    at, node = np.arange(len(text)), np.zeros(len(text), np.int64)
+    for depth, keys in enumerate(lattice.keys):
+        inside = left[at] > depth
+        at, node = at[inside], node[inside]
+        key = node << 21 | text[at + depth]
+        node = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        there = keys[node] == key
+        at, node = at[there], node[there]
+        ids[at, depth], log_p[at, depth] = lattice.piece[depth][node], lattice.weight[depth][node]
+    # From the last characters to the first ones; ways that leave a stretch have no weight.
+    onward = np.full(len(text) + width, -np.inf)
+    for distance in range(1, int(size.max(initial=0)) + 1):
+        at = ends[np.searchsorted(size, distance) :] - distance
+        reach = min(distance, width)
+        ways = log_p[at, :reach]
+        after = onward[at[:, None] + np.arange(1, reach + 1)]
+        if reach == distance:
+            after[:, -1] = 0.0
+        ways = ways + after
+        most = ways.max(axis=1)
+        most[most == -np.inf] = 0.0
+        with np.errstate(divide="ignore"):
+            total = most + np.log(np.exp(ways - most[:, None]).sum(axis=1))
+        onward[at] = total
+        log_p[at, :reach] = ways - np.where(total == -np.inf, 0.0, total)[:, None]
     passed = np.cumsum(np.exp(log_p), axis=1)
-    passed[np.cumsum(log_p[:, ::-1] > -np.inf, axis=1)[:, ::-1] <= 1] = 1.0
-    return PieceLattice(log_p, passed, start, length, np.array(ids, np.int32))
+    last = width - 1 - (log_p[:, ::-1] > -np.inf).argmax(axis=1)
+    passed[np.arange(width) >= last[:, None]] = 1.0
+    return Stretches(dict(zip(ordered, (ends - size).tolist(), strict=True)), log_p, passed, ids)
+
+
+def split_stretches(lattice: PieceLattice, ids: np.ndarray) -> list[str]:
+    return lattice.stretch.findall("".join([lattice.surface[i] for i in ids.tolist()]))
 
 
 class _Uniform:
     """A stream of uniform numbers in (0, 1) that depends on the seed alone."""
 
     def __init__(self, seed: int):
-        self.at = int(mix(np.array([seed & 0xFFFFFFFFFFFFFFFF], np.uint64))[0])
+        self.stream = np.random.Generator(np.random.PCG64(seed & 0xFFFFFFFFFFFFFFFF))
 
     def __call__(self, n: int) -> np.ndarray:
-        out = mix(np.uint64(self.at) + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        self.at = (self.at + (n + 1) * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
-        return ((out >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+        return np.maximum(self.stream.random(n), 2.0**-54)
 
 
 def _bounds(mass: np.ndarray, most: float, uniform: _Uniform) -> np.ndarray:
@@ -98,32 +143,48 @@ def _bounds(mass: np.ndarray, most: float, uniform: _Uniform) -> np.ndarray:
     return np.where(mass == -np.inf, -np.inf, out)
 
 
-def sample_segmentations(lattice: PieceLattice, ids: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-    """``k`` distinct segmentations (fewer, if there are no more), most favoured first.
+def sample_segmentations(
+    lattice: PieceLattice, ids: np.ndarray, k: int, seed: int, known: tuple[list[str], Stretches] | None = None
+) -> list[tuple[np.ndarray, float, float]]:
+    """``k`` distinct segmentations (fewer, if there are no more) of the text that ``ids`` encode, most favoured first.
 
     Each has its log-probability and its inclusion score: the logarithm of the chance of being among ``k`` draws,
-    given the first perturbed bound outside the sample.
+    given the first perturbed bound outside the sample. ``known`` has the text's stretches and their weights.
     """
+    parts = known[0] if known else split_stretches(lattice, ids)
+    weights = known[1] if known else weigh_stretches(lattice, set(parts))
     uniform = _Uniform(seed)
-    whole, cells = lattice.passed[ids, 0], ids.astype(np.int64) * lattice.log_p.shape[1]
+    size = np.array([len(x) for x in parts], np.int64)
+    ends = np.cumsum(size)
+    starts = ends - size
+    shift = np.array([weights.start[x] for x in parts], np.int64) - starts  # from the text to the arrays of weights
+    row_shift = np.repeat(shift, size)
     heads: list[dict] = []
 
-    def follow(prefix: np.ndarray, most: float) -> None:
-        """Complete ``prefix`` at random; the alternatives at each later piece become unexplored parts."""
-        at = len(prefix)
-        draw, chosen = uniform(len(ids) - at), np.zeros(len(ids) - at, np.int64)
-        cut = np.flatnonzero(draw > whole[at:])
-        chosen[cut] = (lattice.passed[ids[at:][cut]] < draw[cut, None]).sum(axis=1)
-        path = np.concatenate([prefix, chosen])
-        steps = lattice.log_p.take(cells + path)
+    def follow(places: np.ndarray, rows: np.ndarray, chosen: np.ndarray, begin: int, most: float) -> None:
+        """Complete a beginning at random; the alternatives at each later piece become unexplored parts."""
+        first = int(np.searchsorted(ends, begin, side="right"))
+        at, end, move = np.maximum(starts[first:], begin), ends[first:], shift[first:]
+        picked, t = np.full(int(size.sum()) - begin, -1, np.int16), len(places)
+        while len(at):  # one more piece of every stretch
+            pick = (weights.passed[at + move] >= uniform(len(at))[:, None]).argmax(axis=1)
+            picked[at - begin] = pick
+            at = at + pick + 1
+            more = at < end
+            at, end, move = at[more], end[more], move[more]
+        new = np.flatnonzero(picked >= 0)
+        chosen = np.concatenate([chosen, picked[new]])
+        new += begin
+        places, rows = np.concatenate([places, new]), np.concatenate([rows, new + row_shift[new]])
+        steps = weights.log_p[rows, chosen]
         before = np.concatenate([[0.0], np.cumsum(steps)])
         with np.errstate(divide="ignore"):
-            others = np.log(np.maximum(-np.expm1(np.minimum(steps[at:], 0)), 0))
-        others[whole[at:] == 1] = -np.inf
-        left = _bounds(before[at:-1] + others, most, uniform)
-        heads.append({"path": path, "before": before, "from": at, "left": left, "most": most, "tried": {}})
+            others = np.log(np.maximum(-np.expm1(np.minimum(steps[t:], 0)), 0))
+        left = _bounds(before[t:-1] + others, most, uniform)
+        heads.append({"places": places, "rows": rows, "chosen": chosen, "before": before, "from": t, "left": left, "tried": {}})
 
-    follow(np.zeros(0, np.int64), float(-np.log(-np.log(uniform(1)[0]))))
+    none = np.zeros(0, np.int64)
+    follow(none, none, none, 0, float(-np.log(-np.log(uniform(1)[0]))))
     bound = -np.inf
     while True:
         tops = [(h["left"].max(initial=-np.inf), i) for i, h in enumerate(heads)]
@@ -133,23 +194,39 @@ def sample_segmentations(lattice: PieceLattice, ids: np.ndarray, k: int, seed: i
         head = heads[i]
         t = int(head["left"].argmax())
         at = head["from"] + t
-        tried = head["tried"].setdefault(t, [head["path"][at]])
-        p = np.exp(lattice.log_p[ids[at]])
+        tried = head["tried"].setdefault(t, [head["chosen"][at]])
+        p = np.exp(weights.log_p[head["rows"][at]])
         p[tried] = 0
+        if not p.any():  # the rest is too unlikely to be told from nothing
+            head["left"][t] = -np.inf
+            continue
         new = min(int(np.searchsorted(np.cumsum(p), uniform(1)[0] * p.sum(), side="right")), int(np.flatnonzero(p)[-1]))
         tried.append(new)
         p[new] = 0
         rest = head["before"][at] + np.log(p.sum()) if p.any() else -np.inf
         head["left"][t] = _bounds(np.array([rest]), bound, uniform)[0]
-        follow(np.append(head["path"][:at], new), bound)
+        places, rows = head["places"][: at + 1], head["rows"][: at + 1]
+        follow(places, rows, np.append(head["chosen"][:at], new), int(places[-1]) + new + 1, bound)
     out = []
     for head in heads:
-        start, length = lattice.start.take(cells + head["path"]), lattice.length.take(cells + head["path"])
-        within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
         log_p = float(head["before"][-1])
         above = log_p - bound  # the chance is 1 - exp(-exp(above)), which is exp(above) where that is tiny
         chance = above if above < -30 else float(np.log(-np.expm1(-np.exp(min(above, 50.0)))))
-        out.append((lattice.ids[np.repeat(start, length) + within], log_p, chance))
+        out.append((weights.ids[head["rows"], head["chosen"]], log_p, chance))
+    return out
+
+
+def sample_texts(lattice: PieceLattice, ids: list[np.ndarray], k: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """``sample_segmentations`` of many texts, which share the weights of equal stretches."""
+    out, waiting, chars = [], [], 0
+    for i, own in enumerate(ids):
+        waiting.append(split_stretches(lattice, own))
+        chars += sum(map(len, waiting[-1]))
+        if chars >= LATTICE_CHARS or i == len(ids) - 1:
+            weights = weigh_stretches(lattice, set().union(*waiting))
+            for parts in waiting:
+                out.append(sample_segmentations(lattice, ids[len(out)], k, seeds[len(out)], (parts, weights)))
+            waiting, chars = [], 0
     return out
 
 
@@ -197,7 +274,7 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
                 ids = encode_texts(processor, texts)
                 exact = [a == b for a, b in zip(processor.decode(ids), texts, strict=True)]
                 ids = [np.array(x, np.int32) for x in ids]
-                drawn = [sample_segmentations(lattice, x, samples, s) for x, s in zip(ids, part.column("seed").to_pylist(), strict=True)]
+                drawn = sample_texts(lattice, ids, samples, part.column("seed").to_pylist())
                 flat = [s for own in drawn for s in own]
                 found = pa.StructArray.from_arrays(
                     [_lists([s[0] for s in flat], pa.int32()), pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())],

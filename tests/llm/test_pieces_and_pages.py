@@ -46,6 +46,21 @@ def test_inclusion_scores_are_unbiased(model):
     assert all(abs(first.count(s) / len(first) - p) < 0.04 for s, p in expected.items())
 
 
+def test_every_way_to_cut_a_text_is_drawn(model):
+    lattice = pieces.build_lattice(model)
+    processor = pieces.sentencepiece.SentencePieceProcessor(model_proto=model)
+    ids = np.array(processor.encode("those  cats"), np.int32)
+    text = "".join(processor.id_to_piece(ids.tolist()))
+    ways = [[()]]
+    for end in range(1, len(text) + 1):
+        found = [(begin, processor.piece_to_id(text[begin:end])) for begin in range(end)]
+        ways.append([(*way, i) for begin, i in found if i != processor.unk_id() for way in ways[begin]])
+    drawn = pieces.sample_segmentations(lattice, ids, len(ways[-1]) + 1, 1)
+    assert {tuple(s.tolist()) for s, _, _ in drawn} == set(ways[-1])
+    assert len(drawn) == len(ways[-1])
+    assert abs(sum(np.exp(p) for _, p, _ in drawn) - 1) < 1e-9
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><a href="/">Site</a></header><nav><ul><li><a href=/a>Menu</a></li></ul></nav><div class="ad">Buy this now for less money</div>
 <main><article><h1>Tea &amp;  more</h1><p>One <b>bo</b>ld <a href='x>y'>link</a>&nbsp;here.<p>If 4 < 5<br>then<!-- <p>no</p> -->
