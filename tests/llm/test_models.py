@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from devicelens.llm.class_lm import exchange, score_texts
+from devicelens.llm.class_lm import best_classes, class_count, exchange, score_texts
 from devicelens.llm.language import LanguageModel, fit_language_model, identify_languages
 from devicelens.llm.quality import fit_quality_model, keep_good_documents, score_quality
 from tests.llm.samples import SCHEMA, odd_documents, prose, words
@@ -109,3 +109,38 @@ def test_exchange_finds_alternating_groups():
     assert len(set(found[:4])) == 1
     assert len(set(found[4:])) == 1
     assert found[0] != found[4]
+
+
+def test_words_move_to_the_class_of_highest_likelihood():
+    rng = np.random.default_rng(4)
+    ends, n = 4, 30  # three classes and the end of a text
+    old = rng.integers(-1, ends - 1, n)
+    word, beside = np.divmod(np.unique(rng.integers(0, n * 2 * ends, 120)), 2 * ends)
+    times = rng.integers(1, 9, len(word)).astype(float)
+    table = rng.integers(300, 900, (ends, ends)).astype(float)
+    found = best_classes(table, word, beside, times, old)
+    f = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    for w in set(word.tolist()):
+        rows, columns = np.zeros(ends), np.zeros(ends)
+        for b, t in zip(beside[word == w], times[word == w], strict=True):
+            (rows if b < ends else columns)[b % ends] += t
+        likelihood = []
+        for c in range(ends - 1):
+            parts = 0.0
+            sign = 0 if c == old[w] else 1
+            for line, own in ((table[c], rows), (table[:, c], columns)):
+                low = line - own * (1 - sign)
+                parts += f(low + own) - f(low) - f(low.sum() + own.sum()) + f(low.sum())
+            likelihood.append(parts)
+        assert math.isclose(likelihood[found[w]], max(likelihood), abs_tol=1e-6)
+
+
+def test_rare_words_get_classes_of_their_own_kind(spark):
+    # Two kinds of rare words alternate with each other; no frequent word tells them apart.
+    rng = random.Random(9)
+    texts = [" ".join(f"{'ab'[i % 2]}{rng.randrange(700)}" for i in range(60)) for _ in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    held_out = [r for r in score_texts(docs, F.col("doc_id") % 7 == 0).collect() if r["held_out"]]
+    gain = sum(r["score"] - r["base_score"] for r in held_out) / sum(r["n_tokens"] for r in held_out)
+    assert gain > 0.2  # a certain kind is worth log10(2) = 0.3 a word
+    assert class_count(400_000) > class_count(80_000) > 8
