@@ -68,12 +68,12 @@ def text_slices(
         at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and each text's first word with a final total."""
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without ``gaps``: ASCII white space), and each text's first word with a final total."""
     if len(data) == 0:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    solid = ~SPACE[data]
+    solid = ~gaps[data]
     first, last = np.ones(len(data), bool), np.ones(len(data), bool)
     np.logical_not(solid[:-1], out=first[1:])
     np.logical_not(solid[1:], out=last[:-1])
