@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from devicelens.llm.char_tagger import Tagger, gradients, new_tagger
-from devicelens.llm.personal_data import KINDS, find_personal_data, fit_tagger, labelled_examples, pattern_spans
+from devicelens.llm.personal_data import KINDS, document_personal_data, find_personal_data, fit_tagger, labelled_examples, pattern_spans
 from tests.llm.samples import SCHEMA, odd_documents, odd_texts, prose
 
 PATTERNS = {
@@ -101,3 +102,15 @@ def test_known_spans_stay_and_texts_without_any_are_left_alone(spark, model):
     assert [tuple(s) for s in found[4]["all spans"]] == [("phone", 5, 19)]
     assert all(set(r["known spans"]) <= set(r["all spans"]) for r in found.values())
     assert find_personal_data(docs.limit(0), model).count() == 0
+
+
+def test_digest_counts_known_spans(spark, tiny_dir):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
+    rows = document_personal_data(spark, tiny_dir).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        known = plain_spans(texts[row["doc_id"]] or "")
+        written = [":".join(map(str, s)) for s in known]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == kind for s in known) for kind in KINDS]
+        assert row["base_sha256"] == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert set(written) <= set(row["spans"].split(",")) or not written
