@@ -423,19 +423,20 @@ def bin_summary(bins: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- encodings
 
 def piecewise_linear(x: Column, edges: Column, width: int) -> Column:
-    """clamp((x - lo) / (hi - lo), 0, 1) per bin, zero-padded to ``width``; 0.5 for one bin."""
+    """How far ``x`` reaches into each bin, from 0 to 1; zero-padded to ``width``.
+
+    An outer edge may be null or lie on the wrong side of its bin's inner edge, where the data never reach
+    into that bin. Such a bin is a step at the inner edge: the first one is full from there on, the last one
+    only above. A single bin gives 0.5 everywhere, a null ``x`` a null encoding.
+    """
     n_bins = F.size(edges) - 1
 
     def slot(i: int) -> Column:
-        lo = F.element_at(edges, i + 1)
-        hi = F.element_at(edges, i + 2)
-        frac = F.when(hi == lo, F.when(x >= hi, 1.0).otherwise(0.0)).otherwise((x - lo) / (hi - lo))
-        val = F.least(F.greatest(frac, F.lit(0.0)), F.lit(1.0))
-        return (
-            F.when(F.lit(i) >= n_bins, F.lit(0.0))
-            .when(n_bins == 1, F.lit(0.5))
-            .otherwise(val)
-        )
+        lo, hi = F.get(edges, F.lit(i)), F.get(edges, F.lit(i + 1))
+        share = F.least(F.greatest((x - lo) / (hi - lo), F.lit(0.0)), F.lit(1.0))
+        step = x >= hi if i == 0 else x > lo
+        inside = F.when(lo < hi, share).otherwise(step.cast("double"))
+        return F.when(n_bins == 1, F.lit(0.5)).when(F.lit(i) >= n_bins, F.lit(0.0)).otherwise(inside)
 
     return F.when(x.isNotNull(), F.array(*[slot(i) for i in range(width)]))
 

@@ -8,6 +8,9 @@ the state inlined as literals (per-column scalars), or a join (vocabularies), so
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -373,25 +376,58 @@ def look_up(cells: DataFrame, table: DataFrame, id_col: str = PID, max_broadcast
     return cells.join(copies, ["column_name", "value", "_copy"], "left").drop("_copy")
 
 
+def _code_lookup(vocabularies: list[list[tuple[str, int]]]):
+    """Column function: texts, one per vocabulary, to the array of their codes (null if unknown)."""
+    values = [pa.array([v for v, _ in known], pa.string()) for known in vocabularies]
+    codes = [np.array([code for _, code in known] + [0], np.int64) for known in vocabularies]
+
+    @F.arrow_udf("array<bigint>")
+    def look_up_codes(*columns: pa.Array) -> pa.Array:
+        out = np.zeros((len(columns[0]), len(columns)), np.int64)
+        missing = np.ones(out.shape, bool)
+        for i, column in enumerate(columns):
+            distinct = column.dictionary_encode()
+            place = pc.fill_null(pc.index_in(distinct.dictionary, values[i]), -1).to_numpy(zero_copy_only=False)
+            row = pc.fill_null(distinct.indices, -1).to_numpy(zero_copy_only=False)
+            place = np.append(place, -1)[row]
+            out[:, i], missing[:, i] = codes[i][place], place < 0
+        offsets = np.arange(len(out) + 1, dtype=np.int32) * len(columns)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(out.ravel(), pa.int64(), mask=missing.ravel()))
+
+    return look_up_codes
+
+
 def encode_codes(
     df: DataFrame, codes: DataFrame, columns: list[str], id_col: str = PID,
     max_broadcast: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Per row, the array of category codes in ``columns`` order: ``(id, codes array<long>)``.
+    """``df`` with ``codes``: each row's category codes in ``columns`` order, null where the vocabulary lacks the value.
 
-    Rows are unpivoted, looked up in the vocabulary and regrouped by row id.
+    Vocabularies of together at most ``max_broadcast`` values go to every task, so rows stay where they are and the
+    lookup also runs on a stream. If they are larger, the largest are looked up cell by cell and joined back by row id.
     """
-    pos = df.sparkSession.createDataFrame(
-        [(c, i) for i, c in enumerate(columns)], "column_name string, _pos int"
-    )
-    long = to_long(df, columns, (id_col,)).join(F.broadcast(pos), "column_name")
-    coded = look_up(long, codes.select("column_name", "value", "code"), id_col, max_broadcast)
-    return coded.groupBy(id_col).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("_pos", F.col("code").cast("long").alias("code")))),
-            lambda s: s["code"],
-        ).alias("codes")
-    )
+    # Long values count as several, so that the bound also holds for their bytes.
+    size = F.sum(F.ceil((F.coalesce(F.octet_length("value"), F.lit(0)) + 1) / 64))
+    sizes = {r["column_name"]: r["size"] for r in codes.groupBy("column_name").agg(size.alias("size")).collect()}
+    small, room = [], max_broadcast
+    for c in sorted(columns, key=lambda c: sizes.get(c, 0)):
+        room -= sizes.get(c, 0)
+        if room >= 0:
+            small.append(c)
+    small, large = [c for c in columns if c in small], [c for c in columns if c not in small]
+    known: dict[str, list] = {c: [] for c in small}
+    for r in codes.filter(F.col("column_name").isin(small)).select("column_name", "value", "code").collect():
+        known[r["column_name"]].append((r["value"], r["code"]))
+    found = {c: F.col("_small")[i] for i, c in enumerate(small)}
+    rows = df.withColumn("_small", _code_lookup([known[c] for c in small])(*[F.col(c).cast("string") for c in small])) if small else df
+    if large:
+        cells = look_up(to_long(df, large, (id_col,)), codes.select("column_name", "value", "code"), id_col, 0)
+        per_row = cells.groupBy(F.col(id_col).alias("_id")).agg(
+            *[F.max(F.when(F.col("column_name") == c, F.col("code").cast("long"))).alias(f"_large_{i}") for i, c in enumerate(large)]
+        )
+        rows = rows.join(per_row, F.col(id_col) == F.col("_id"), "left")
+        found |= {c: F.col(f"_large_{i}") for i, c in enumerate(large)}
+    return rows.select(*[F.col(c) for c in df.columns], F.array(*[found[c] for c in columns]).alias("codes"))
 
 
 def token_offsets(cardinalities: list[int], special_tokens: int = 0) -> list[int]:
@@ -411,8 +447,3 @@ def token_ids_expr(codes: Column, offsets: list[int]) -> Column:
 def mask_ids_expr(mask: Column) -> Column:
     """Mask ids: 2 * position + mask bit."""
     return F.transform(mask, lambda m, i: (2 * i + m).cast("long"))
-
-
-def label_codes_frame(df: DataFrame, label_codes: DataFrame, label_col: str = "device_class") -> DataFrame:
-    """Attach the class code ``label`` (small table, broadcast)."""
-    return df.join(F.broadcast(label_codes.withColumnRenamed("code", "label")), label_col, "left")

@@ -14,6 +14,7 @@ fixed-size windows of that order exactly, in several independent orders.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -349,5 +350,42 @@ def affine_expr(vec: Column, weights: list[list[float]], bias: list[float]) -> C
     )
 
 
-def tiles_for(n: int, tile_rows: int) -> int:
-    return max(1, math.ceil(n / tile_rows))
+@dataclass(frozen=True)
+class AttentionHead:
+    """Projections of one head; each is a matrix with one row per output value."""
+
+    query: list[list[float]]
+    key: list[list[float]]
+    value: list[list[float]]
+
+
+def _project(vec: Column, matrix: list[list[float]]) -> Column:
+    return affine_expr(vec, matrix, [0.0] * len(matrix))
+
+
+def multi_head_attention(edges: DataFrame, rows: DataFrame, heads: list[AttentionHead], output: list[list[float]] | None = None, tokens_col: str = "tokens") -> DataFrame:
+    """Blend every token with the tokens at its position in the row's neighbours: ``(packet_id, position, attended)``.
+
+    Each head weighs the neighbours by softmax(query . key / sqrt(d)) and sums their values; the heads' results stand
+    one after the other and go through ``output``, if given. A row has at most as many neighbours as ``edges`` lists.
+    """
+    tokens = rows.select(F.col(presets.PACKET_ID).alias("packet_id"), F.posexplode(tokens_col).alias("position", "_t"))
+    tokens = tokens.withColumn("_t", F.col("_t").cast("array<double>"))
+    queries = tokens.select("packet_id", "position", *[_project(F.col("_t"), h.query).alias(f"_q{i}") for i, h in enumerate(heads)])
+    others = [p for i, h in enumerate(heads) for p in (_project(F.col("_t"), h.key).alias(f"_k{i}"), _project(F.col("_t"), h.value).alias(f"_v{i}"))]
+    others = tokens.select(F.col("packet_id").alias("neighbor_id"), "position", *others)
+    pairs = edges.select("packet_id", "neighbor_id").join(queries, "packet_id").join(others, ["neighbor_id", "position"])
+    scores = [(dot_expr(F.col(f"_q{i}"), F.col(f"_k{i}")) / len(h.key) ** 0.5).alias(f"s{i}") for i, h in enumerate(heads)]
+    met = F.array_sort(F.collect_list(F.struct("neighbor_id", *scores, *[F.col(f"_v{i}").alias(f"v{i}") for i in range(len(heads))])))
+    met = pairs.groupBy("packet_id", "position").agg(met.alias("_met"))
+
+    def blend(i: int, head: AttentionHead) -> Column:
+        top = F.array_max(F.transform("_met", lambda m: m[f"s{i}"]))
+        weights = F.transform("_met", lambda m: F.exp(m[f"s{i}"] - top))
+        summed = F.aggregate(F.arrays_zip(weights.alias("w"), F.col("_met").alias("m")), F.array(*[F.lit(0.0)] * len(head.value)),
+                             lambda acc, x: F.zip_with(acc, x["m"][f"v{i}"], lambda a, v: a + x["w"] * v))
+        whole = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
+        return F.transform(summed, lambda v: v / whole)
+
+    attended = F.concat(*[blend(i, head) for i, head in enumerate(heads)])
+    return met.select("packet_id", "position", (attended if output is None else _project(attended, output)).alias("attended"))

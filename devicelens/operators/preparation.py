@@ -100,7 +100,7 @@ def transform_preparation(df: DataFrame, state: PreparationState, keep: tuple[st
     coded = features.encode_codes(scaled, state.codes, cats)
     card = state.cardinalities()
     unseen = F.array(*[F.lit(card.get(c, 0)).cast("long") for c in cats])
-    with_codes = scaled.join(coded, PID).withColumn(
+    with_codes = coded.withColumn(
         "cat_codes", F.zip_with("codes", unseen, lambda c, k: F.coalesce(c, k))
     )
     return with_codes.select(*[c for c in keep if c in df.columns], "cat_codes", *nums)

@@ -60,22 +60,6 @@ def rank_within_groups(
     ).drop("_h", "_bucket", "_offset")
 
 
-def quota_sample(
-    df: DataFrame,
-    group_col: str,
-    id_col: str,
-    quota: Column,
-    seed: int = presets.SEED,
-    tag: str = "balance",
-) -> DataFrame:
-    """Exactly ``quota`` rows per group (all if fewer), chosen by seeded hash order.
-
-    ``quota`` is an expression over the group's columns (e.g. its row count).
-    """
-    ranked = rank_within_groups(df, [group_col], id_col, seed, tag)
-    return ranked.filter(F.col("_rank") <= quota).drop("_rank")
-
-
 def stratified_split(
     rows: DataFrame,
     class_col: str,
@@ -123,3 +107,13 @@ def random_split(
 def tag_rows(df: DataFrame, tag: str, column: str = "split") -> DataFrame:
     """Constant tag column, for stacking splits with a union."""
     return df.withColumn(column, F.lit(tag))
+
+
+def split_totals(rows: DataFrame, class_col: str, split_col: str = "split") -> DataFrame:
+    """``rows``, ``classes`` and ``percentage`` per split and class, per split, per class and overall (null: all of them).
+
+    The rows are counted once; the totals are grouping sets over the few counts. Splits and classes aren't null.
+    """
+    counts = rows.groupBy(split_col, class_col).agg(F.count(F.lit(1)).alias("_n"), F.first(class_col).alias("_class"))
+    totals = counts.cube(split_col, class_col).agg(F.sum("_n").alias("rows"), F.count_distinct("_class").alias("classes"))
+    return totals.withColumn("percentage", 100.0 * F.col("rows") / F.max("rows").over(Window.partitionBy()))

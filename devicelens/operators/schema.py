@@ -160,11 +160,3 @@ def typed_table_roles(
         ]
     )
     return _spark_of(table).createDataFrame(rows, schema)
-
-
-def packed_column_names(roles: ColumnRoles) -> list[str]:
-    return list(roles.features)
-
-
-def lit_array(values) -> F.Column:
-    return F.array(*[F.lit(v) for v in values])

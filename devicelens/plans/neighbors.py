@@ -62,6 +62,12 @@ def mean_pool(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("packet_id", neighbors.mean_pool_expr(F.col("tokens").cast("array<array<double>>")).alias("pooled"))
 
 
+def multi_head_attention(rows: DataFrame, heads: list[neighbors.AttentionHead], output: list[list[float]] | None = None) -> DataFrame:
+    """Blend each row's feature tokens with those of its nearest rows, by the mean of their tokens."""
+    pooled = rows.withColumn("pooled", neighbors.mean_pool_expr(F.col("tokens").cast("array<array<double>>")))
+    return neighbors.multi_head_attention(neighbors.knn_edges(pooled, vec_col="pooled", metric="cosine"), rows, heads, output)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _knn_sql(score: str, block: str = "") -> str:

@@ -13,6 +13,7 @@ from devicelens import presets
 from devicelens.operators import binning, clean, features, labels, sampling, schema
 from devicelens.operators.joins import small_side
 from devicelens.sources.tables import PacketTables
+from devicelens.sources.workspace import work_table
 
 PID = presets.PACKET_ID
 
@@ -168,7 +169,7 @@ def category_cardinalities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _codes_and_offsets(fit: DataFrame, cats: list[str]):
-    codes = features.fit_ordinal_codes(fit, cats).persist()
+    codes = work_table(features.fit_ordinal_codes(fit, cats), "category-codes")
     card = _state_dict(codes.select("column_name", "cardinality").distinct(), "column_name", "cardinality")
     cards = [1] + [int(card.get(c, 0)) for c in cats]
     return codes, features.token_offsets(cards)
@@ -179,7 +180,7 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     fit, roles = _clean_fit(PacketTables(spark, base_dir))
     cats = list(roles.categorical)
     codes, offsets = _codes_and_offsets(fit, cats)
-    coded = features.encode_codes(fit, codes, cats)
+    coded = features.encode_codes(fit.select(PID, *cats), codes, cats)
     full = F.concat(F.array(F.lit(0).cast("long")), F.col("codes"))
     mask = F.array(*[F.lit(1) for _ in range(len(cats) + 1)])
     return coded.select(
@@ -194,14 +195,14 @@ def assemble_records(spark: SparkSession, base_dir: str) -> DataFrame:
     t = PacketTables(spark, base_dir)
     fit, roles = _clean_fit(t)
     cats, nums = list(roles.categorical), list(roles.numeric)
-    codes = features.fit_ordinal_codes(fit, cats)
+    codes = work_table(features.fit_ordinal_codes(fit, cats), "category-codes")
     med = _state_dict(features.fit_medians(fit, nums), "column_name", "median")
     filled = features.fill_values(fit, med)
     stats = _state_dict(features.fit_filled_scale(fit, nums, med), "column_name", "mean", "std")
     scaled = features.apply_scale(filled, stats)
-    coded = features.encode_codes(fit, codes, cats)
+    coded = features.encode_codes(scaled, codes, cats)
     label_codes = small_side(labels.encode_label(t.device_labels))
-    rows = scaled.join(coded, PID).join(label_codes.withColumnRenamed("code", "label"), "device_class")
+    rows = coded.join(label_codes.withColumnRenamed("code", "label"), "device_class")
     return rows.select(
         PID,
         F.concat(F.array(F.lit(0).cast("long")), F.col("codes")).alias("cat_ids"),

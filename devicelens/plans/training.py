@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelens import presets
-from devicelens.operators import embeddings, features, labels, metrics, models, preparation, schema
+from devicelens.operators import embeddings, features, labels, metrics, models, preparation, sampling, schema
 from devicelens.operators.joins import small_side
 from devicelens.sources import csv as csv_io
 from devicelens.sources.tables import PacketTables
@@ -96,6 +96,13 @@ def prepare_training_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     return lab.groupBy("split", "target_device_type").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def split_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Packets per class of every split, per split, per class and overall, with their share of all prepared packets."""
+    t = PacketTables(spark, base_dir)
+    fit = labels.fit_rows(t.packets, t.device_labels, require=True)
+    return sampling.split_totals(sampling.stratified_split(fit.select(PID, LABEL), LABEL, PID), LABEL).withColumnRenamed(LABEL, "target_device_type")
+
+
 def masked_prepare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Masked-model preparation: random 65/15/20 split, masks, codes, means, scaler, bins."""
     t = PacketTables(spark, base_dir)
@@ -311,6 +318,14 @@ def embed_packets(packets: DataFrame, role_lists: DataFrame, vectors: DataFrame)
     return embeddings.mean_embeddings(_cell_vectors(packets, role_lists, vectors))
 
 
+def positioned_embeddings(
+    packets: DataFrame, role_lists: DataFrame, vectors: DataFrame, column_bias: DataFrame | None = None, position_vectors: DataFrame | None = None
+) -> DataFrame:
+    """A vector per categorical field of every packet, in column order; column and position may be added to them."""
+    columns = list(schema.roles_for(packets, role_lists).categorical)
+    return embeddings.sequence_embeddings(_cell_vectors(packets, role_lists, vectors), columns, column_bias, position_vectors)
+
+
 def _cell_vectors(packets: DataFrame, role_lists: DataFrame, vectors: DataFrame) -> DataFrame:
     roles = schema.roles_for(packets, role_lists)
     cells = features.clean_frame(labels.distinct_packets(packets), roles, keep=(PID,), missing_token=None)

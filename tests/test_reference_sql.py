@@ -70,3 +70,25 @@ def test_support_jobs_on_larger_capture(spark, data_root, name):
     }[name]
     base = os.path.join(data_root, "sf0.1")
     assert_same(job(spark, base), sql, base)
+
+
+# No device reaches the 1,000 packets that curation asks for in the smaller captures.
+CURATED = ["apply_category_overrides", "balance_summary", "category_rollup", "curate_device_dataset", "keyword_categorize", "top_per_group"]
+
+
+@pytest.mark.parametrize("name", CURATED)
+def test_curation_on_larger_capture(spark, data_root, name):
+    job, sql = CASES[name]
+    base = os.path.join(data_root, "sf0.1")
+    found = job(spark, base)
+    assert found.count() > 0
+    assert_same(found, sql, base)
+
+
+def test_only_packets_of_curated_devices_are_kept(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    kept = curation.keep_entities(spark, base)
+    devices = {r["device"] for r in curation.apply_category_overrides(spark, base).where("status = 'categorized'").collect()}
+    packets = spark.read.parquet(f"{base}/packets.parquet").dropDuplicates(["packet_id"])
+    assert devices
+    assert kept.count() == packets.where(packets["device_mac"].isin(devices)).count()
