@@ -34,14 +34,16 @@ INLINE = frozenset(
 )
 #: Elements that hold blocks and say what these are for.
 CONTAINERS = frozenset("article aside body details dialog div dl fieldset figure footer form header main menu nav ol section table td ul".split())
-SIDE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
+SIDE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 SIDE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo"
     r"|cookies?|dialog|disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|recommended|related|search"
     r"|share|sharing|sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?![a-z])"
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_VALUE = re.compile(r"=\s*(?:\"[^\"]*\"?|'[^']*'?|[^\s>]+)")
+_HIDDEN_NAME = re.compile(r"(?:^|[\s/])hidden(?:[\s/=]|$)", re.I)
+_HIDDEN_VALUE = re.compile(r"(?:^|\s)(?:aria-hidden\s*=\s*[\"']?true|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)display\s*:\s*none)", re.I)
 
 FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "in_article", "in_side_part")
 #: Blocks labelled by hand to train the tree: the features above, then 1 for main text.
@@ -70,10 +72,10 @@ LABELLED_BLOCKS = (
     (9, 0.0, 90, 0.0, 8, 0.0, 1, 1, 0),
     (70, 0.0, 90, 0.0, 50, 0.0, 1, 1, 0),
     (2, 1.0, 70, 0.0, 2, 1.0, 1, 1, 0),
-    (120, 0.0, 90, 0.0, 110, 0.0, 1, 1, 1),
-    (140, 0.1, 9, 0.0, 120, 0.0, 1, 1, 1),
-    (110, 0.0, 150, 0.0, 130, 0.0, 0, 1, 1),
-    (160, 0.0, 2, 1.0, 115, 0.1, 0, 1, 1),
+    (120, 0.0, 90, 0.0, 110, 0.0, 1, 1, 0),
+    (140, 0.1, 9, 0.0, 120, 0.0, 1, 1, 0),
+    (110, 0.0, 150, 0.0, 130, 0.0, 0, 1, 0),
+    (160, 0.0, 2, 1.0, 115, 0.1, 0, 1, 0),
     (130, 0.9, 2, 1.0, 115, 0.9, 0, 1, 0),
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0),
@@ -87,6 +89,9 @@ LABELLED_BLOCKS = (
     (22, 0.0, 2, 1.0, 40, 0.0, 0, 0, 1),
     (6, 0.0, 3, 1.0, 65, 0.0, 0, 0, 1),
     (7, 0.0, 35, 0.0, 28, 0.0, 0, 0, 1),
+    (8, 0.0, 60, 0.0, 0, 0.0, 0, 0, 1),
+    (9, 0.0, 110, 0.0, 120, 0.0, 0, 0, 1),
+    (6, 0.0, 45, 0.0, 3, 1.0, 0, 0, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0),
     (3, 1.0, 2, 1.0, 65, 0.0, 0, 0, 0),
     (25, 0.9, 3, 1.0, 20, 0.8, 0, 0, 0),
@@ -144,11 +149,16 @@ class Container:
         return self.words > 0 and not (self.side or self.hidden), self.article, self.words
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes hide it; the word may also stand in a title or a class name."""
+    return bool(_HIDDEN_VALUE.search(attributes) or _HIDDEN_NAME.search(_VALUE.sub("= ", attributes)))
+
+
 def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """Blocks in page order: text, share of its words in links, inside an article, inside a side part.
 
-    Hidden blocks are left out. A name such as "sidebar" makes a container a side part, but not if the container
-    holds the main text, as in "has-sidebar".
+    Hidden blocks are left out. A name such as "sidebar" makes a container a side part, and so is a form, but not if
+    the container holds the main text, as in "has-sidebar" or where a form wraps the whole page.
     """
     blocks: list[tuple[str, float, int]] = []
     containers = [Container("", 0)]
@@ -212,8 +222,8 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
                 inside[-1],
                 outer.article or name in ("article", "main"),
                 outer.side or name in SIDE_ELEMENTS or (name == "header" and not outer.article),
-                name not in ("body", "main") and bool(SIDE_NAMES.search(names)),
-                outer.hidden or bool(_HIDDEN.search(attributes)),
+                name == "form" or (name not in ("body", "main") and bool(SIDE_NAMES.search(names))),
+                outer.hidden or is_hidden(attributes),
             )
         )
         inside.append(len(containers) - 1)

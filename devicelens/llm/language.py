@@ -38,8 +38,8 @@ class LanguageModel:
 
 @cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point below 0x32000: is it a letter, and its lower-case form."""
-    chars = [chr(i) if not 0xD800 <= i < 0xE000 else " " for i in range(0x32000)]
+    """For each code point below 0x34000: is it a letter, and its lower-case form. No letter stands higher."""
+    chars = [chr(i) if not 0xD800 <= i < 0xE000 else " " for i in range(0x34000)]
     letters = np.array([c.isalpha() for c in chars])
     lower = np.array([ord(x) if len(x := c.lower()) == 1 else ord(c) for c in chars], np.uint32)
     return letters, lower

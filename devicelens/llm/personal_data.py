@@ -231,8 +231,10 @@ def _tag(model: Tagger, texts: list[str]) -> list[list[tuple[int, int, int, floa
 
 def fit_on_texts(docs: DataFrame, text: str = "text") -> Tagger:
     """A tagger trained on made-up spans in passages of at most ``FIT_TEXTS`` texts of up to 20,000 characters."""
-    some = docs.where(F.char_length(text).between(1, 20_000)).select(F.col(text).alias("passage"))
-    rows = some.distinct().orderBy(F.xxhash64("passage"), "passage").limit(FIT_TEXTS).collect()
+    some = docs.where(F.char_length(text).between(1, 20_000)).select(F.xxhash64(text).alias("mark"), F.col(text).alias("passage"))
+    # Marks are compared first, so that no task sends texts that are not taken.
+    marks = [r["mark"] for r in some.select("mark").distinct().orderBy("mark").limit(FIT_TEXTS).collect()]
+    rows = some.where(F.col("mark") <= marks[-1]).distinct().orderBy("mark", "passage").limit(FIT_TEXTS).collect() if marks else []
     return fit_tagger(labelled_examples([r["passage"] for r in rows]))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from devicelens.llm.mixing import mix_documents, plan_mix, water_fill
 from devicelens.llm.nearest import nearest_vectors
-from tests.llm.samples import SCHEMA, odd_documents, words
+from tests.llm.samples import SCHEMA, odd_documents, odd_texts, words
 
 
 def test_targets_never_exceed_the_cap():
@@ -72,3 +72,14 @@ def test_pipeline_stages(spark, small_dir):
     assert kept.count() == kept.select("doc_id").distinct().count() < odd.count()
     result = corpus_pipeline.run(spark, small_dir)
     assert result.where("round_trip").count() == result.count() > 0
+
+
+def test_pipeline_keeps_rows_that_share_an_id_and_columns_of_any_name(spark):
+    texts = [t for t in odd_texts() if t and len(t) > 50][:6]
+    rows = [(1, texts[0], "first"), (1, texts[1], "second"), (1, texts[1], "second"), (2, texts[2], "a"), (3, texts[2], "b"), (None, texts[3], "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").withColumn("n_chars", F.char_length("text").cast("long")).withColumn("removed", F.lit("mine"))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r["text"] for r in left.collect())) == sorted(texts[:4])
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["kept"], r["removed"]) for r in cut.collect()) == sorted((str(i), name, "mine") for i, _, name in rows)

@@ -34,6 +34,14 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert sum(s["length"] for s in row["spans"]) == len(first) + 1 + len(second)
 
 
+def test_only_letters_tell_a_language(spark):
+    rows = [(i, "ta ko mi re su na " * 5, "xx") for i in range(4)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    flag = "\U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f 12"
+    odd = spark.createDataFrame([(1, flag), (2, "\U0003ffff"), (3, "ta ko")], "doc_id int, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in identify_languages(odd, model).collect()} == {1: "und", 2: "und", 3: "xx"}
+
+
 def test_language_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = identify_languages(docs, fit_language_model(docs)).collect()

@@ -122,3 +122,23 @@ def test_page_verdicts(spark):
     found = judge_pages(table).select("page_id", "host", "path", "rule", "verdict").collect()
     assert sorted(map(tuple, found), key=str) == sorted(((p[0], *p[3:]) for p in pages), key=str)
     assert judge_pages(table.limit(0)).count() == 0
+
+
+LONG = "word " * 130
+
+
+@pytest.mark.parametrize("start", ['<article title="The hidden city">', '<div class="content hidden md:block">', '<article data-note="display: none">'])
+def test_hidden_is_an_attribute_not_a_word_in_one(start):
+    assert main_blocks(f"{start}<p>{LONG}</p>", default_tree()) == [LONG.strip()]
+
+
+@pytest.mark.parametrize("start", ["<div hidden>", '<div class="a" hidden="">', '<div style="color: red; display: none">', "<div aria-hidden=true>"])
+def test_hidden_parts_are_not_text(start):
+    assert main_blocks(f"<article><p>{LONG}</p>{start}<p>Unseen</p></div></article>", default_tree()) == [LONG.strip()]
+
+
+@pytest.mark.parametrize("side", ["<footer>{}</footer>", "<aside>{}</aside>", "<section class=comments>{}</section>"])
+def test_long_side_parts_go_and_short_endings_stay(side):
+    ending = "And that was the end of it all"
+    page = f"<article><p>{LONG}</p></article><p>{ending}</p>" + side.format(f"<p>{LONG}</p>" * 3)
+    assert main_blocks(page, default_tree()) == [LONG.strip(), ending]
