@@ -19,19 +19,25 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most five-word shingles; rows without an id can't be told and stay."""
+    """Keep one document of each group that shares most five-word shingles.
+
+    Rows that can't be told by their id stay: those without one, and different texts under one id.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    mark = F.xxhash64("text")
+    differing = docs.groupBy("doc_id").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).where("low < high").select("doc_id")
     # The list of ids grows with the documents, so it is merged, not broadcast, however short it may be.
-    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first.unionAll(differing).hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionAll(docs.where("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that recur anywhere out of the texts; every document stays."""
-    found = repeated_spans.remove_repeats(docs, as_text=True)
-    found = found.withColumn("text", F.col("kept")).withColumn("n_chars", F.char_length("text").cast("long"))
-    return found.select(docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    packed = docs.select("text", F.struct(*others).alias("others"))
+    found = repeated_spans.remove_repeats(packed, as_text=True).select("others.*", F.col("kept").alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
