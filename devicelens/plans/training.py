@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelens import presets
-from devicelens.operators import embeddings, features, labels, metrics, models, preparation, sampling, schema
+from devicelens.operators import embeddings, features, labels, metrics, models, network, preparation, sampling, schema
 from devicelens.operators.joins import small_side
 from devicelens.sources import csv as csv_io
 from devicelens.sources.tables import PacketTables
-from devicelens.sources.workspace import work_dir
+from devicelens.sources.workspace import work_dir, work_table
 
 PID = presets.PACKET_ID
 ROLES = ("label_source", "excluded", "categorical", "numeric", "high_cardinality")
@@ -219,6 +219,32 @@ def score_labelled(packets: DataFrame, device_labels: DataFrame, state, encoder,
     return scored.join(codes, "predicted", "left").select(PID, "predicted_class", "outputs")
 
 
+def train_neural_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss per round of a multi-layer network, the accuracy of its candidates, and which one was selected.
+
+    Writes the selected network with the fitted state and its accuracy per split below a new work folder.
+    """
+    t = PacketTables(spark, base_dir)
+    split, state = _prepared(t)
+    found, rows = fit_network(split, state)
+    out = work_dir(spark, "network")
+    save_state(state, f"{out}/state")
+    weights = [(name, list(w.shape), w.ravel().astype(float).tolist()) for name, w in {**found.weights, "offsets": found.offsets}.items()]
+    spark.createDataFrame(weights, "name string, shape array<int>, weights array<double>").write.parquet(f"{out}/network")
+    slots = zip(*(getattr(found.slots, c).tolist() for c in ("column", "low", "high", "first", "single")), strict=True)
+    spark.createDataFrame(list(slots), "column int, low double, high double, first boolean, single boolean").coalesce(1).write.parquet(f"{out}/bin_slots")
+    models.accuracy(found.score(rows, state)).write.parquet(f"{out}/accuracy")
+    course = [(i, float(loss), found.val_accuracy.get(i), i == found.selected) for i, loss in enumerate(found.losses, 1)]
+    return spark.createDataFrame(course, "round int, loss double, val_accuracy double, selected boolean")
+
+
+def fit_network(split: DataFrame, state, **training) -> tuple[network.Network, DataFrame]:
+    """A network trained on the train rows of a prepared split, and the prepared rows of all splits with their label."""
+    rows = work_table(preparation.label_frame(preparation.transform_preparation(split, state), state), "network-rows")
+    train, val = (rows.filter(F.col("split") == s) for s in ("train", "val"))
+    return network.train_network(train, val, state, state.label_codes.count(), **training), rows
+
+
 def batch_score_packets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every labelled packet with the selected classifier and write the predictions."""
     t = PacketTables(spark, base_dir)

@@ -140,6 +140,16 @@ def test_written_splits_reload(spark, base):
     assert found == {"train": (560, 560, 4), "val": (120, 120, 4), "test": (120, 120, 4)}
 
 
+def test_network_course_has_one_selected_round(spark, base):
+    rows = training.train_neural_classifier(spark, base).orderBy("round").collect()
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all((r["val_accuracy"] is None) == (r["round"] % 5 > 0) for r in rows)
+    candidates = {r["round"]: r["val_accuracy"] for r in rows if r["val_accuracy"] is not None}
+    assert [r["round"] for r in rows if r["selected"]] == [min(candidates, key=lambda r: (-candidates[r], r))]
+    # Only cameras send more than 1,000 bytes.
+    assert max(candidates.values()) > 90
+
+
 def test_masked_splits(spark, base):
     labelled = [r for r in small_capture.packets() if r["device_mac"] in small_capture.CLASSES]
     sizes = by_name(training.masked_prepare_splits(spark, base), "rows")
