@@ -8,6 +8,8 @@ the state inlined as literals (per-column scalars), or a join (vocabularies), so
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -125,8 +127,13 @@ def exact_medians(long: DataFrame, bucket_rows: int = presets.LOCAL_FIT_ROWS) ->
     the one or two ranges holding the middle ranks are then scanned value by value,
     one task per range, so no task holds more than a range of a column.
     """
+    return medians_of_counts(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")), bucket_rows)
+
+
+def medians_of_counts(counts: DataFrame, bucket_rows: int = presets.LOCAL_FIT_ROWS) -> DataFrame:
+    """:func:`exact_medians` of values (one row each per column) that stand ``_n`` times."""
     # Read four times below (sizes, range bounds, range totals, middle ranges).
-    counts = work_table(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")), "value-counts")
+    counts = work_table(counts, "value-counts")
     sizes = {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()}
     big = {c: d for c, d in sizes.items() if d > bucket_rows}
     if big:
@@ -181,9 +188,60 @@ def exact_medians(long: DataFrame, bucket_rows: int = presets.LOCAL_FIT_ROWS) ->
     )
 
 
+def bracketed_medians(fit: DataFrame, columns: list[str], points: int = 4000, margin: float = 0.02) -> DataFrame:
+    """Exact median per numeric of ``columns`` over present values, in two passes over packed batches.
+
+    The first pass draws every so many-th value in sorted order; their quantiles bracket each median. The second one
+    keeps the values inside the bracket and counts those on either side, which stand in as infinities. So only a few
+    percent of the cells become rows. Should a bracket miss its median, that column is settled from all its values.
+    """
+    packed = fit.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("cells"))
+    step = max(1, fit.count() // points)
+
+    def present(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        cells = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, len(columns))
+        for i, column in enumerate(cells.T):
+            yield i, np.sort(column[~np.isnan(column)])
+
+    def table(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        names = np.repeat([i for i, *_ in parts], [len(values) for _, values, _ in parts]).astype(np.int32)
+        values, counts = (np.concatenate([part[k] for part in parts]) for k in (1, 2))
+        return pa.RecordBatch.from_pydict({"place": names, "value": values.astype(float), "n": counts.astype(np.int64)})
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            if batch.num_rows:
+                # The first place changes from batch to batch and column to column, so that small batches count in proportion.
+                first = np.random.default_rng((number, batch.num_rows)).integers(0, step, len(columns))
+                yield table([(i, kept := values[first[i] :: step], np.ones(len(kept))) for i, values in present(batch)])
+
+    schema = "place int, value double, n long"
+    ends = packed.mapInArrow(draw, schema).groupBy("place").agg(F.percentile_approx("value", [0.5 - margin, 0.5 + margin], 10000).alias("ends"))
+    ends = {r["place"]: r["ends"] for r in ends.collect()}
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for i, values in present(batch) if batch.num_rows else ():
+                low, high = ends.get(i, (0.0, 0.0))
+                a, b = np.searchsorted(values, low, side="left"), np.searchsorted(values, high, side="right")
+                inside, counts = np.unique(values[a:b], return_counts=True)
+                parts.append((i, np.concatenate([[-np.inf], inside, [np.inf]]), np.concatenate([[a], counts, [len(values) - b]])))
+            if parts:
+                yield table(parts)
+
+    names = fit.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, place int")
+    counts = packed.mapInArrow(settle, schema).where("n > 0").groupBy("place", "value").agg(F.sum("n").alias("_n"))
+    found = work_table(medians_of_counts(counts.join(F.broadcast(names), "place").drop("place")), "medians")
+    missed = [r["column_name"] for r in found.where((F.abs("median") == float("inf")) | F.isnan("median")).collect()]
+    if missed:
+        found = found.where(~F.col("column_name").isin(missed)).unionByName(exact_medians(to_long_numeric(fit, missed)))
+    return found
+
+
 def fit_medians(fit: DataFrame, columns: list[str]) -> DataFrame:
     """Exact median per numeric over present values; 0 and a flag when all are missing."""
-    med = exact_medians(to_long_numeric(fit, columns))
+    med = bracketed_medians(fit, columns)
     names = fit.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(med, "column_name", "left").select(
         "column_name",

@@ -108,6 +108,7 @@ def cap_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median of every numeric over the fit rows."""
     fit, roles = _clean_fit(PacketTables(spark, base_dir))
+    fit = work_table(fit.select(*roles.numeric), "fit-numerics")  # read more than once
     return features.fit_medians(fit, list(roles.numeric))
 
 
@@ -134,6 +135,7 @@ def _state_dict(df: DataFrame, key: str, *values: str) -> dict:
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and population std of median-filled numerics."""
     fit, roles = _clean_fit(PacketTables(spark, base_dir))
+    fit = work_table(fit.select(*roles.numeric), "fit-numerics")  # read more than once
     nums = list(roles.numeric)
     med = _state_dict(features.fit_medians(fit, nums), "column_name", "median")
     return features.fit_filled_scale(fit, nums, med)
@@ -194,6 +196,7 @@ def assemble_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model records: category ids with a leading token, scaled numerics, label, masks."""
     t = PacketTables(spark, base_dir)
     fit, roles = _clean_fit(t)
+    fit = work_table(fit, "fit-rows")  # read more than once
     cats, nums = list(roles.categorical), list(roles.numeric)
     codes = work_table(features.fit_ordinal_codes(fit, cats), "category-codes")
     med = _state_dict(features.fit_medians(fit, nums), "column_name", "median")

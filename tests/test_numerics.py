@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from devicelens.operators import embeddings, metrics, numerics
+from devicelens.operators import embeddings, features, metrics, numerics
 
 
 def test_correlations_use_the_rows_that_hold_both_values(spark):
@@ -61,3 +63,20 @@ def test_auc_counts_pairs_and_halves_ties(spark):
         sides = [[s for g, s, label in rows if g == group and label == k] for k in (1, 0)]
         wins = sum((p > n) + (p == n) / 2 for p in sides[0] for n in sides[1])
         assert auc == (pytest.approx(wins / len(sides[0]) / len(sides[1])) if all(sides) else None)
+
+
+@pytest.mark.parametrize("margin", [0.02, 0.0])
+def test_bracketed_medians_match_plain_ones(spark, margin):
+    rng = random.Random(6)
+    inf = float("inf")
+    draws = {
+        "spread": lambda: rng.gauss(0, 1), "tied": lambda: rng.choice([0.0, 0.0, 0.0, 5.0]), "two": lambda: rng.choice([1.0, 2.0]), "sparse": lambda: rng.choice([None] * 50 + [rng.random()]),
+        "endless": lambda: rng.choice([inf, inf, 1.0]), "odd": lambda: rng.choice([float("nan"), None, -inf, 3.0, 4.0]), "none": lambda: None,
+    }
+    rows = [tuple(f() for f in draws.values()) for _ in range(9001)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in draws)).repartition(7)
+    table = table.select(*[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in draws])
+    found = {r["column_name"]: r["median"] for r in features.bracketed_medians(table, list(draws), points=900, margin=margin).collect()}
+    for i, c in enumerate(draws):
+        known = [r[i] for r in rows if r[i] is not None and r[i] == r[i]]
+        assert found.get(c) == (statistics.median(known) if known else None)
