@@ -61,6 +61,23 @@ def test_every_way_to_cut_a_text_is_drawn(model):
     assert abs(sum(np.exp(p) for _, p, _ in drawn) - 1) < 1e-9
 
 
+def test_samples_do_not_depend_on_other_texts_or_on_the_way_of_walking(model, monkeypatch):
+    lattice = pieces.build_lattice(model)
+    processor = pieces.sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["", "unbroken" * 400, "the cat sat", "  ", "the cat sat", *(f"word{i} " * 3 for i in range(40))]
+    ids = [np.array(x, np.int32) for x in pieces.encode_texts(processor, texts)]
+    seeds = [-3, 5, 7, 8, 7, *range(40)]
+    together = pieces.sample_texts(lattice, ids, 3, seeds)
+    alone = [pieces.sample_segmentations(lattice, own, 3, seed) for own, seed in zip(ids, seeds, strict=True)]
+    monkeypatch.setattr(pieces, "FEW", 0)
+    stepwise = pieces.sample_texts(lattice, ids, 3, seeds)
+    for text, *found in zip(texts, together, alone, stepwise, strict=True):
+        for a, b, c in zip(*found, strict=True):
+            assert processor.decode(a[0].tolist()) == text
+            assert a[0].tolist() == b[0].tolist() == c[0].tolist()
+            assert a[1:] == pytest.approx(b[1:]) and a[1:] == pytest.approx(c[1:])
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><a href="/">Site</a></header><nav><ul><li><a href=/a>Menu</a></li></ul></nav><div class="ad">Buy this now for less money</div>
 <main><article><h1>Tea &amp;  more</h1><p>One <b>bo</b>ld <a href='x>y'>link</a>&nbsp;here.<p>If 4 < 5<br>then<!-- <p>no</p> -->
