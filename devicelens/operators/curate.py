@@ -104,19 +104,19 @@ def entity_count_histogram(counts: DataFrame, bands=presets.COUNT_BANDS) -> Data
     )
 
 
-def _substrings(text: F.Column) -> F.Column:
-    """All distinct substrings of ``text``, the empty one included."""
+def _substrings(text: F.Column, lengths: list[int]) -> F.Column:
+    """All distinct substrings of ``text`` that have one of the ``lengths``."""
     n = F.length(text)
-    subs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n),
-            lambda s: F.transform(
-                F.sequence(F.lit(1), n - s + 1), lambda m: F.substring(text, s, m)
-            ),
-        )
-    )
+    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda m: m <= n)
     return F.array_distinct(
-        F.array_union(F.array(F.lit("")), F.when(n > 0, subs).otherwise(F.array()))
+        F.flatten(
+            F.transform(
+                fitting,
+                lambda m: F.transform(
+                    F.sequence(F.lit(1), n - m + 1), lambda s: F.substring(text, s, m)
+                ),
+            )
+        )
     )
 
 
@@ -127,13 +127,14 @@ def keyword_categorize(
 ) -> DataFrame:
     """Status and category per device with at least ``min_records`` packets.
 
-    Matching is an equi-join of each lower-cased name's substrings against the
-    keyword table; a priority-0 hit denies the device, otherwise the lowest
-    priority hit names its category, otherwise it is uncertain.
+    Matching is an equi-join of each lower-cased name's substrings, as long as some
+    keyword is, against the keyword table; a priority-0 hit denies the device, otherwise
+    the lowest priority hit names its category, otherwise it is uncertain.
     """
     devices = counts.filter(F.col("packets") >= min_records)
+    lengths = sorted(keywords.agg(F.collect_set(F.length("keyword"))).first()[0])
     subs = devices.select(
-        "device", F.explode(_substrings(F.lower(F.col("device")))).alias("keyword")
+        "device", F.explode(_substrings(F.lower(F.col("device")), lengths)).alias("keyword")
     )
     rules = small_side(keywords.select("keyword", "priority", "category").distinct())
     hits = subs.join(rules, "keyword", "inner").groupBy("device").agg(

@@ -1,8 +1,8 @@
 """Stream ingestion into a deduplicated packet table, and keyed batch merges.
 
 The stream tells which files have arrived; each file is then read with the schema it
-has, so that one with other types is found before its rows are read. A batch with such
-a file, or with missing values in required columns, goes to quarantine whole. Others
+has, so that one with other types than the table's is found before its rows are read. A
+batch with such a file, or with missing values in required columns, goes to quarantine whole. Others
 are merged: rows whose packet id the table lacks are written to a folder of their own
 beside the table, which one rename adds to it. A merge that breaks off leaves the table
 as it was, and one that is repeated adds nothing.
@@ -48,6 +48,12 @@ def batch_is_valid(batch: DataFrame, required=REQUIRED_COLUMNS) -> bool:
     return all(v == 0 for v in nulls)
 
 
+def same_types(schemas: list[T.StructType], columns: list[str]) -> bool:
+    """Whether each of ``columns`` has one type in all schemas that have it."""
+    kinds = {(f.name, f.dataType.simpleString()) for schema in schemas for f in schema.fields if f.name in columns}
+    return len(kinds) == len({name for name, _ in kinds})
+
+
 def merge_new_rows(spark: SparkSession, batch: DataFrame, table_path: str, columns: list[str]) -> None:
     """Add the rows whose packet id is not yet in the table, all of them or none."""
     fresh = batch.select(*columns).dropDuplicates([PID])
@@ -89,7 +95,9 @@ def ingest_files(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = [spark.read.parquet(r["path"]) for r in batch.collect()]
-        if not all(batch_is_valid(f, required) for f in files):
+        stored = [spark.read.parquet(table_path).schema] if path_exists(spark, table_path) else []
+        alike = same_types(stored + [f.schema for f in files], columns)
+        if not (alike and all(batch_is_valid(f, required) for f in files)):
             for i, f in enumerate(files):
                 f.write.mode("overwrite").parquet(f"{quarantine_path}/batch_{batch_id}/file_{i}")
         elif files:

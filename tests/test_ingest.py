@@ -33,6 +33,18 @@ def test_files_with_other_types_go_to_quarantine_and_restarts_add_nothing(spark,
     assert sorted(spark.read.parquet(str(p)).count() for p in (tmp_path / "bad").glob("batch_*/file_*")) == [7, 9]
 
 
+def test_a_file_that_changes_an_optional_column_leaves_the_table_readable(spark, tmp_path):
+    source, table, bad = f"{tmp_path}/in", f"{tmp_path}/table", f"{tmp_path}/bad"
+    columns = [*COLUMNS, "ttl"]
+    for first, ttl in ((0, F.lit("64")), (10, F.lit(64)), (20, F.lit("32"))):
+        packets(spark, first, first + 10).withColumn("ttl", ttl).coalesce(1).write.mode("append").parquet(source)
+        ingest.ingest_files(spark, source, table, bad, f"{tmp_path}/state", columns)
+    found = ingest.read_packet_table(spark, table, columns)
+    assert dict(found.dtypes)["ttl"] == "string"
+    assert sorted((r["packet_id"], r["ttl"]) for r in found.collect()) == [(i, "64" if i < 10 else "32") for i in (*range(10), *range(20, 30))]
+    assert [r["ttl"] for r in spark.read.parquet(f"{bad}/batch_1/file_0").collect()] == [64] * 10
+
+
 def test_a_merge_that_breaks_off_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     table = f"{tmp_path}/table"
     ingest.merge_new_rows(spark, packets(spark, 0, 10), table, COLUMNS)

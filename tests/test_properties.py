@@ -301,3 +301,15 @@ def test_distribution_total_counts_null_device_and_copies_once(spark):
     assert got == {"cam": (2, 22.22), "plug": (1, 11.11), "hub": (4, 44.44)}
     top = {r["name"]: r["share"] for r in curate.top_entities(df, df.limit(0).withColumn("device_class", df["device_mac"])).collect()}
     assert top["hub"] == pytest.approx(400 / 9)
+
+
+def test_keywords_of_any_length_match_anywhere_in_a_name(spark):
+    devices = ["Hall Cam", "cam", "ca", "", "Office Printer 2", "hidden camera hub"]
+    counts = spark.createDataFrame([(d, 5) for d in devices], "device string, packets long")
+    rules = [("cam", 2, "camera"), ("printer", 1, "printer"), (" 2", 3, "second"), ("hub", 0, None), ("a much longer keyword than any name", 1, "none")]
+    keywords = spark.createDataFrame(rules, "keyword string, priority int, category string")
+    found = {r["device"]: (r["status"], r["category"]) for r in curate.keyword_categorize(counts, keywords, 1).collect()}
+    camera, unsure = ("categorized", "camera"), ("uncertain", None)
+    assert found == dict(zip(devices, [camera, camera, unsure, unsure, ("categorized", "printer"), ("denied", None)], strict=True))
+    none = curate.keyword_categorize(counts, keywords.limit(0), 1).collect()
+    assert {r["status"] for r in none} == {"uncertain"}
