@@ -1,11 +1,11 @@
 """Stream ingestion into a deduplicated packet table, and keyed batch merges.
 
 The stream tells which files have arrived; each file is then read with the schema it
-has, so that one with other types than the table's is found before its rows are read. A
-batch with such a file, or with missing values in required columns, goes to quarantine whole. Others
-are merged: rows whose packet id the table lacks are written to a folder of their own
-beside the table, which one rename adds to it. A merge that breaks off leaves the table
-as it was, and one that is repeated adds nothing.
+has, so that one with other types than the table's is found before its rows are read. Such
+a file, or one with missing values in required columns, goes to quarantine whole. The others
+that arrived with it are merged together: rows whose packet id the table lacks are written to
+a folder of their own beside the table, which one rename adds to it. A merge that breaks off
+leaves the table as it was, and one that is repeated adds nothing.
 """
 
 from __future__ import annotations
@@ -48,10 +48,31 @@ def batch_is_valid(batch: DataFrame, required=REQUIRED_COLUMNS) -> bool:
     return all(v == 0 for v in nulls)
 
 
-def same_types(schemas: list[T.StructType], columns: list[str]) -> bool:
-    """Whether each of ``columns`` has one type in all schemas that have it."""
-    kinds = {(f.name, f.dataType.simpleString()) for schema in schemas for f in schema.fields if f.name in columns}
-    return len(kinds) == len({name for name, _ in kinds})
+def sound_files(spark: SparkSession, files: dict[str, T.StructType], stored: T.StructType | None, columns: list[str], required=REQUIRED_COLUMNS) -> list[DataFrame]:
+    """The rows of the files that belong in the table, one frame per schema; ``files`` is left with the others.
+
+    A file belongs there if it has the required columns without a null, and no column of ``columns`` in another type
+    than the table or an earlier file has. Files of one schema are checked together, and one by one only if that fails.
+    """
+    types = {f.name: f.dataType.simpleString() for f in stored or () if f.name in columns}
+    alike: dict[str, list[str]] = {}
+    for path, schema in files.items():
+        alike.setdefault(schema.json(), []).append(path)
+    sound = []
+    for paths in alike.values():
+        schema = files[paths[0]]
+        own = {f.name: f.dataType.simpleString() for f in schema if f.name in columns}
+        if not has_required_columns(schema, required) or any(types.get(c, kind) != kind for c, kind in own.items()):
+            continue
+        read = spark.read.schema(schema).parquet
+        if not batch_is_valid(read(*paths), required):
+            paths = [p for p in paths if len(paths) > 1 and batch_is_valid(read(p), required)]
+        if paths:
+            types |= own
+            sound.append(read(*paths))
+        for p in paths:
+            del files[p]
+    return sound
 
 
 def merge_new_rows(spark: SparkSession, batch: DataFrame, table_path: str, columns: list[str]) -> None:
@@ -82,6 +103,7 @@ def ingest_files(
 ):
     """Ingest all parquet files that have arrived in ``source_path`` and return the finished query.
 
+    Up to ``files_per_batch`` files are merged at a time; each of them is accepted or quarantined on its own.
     Rerunning with the same checkpoint resumes after the last committed batch.
     """
     arrivals = (
@@ -94,14 +116,14 @@ def ingest_files(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = [spark.read.parquet(r["path"]) for r in batch.collect()]
-        stored = [spark.read.parquet(table_path).schema] if path_exists(spark, table_path) else []
-        alike = same_types(stored + [f.schema for f in files], columns)
-        if not (alike and all(batch_is_valid(f, required) for f in files)):
-            for i, f in enumerate(files):
-                f.write.mode("overwrite").parquet(f"{quarantine_path}/batch_{batch_id}/file_{i}")
-        elif files:
-            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), files)
+        files = {r["path"]: spark.read.parquet(r["path"]).schema for r in batch.collect()}
+        places = {path: i for i, path in enumerate(files)}
+        stored = spark.read.parquet(table_path).schema if path_exists(spark, table_path) else None
+        sound = sound_files(spark, files, stored, columns, required)
+        for path in files:
+            spark.read.parquet(path).write.mode("overwrite").parquet(f"{quarantine_path}/batch_{batch_id}/file_{places[path]}")
+        if sound:
+            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sound)
             merge_new_rows(spark, rows, table_path, columns)
 
     query = (

@@ -45,6 +45,19 @@ def test_a_file_that_changes_an_optional_column_leaves_the_table_readable(spark,
     assert [r["ttl"] for r in spark.read.parquet(f"{bad}/batch_1/file_0").collect()] == [64] * 10
 
 
+def test_files_that_arrive_together_are_merged_at_once_and_quarantined_one_by_one(spark, tmp_path):
+    source, table, bad = f"{tmp_path}/in", f"{tmp_path}/table", f"{tmp_path}/bad"
+    packets(spark, 0, 40).repartition(4).write.parquet(source)
+    nameless = packets(spark, 40, 45).withColumn("capture_file", F.lit(None).cast("string"))
+    for other in (nameless, packets(spark, 50, 56).withColumn("file_row", F.lit("text"))):
+        other.coalesce(1).write.mode("append").parquet(source)
+    query = ingest.ingest_files(spark, source, table, bad, f"{tmp_path}/state", COLUMNS, files_per_batch=10)
+    assert query.lastProgress["batchId"] == 0
+    assert len(list((tmp_path / "table").glob("batch=*"))) == 1
+    assert sorted(r["packet_id"] for r in ingest.read_packet_table(spark, table, COLUMNS).collect()) == list(range(40))
+    assert sorted(spark.read.parquet(str(p)).count() for p in (tmp_path / "bad").glob("batch_*/file_*")) == [5, 6]
+
+
 def test_a_merge_that_breaks_off_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     table = f"{tmp_path}/table"
     ingest.merge_new_rows(spark, packets(spark, 0, 10), table, COLUMNS)
