@@ -36,8 +36,8 @@ def _scores(q: np.ndarray, c: np.ndarray, metric: str, temperature: float) -> np
         cn = np.maximum(np.linalg.norm(c, axis=1), presets.NORM_FLOOR)
         s = (q @ c.T) / qn[:, None] / cn[None, :]
     elif metric == "euclidean":
-        sq = (q**2).sum(1)[:, None] + (c**2).sum(1)[None, :] - 2.0 * (q @ c.T)
-        s = -np.sqrt(np.maximum(sq, 0.0))
+        # Exact distances for self and copies: compute differences directly.
+        s = np.concatenate([-np.sqrt(((q[i : i + 32, None, :] - c) ** 2).sum(-1)) for i in range(0, len(q), 32)])
     elif metric == "dot":
         s = q @ c.T
     else:
@@ -45,43 +45,58 @@ def _scores(q: np.ndarray, c: np.ndarray, metric: str, temperature: float) -> np
     return s / temperature
 
 
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]  # places of query and candidate, and their score
+
+
+def _near_by_distance(q: np.ndarray, c: np.ndarray, take: int, temperature: float, decimals: int) -> Pairs | None:
+    """The best ``take`` candidates of each query by distance, ties to the first; None if too many pairs are about as near.
+
+    Squares of distances from one matrix product are off by rounding, so they only tell which pairs may be near.
+    """
+    qq, cc = (q**2).sum(1), (c**2).sum(1)
+    squares = qq[:, None] + cc - 2.0 * (q @ c.T)
+    if not np.isfinite(squares).all():
+        return None
+    error = 8 * (q.shape[1] + 4) * np.finfo(float).eps * (qq + cc.max())
+    # Scores that are equal once rounded differ by less than two units of the last decimal.
+    reach = np.sqrt(np.maximum(np.partition(squares, take - 1, axis=1)[:, take - 1] + error, 0)) + 2 * 10.0**-decimals * temperature
+    near = squares <= (reach**2 + 2 * error)[:, None]
+    if np.count_nonzero(near) > 16 * take * len(q):
+        return None
+    rows, cols = np.nonzero(near)
+    s = -np.sqrt(((q[rows] - c[cols]) ** 2).sum(-1)) / temperature
+    order = np.lexsort((cols, -np.round(s, decimals), rows))
+    order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < take]
+    return rows[order], cols[order], s[order]
+
+
+def _near_by_score(s: np.ndarray, take: int, decimals: int) -> Pairs:
+    """The best ``take`` candidates of each query from all scores, ties to the first."""
+    kth = np.partition(s, -take, axis=1)[:, -take]
+    rows, cols = np.nonzero(s >= (kth - 2 * 10.0**-decimals - 1e-14 * np.abs(kth))[:, None])
+    r, bar = np.round(s[rows, cols], decimals), np.round(kth, decimals)[rows]
+    above, tied = np.flatnonzero(r > bar), np.flatnonzero(r == bar)
+    room = take - np.bincount(rows[above], minlength=len(s))
+    place = np.arange(len(tied)) - np.searchsorted(rows[tied], rows[tied])
+    kept = np.concatenate([above, tied[place < room[rows[tied]]]])
+    return rows[kept], cols[kept], s[rows[kept], cols[kept]]
+
+
 def _top_candidates(k1: int, metric: str, temperature: float, decimals: int):
     """Arrow function: best ``k1`` candidates of one tile for each query row of another."""
 
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cands.empty:
             return pd.DataFrame(columns=["packet_id", "neighbor_id", "score", "rscore"])
+        cands = cands.sort_values("id")
         q = np.stack(queries["vec"].to_numpy()).astype(np.float64)
         c = np.stack(cands["vec"].to_numpy()).astype(np.float64)
         qid = queries["id"].to_numpy(dtype=np.int64)
         cid = cands["id"].to_numpy(dtype=np.int64)
-        if metric == "euclidean":
-            # Exact distances for self and copies: compute differences directly.
-            s = np.concatenate(
-                [-np.sqrt(((q[i : i + 32, None, :] - c) ** 2).sum(-1)) for i in range(0, len(q), 32)]
-            ) / temperature
-        else:
-            s = _scores(q, c, metric, temperature)
-        r = np.round(s, decimals)
         take = min(k1, len(cid))
-        out_q, out_c, out_s, out_r = [], [], [], []
-        kth = np.partition(r, -take, axis=1)[:, -take]
-        for i in range(len(qid)):
-            idx = np.nonzero(r[i] >= kth[i])[0]
-            order = np.lexsort((cid[idx], -r[i, idx]))[:take]
-            sel = idx[order]
-            out_q.append(np.full(len(sel), qid[i]))
-            out_c.append(cid[sel])
-            out_s.append(s[i, sel])
-            out_r.append(r[i, sel])
-        return pd.DataFrame(
-            {
-                "packet_id": np.concatenate(out_q),
-                "neighbor_id": np.concatenate(out_c),
-                "score": np.concatenate(out_s),
-                "rscore": np.concatenate(out_r),
-            }
-        )
+        found = _near_by_distance(q, c, take, temperature, decimals) if metric == "euclidean" else None
+        rows, cols, s = found or _near_by_score(_scores(q, c, metric, temperature), take, decimals)
+        return pd.DataFrame({"packet_id": qid[rows], "neighbor_id": cid[cols], "score": s, "rscore": np.round(s, decimals)})
 
     return run
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,21 @@ def test_sequence_embeddings_add_column_and_position(spark):
 
     assert found() == {1: [[1.0, 0.0], [2.0, 0.0]], 2: [[5.0, 5.0], [6.0, 6.0]]}
     assert found(bias, places) == {1: [[1.5, 10.0], [2.25, 20.0]], 2: [[5.0, 15.0], [6.0, 26.0]]}
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "cosine", "dot"])
+@pytest.mark.parametrize(("spread", "centre"), [(1.0, 0.0), (1e-3, 1e4), (0.0, 1.0)])
+def test_nearest_of_a_tile_match_all_scores(metric, spread, centre, monkeypatch):
+    """Also where rows are copies, or so far from zero that a product of vectors can't tell their distances."""
+    rng = np.random.default_rng(4)
+    vectors = np.round(rng.normal(size=(300, 5)) * spread, 4) + centre
+    vectors[::9] = vectors[4]
+    ids = rng.permutation(300)
+    scores = neighbors._scores(vectors, vectors, metric, 1.0)
+    want = {(ids[i], ids[j]) for i in range(300) for j in np.lexsort((ids, -np.round(scores[i], 6)))[:6]}
+    if metric == "euclidean" and spread == 1.0:
+        monkeypatch.setattr(neighbors, "_scores", None)  # needs no distance of every pair
+    rows = pd.DataFrame({"id": ids, "vec": list(vectors)})
+    found = neighbors._top_candidates(6, metric, 1.0, 6)(rows, rows)
+    assert len(found) == 1800
+    assert set(zip(found["packet_id"], found["neighbor_id"])) == want
