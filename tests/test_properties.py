@@ -150,6 +150,19 @@ def test_distributed_class_bins_match_brute_force(spark, n_bins):
     assert spread == local
 
 
+def test_a_large_feature_takes_few_distributed_passes(spark, monkeypatch):
+    """Only leaves too large for one task are split over many; 12 bins would take 11 passes one split at a time."""
+    rows = [(float(i), "c" if i % 10 == 0 else "ab"[i // 50 % 2]) for i in range(300)]
+    df = spark.createDataFrame(rows, "v double, device_class string")
+    passes = []
+    evaluate = binning._evaluate_leaves
+    monkeypatch.setattr(binning, "_evaluate_leaves", lambda *a: passes.append(a) or evaluate(*a))
+    spread = binning.fit_class_bins(df, ["v"], "device_class", 12, local_rows=200).first()["edges"]
+    assert 1 <= len(passes) <= 3
+    assert spread == binning.fit_class_bins(df, ["v"], "device_class", 12).first()["edges"]
+    assert len(spread) == 13
+
+
 def test_distributed_regression_bins_match_local(spark):
     rng = np.random.default_rng(5)
     x = np.round(rng.uniform(0, 10, size=300), 1)
