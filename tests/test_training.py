@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +89,30 @@ def test_classifier_has_one_output_per_kept_class(prepared):
     items = save_and_reload(t, encoded.drop("split"), state, found.encoder, found.models[5]).collect()
     assert {"records", "feature_positions", "model"} < {r["item"] for r in items}
     assert all(r["saved"] == r["reloaded"] > 0 and r["reapplied_equal"] for r in items)
+
+
+def test_a_training_round_takes_about_one_pass():
+    scale, target, passes = np.linspace(1, 50, 20), np.arange(20.0), []
+
+    def bowl(point):
+        passes.append(point)
+        return float(scale @ (point - target) ** 2), 2 * scale * (point - target)
+
+    course = list(models.minimise(bowl, np.zeros(20), 40))
+    values = [value for _, value in course]
+    assert len(course) == 40 and len(passes) < 80
+    assert values == sorted(values, reverse=True)
+    assert course[-1][0] == pytest.approx(target, abs=1e-4)
+
+
+def test_candidates_lie_on_the_course_of_one_training(prepared):
+    _, split, state = prepared
+    train = preparation.label_frame(preparation.transform_preparation(split.where("split = 'train'"), state), state).cache()
+    found = models.train_candidates(train, state, rounds=4, every=2)
+    assert list(found.models) == [2, 4] and len(found.losses) == 4
+    for done, model in found.models.items():
+        scored = models.score(train, found.encoder, model, state)
+        loss = scored.agg(F.avg(-F.log(F.element_at("outputs", F.col("label") + 1)))).first()[0]
+        assert loss == pytest.approx(found.losses[done - 1], rel=1e-4)
+    right = {r: models.accuracy(models.score(train, found.encoder, m, state)).first()["accuracy"] for r, m in found.models.items()}
+    assert models.select_candidate(train, found, state) == max(right, key=lambda r: (right[r], -r))
