@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,11 @@ def test_candidates_lie_on_the_course_of_one_training(prepared):
         assert loss == pytest.approx(found.losses[done - 1], rel=1e-4)
     right = {r: models.accuracy(models.score(train, found.encoder, m, state)).first()["accuracy"] for r, m in found.models.items()}
     assert models.select_candidate(train, found, state) == max(right, key=lambda r: (right[r], -r))
+
+
+def test_outputs_are_summed_by_group_and_class():
+    rows = pa.RecordBatch.from_pydict({"device": ["b", "a", "b"], "outputs": [[0.5, 0.5], [1.0, 0.0], [0.25, 0.75]]})
+    (found,) = models.summed_outputs(iter([rows]))
+    assert {(r["device"], r["code"]): (r["n"], r["p"]) for r in found.to_pylist()} == {
+        ("b", 0): (2, 0.75), ("b", 1): (2, 1.25), ("a", 0): (1, 1.0), ("a", 1): (1, 0.0)
+    }
