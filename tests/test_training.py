@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from devicelens.operators import features, labels, models, preparation
+from devicelens.operators import features, labels, models, network, preparation
 from devicelens.plans.training import save_and_reload, score_devices, score_labelled
 from devicelens.sources.tables import PacketTables
 
@@ -125,3 +125,11 @@ def test_outputs_are_summed_by_group_and_class():
     assert {(r["device"], r["code"]): (r["n"], r["p"]) for r in found.to_pylist()} == {
         ("b", 0): (2, 0.75), ("b", 1): (2, 1.25), ("a", 0): (1, 1.0), ("a", 1): (1, 0.0)
     }
+
+
+def test_bins_are_reached_alike_by_rows_of_any_batch():
+    low, high = np.array([-1.0, 0.0, np.nan, 3.0]), np.array([0.0, 2.0, np.nan, 1.0])
+    slots = network.BinSlots(np.array([0, 0, 1, 2]), low, high, np.array([True, False, True, True]), np.array([False, False, True, False]))
+    values = np.array([[-0.5, 7.0, 0.5], [1.0, 7.0, 1.0], [9.0, 7.0, 2.0]])
+    assert slots.reach(values).tolist() == [[0.5, 0.0, 0.5, 0.0], [1.0, 0.5, 0.5, 1.0], [1.0, 1.0, 0.5, 1.0]]
+    assert values.tolist() == [[-0.5, 7.0, 0.5], [1.0, 7.0, 1.0], [9.0, 7.0, 2.0]]
