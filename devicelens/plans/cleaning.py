@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from devicelens import presets
-from devicelens.operators import clean, schema
+from devicelens.operators import clean, labels, schema
 from devicelens.sources.tables import PacketTables
 
 # Numeric columns shown by the numeric coercion job (all numerics are converted).
@@ -64,7 +64,7 @@ def observed_mask(spark: SparkSession, base_dir: str) -> DataFrame:
     """0/1 presence mask per distinct packet over the features, before any fill."""
     t = PacketTables(spark, base_dir)
     r = _roles(t)
-    rows = t.packets.dropDuplicates([presets.PACKET_ID])
+    rows = labels.distinct_packets(t.packets)
     return rows.select(
         presets.PACKET_ID,
         clean.observed_mask_expr(rows, list(r.categorical), list(r.numeric)).alias("mask"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicelens import presets
+from devicelens.operators.labels import distinct_packets
 from devicelens.sources.workspace import path_exists
 
 PID = presets.PACKET_ID
@@ -89,7 +90,7 @@ def write_scored_stream(stream: DataFrame, scorer, table_path: str, checkpoint_p
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer(batch.dropDuplicates([PID]))
+        scored = scorer(distinct_packets(batch))
         if path_exists(spark, table_path):
             scored = scored.join(spark.read.parquet(table_path).select(PID), PID, "left_anti")
         scored.write.mode("append").parquet(table_path)

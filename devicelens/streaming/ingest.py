@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devicelens import presets
+from devicelens.operators.labels import distinct_packets
 from devicelens.sources.workspace import path_exists, publish_folder
 
 PID = presets.PACKET_ID
@@ -77,7 +78,7 @@ def sound_files(spark: SparkSession, files: dict[str, T.StructType], stored: T.S
 
 def merge_new_rows(spark: SparkSession, batch: DataFrame, table_path: str, columns: list[str]) -> None:
     """Add the rows whose packet id is not yet in the table, all of them or none."""
-    fresh = batch.select(*columns).dropDuplicates([PID])
+    fresh = distinct_packets(batch.select(*columns))
     if path_exists(spark, table_path):
         fresh = fresh.join(spark.read.parquet(table_path).select(PID), PID, "left_anti").select(*columns)
     name = uuid.uuid4().hex

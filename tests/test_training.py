@@ -21,6 +21,15 @@ def prepared(spark, small_dir):
     return t, split, state
 
 
+def test_copies_of_packets_are_dropped_without_aggregating_each_column(spark):
+    rows = [(i, f"device {i}", None if i == 3 else float(i)) for i in [*range(50), *range(0, 50, 7), *[3] * 200]] + [(None, "lost", 0.5)] * 2
+    found = labels.distinct_packets(spark.createDataFrame(rows, "packet_id long, device string, size double").repartition(3))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert plan.count("WindowGroupLimit") == 2  # also before rows are shuffled, however often a packet came
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+
+
 def test_constant_columns_with_gaps_have_deviation_one(spark):
     rows = [(i, *((None if i % 5 == 0 else v) for v in (0.1, 0.7, 12.3)), float(i % 2)) for i in range(1000)]
     df = spark.createDataFrame(rows, "packet_id int, a double, b double, c double, d double")
