@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from devicelens import presets
 from devicelens.operators import augment, binning, curate, features, neighbors, sampling
 from devicelens.plans import augmentation, curation, neighbors as neighbor_jobs, preparation
 from devicelens.sources.tables import PacketTables
@@ -28,6 +29,24 @@ def test_rank_within_groups_matches_a_global_ranking_under_skew(spark):
     assert ranked.select("id", "_rank").exceptAll(expected.select("id", "_rank")).count() == 0
 
 
+def test_stratified_split_ranks_no_whole_rows(spark, monkeypatch):
+    """Unless copies of an id lie on both sides of a split's end; then sizes are exact all the same."""
+    ranked = []
+    rank = sampling.rank_within_groups
+    monkeypatch.setattr(sampling, "rank_within_groups", lambda df, *a: ranked.append(df.columns) or rank(df, *a))
+    rows = [(i, "ab"[i % 3 == 0], "x") for i in range(200)] + [(None, "a", "x"), (1, None, "x")]
+    schema = "id long, g string, other string"
+    got = sampling.stratified_split(spark.createDataFrame(rows, schema), "g", "id").collect()
+    assert ranked == [["g", "id"]]
+    ranks = rank(spark.createDataFrame([r for r in rows if r[1]], schema), ["g"], "id", presets.SEED, "split").collect()
+    ends = {"a": (94, 114), "b": (47, 57)}
+    want = {r["id"]: ["train", "val", "test"][sum(r["_rank"] > end for end in ends[r["g"]])] for r in ranks}
+    assert {r["id"]: r["split"] for r in got} == want and len(got) == len(ranks)
+
+    copies = sampling.stratified_split(spark.createDataFrame([(7, "a", "x")] * 20, schema), "g", "id")
+    assert {r["split"]: r["count"] for r in copies.groupBy("split").count().collect()} == {"train": 14, "val": 3, "test": 3}
+
+
 def test_stratified_split_sizes_are_exact_and_independent_of_partitioning(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     split = preparation.stratified_split(spark, base)
