@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicelens.operators import features, labels, models, network, preparation
-from devicelens.plans.training import save_and_reload, score_devices, score_labelled
+from devicelens.plans.training import _equal, save_and_reload, score_devices, score_labelled
 from devicelens.sources.tables import PacketTables
 
 
@@ -101,6 +101,26 @@ def test_classifier_has_one_output_per_kept_class(prepared):
     assert all(r["saved"] == r["reloaded"] > 0 and r["reapplied_equal"] for r in items)
 
 
+def test_tables_are_equal_only_if_every_row_stands_as_often(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "id long, codes array<long>, size double")
+
+    a, b = (1, [1, 2], None), (None, [3], 0.5)
+    assert _equal(table(a, a, b), table(b, a, a))
+    assert not _equal(table(a, a, b), table(a, b, b))
+    assert not _equal(table(a, b), table(a, b, b))
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(x):
+        read.add(1)
+        return x
+
+    assert _equal(table(a, a, b).withColumn("id", seen("id")), table(a, b, a))
+    assert read.value == 3  # comparing takes one pass over each table
+
+
 def test_a_training_round_takes_about_one_pass():
     scale, target, passes = np.linspace(1, 50, 20), np.arange(20.0), []
 
