@@ -47,6 +47,15 @@ def test_stratified_split_ranks_no_whole_rows(spark, monkeypatch):
     assert {r["split"]: r["count"] for r in copies.groupBy("split").count().collect()} == {"train": 14, "val": 3, "test": 3}
 
 
+def test_class_histogram_counts_each_batch_first(spark):
+    rows = [(1.0, 0.0, "a"), (1.0, -0.0, "a"), (1.0, None, "b"), (None, float("nan"), "b"), (2.0, 5.0, None)]
+    df = spark.createDataFrame(rows, "v double, w double, g string").coalesce(1)
+    found = binning.class_histogram(df, ["v", "w"], "g")
+    assert {(r["feature"], str(r["value"]), r["label"], r["n"]) for r in found.collect()} == {
+        ("v", "1.0", "a", 2), ("v", "1.0", "b", 1), ("w", "0.0", "a", 2), ("w", "nan", "b", 1)
+    }
+
+
 def test_stratified_split_sizes_are_exact_and_independent_of_partitioning(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     split = preparation.stratified_split(spark, base)
