@@ -1,9 +1,11 @@
 """Nearest-neighbour graphs over a vector column, and operations on the edge table.
 
 Exact search is blocked: rows are hashed into tiles of bounded size, every
-(query tile, candidate tile) pair is scored in one Arrow task with NumPy, each task
+(query tile, candidate tile) pair is searched in one Arrow task with NumPy, each task
 keeps only the top k + 1 candidates per query row, and a window over those few
 candidates per row picks the final ranking. Pairs are never materialised as rows.
+Within a task a product in single precision rules out nearly all pairs; only those that
+may beat the candidates found so far are scored.
 
 ``block_col`` restricts candidates to rows of the same block (e.g. a training
 mini-batch); tiles are formed within blocks, so a large block is still split.
@@ -18,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -82,6 +85,97 @@ def _near_by_score(s: np.ndarray, take: int, decimals: int) -> Pairs:
     return rows[kept], cols[kept], s[rows[kept], cols[kept]]
 
 
+FIRST_ROWS, QUERY_ROWS, SPAN_ROWS = 1024, 256, 1024
+
+
+def _pair_scores(q: np.ndarray, c: np.ndarray, metric: str, temperature: float) -> np.ndarray:
+    """The score of each row of ``q`` with the same row of ``c``."""
+    if metric == "euclidean":
+        return -np.sqrt(((q - c) ** 2).sum(1)) / temperature
+    s = np.einsum("ij,ij->i", q, c)
+    if metric == "cosine":
+        s = s / np.maximum(np.linalg.norm(q, axis=1), presets.NORM_FLOOR) / np.maximum(np.linalg.norm(c, axis=1), presets.NORM_FLOOR)
+    return s / temperature
+
+
+class _Screen:
+    """Tells by one product in single precision which candidates may reach a score; it never leaves out one that does."""
+
+    def __init__(self, q: np.ndarray, c: np.ndarray, metric: str, temperature: float):
+        self.metric, self.temperature = metric, temperature
+        if metric == "cosine":
+            q, c = (v / np.maximum(np.linalg.norm(v, axis=1), presets.NORM_FLOOR)[:, None] for v in (q, c))
+        elif metric == "euclidean":
+            # Of |q - c|^2 = |q|^2 - (2 q . c - |c|^2) only the bracket differs between candidates. Distances don't
+            # change if all vectors are moved and measured in a larger unit, but rounding errors get small.
+            middle = c.mean(0)
+            q, c = q - middle, c - middle
+            self.unit = max(np.linalg.norm(q, axis=1).max(), np.linalg.norm(c, axis=1).max()) or 1.0
+            q, c = q / self.unit, c / self.unit
+            self.squares = (q**2).sum(1)
+            q, c = np.column_stack([2 * q, -np.ones(len(q))]), np.column_stack([c, (c**2).sum(1)])
+        self.lengths = np.maximum(np.linalg.norm(q, axis=1), np.finfo(float).tiny)
+        self.longest = np.linalg.norm(c, axis=1).max() or 1.0
+        self.q = (q / self.lengths[:, None]).astype(np.float32)
+        self.c = np.column_stack([c / self.longest, np.ones(len(c))]).astype(np.float32)
+
+    def queries(self, block: slice, scores: np.ndarray) -> np.ndarray:
+        """The queries of ``block``, whose product with a row of ``self.c`` is negative only if its score is below ``scores``."""
+        least = scores * self.temperature
+        if self.metric == "euclidean":
+            least = np.where(least > 0, np.inf, self.squares[block] - (least / self.unit) ** 2)
+        with np.errstate(over="ignore"):
+            # Products of these vectors lie between -1 and 1.
+            least = np.clip(least / self.lengths[block] / self.longest, -2, 2)
+        error = 3 * (self.c.shape[1] + 4) * np.finfo(np.float32).eps
+        return np.column_stack([self.q[block], error - least]).astype(np.float32)
+
+
+def _nearest(q: np.ndarray, c: np.ndarray, take: int, metric: str, temperature: float, decimals: int) -> Pairs:
+    """The best ``take`` candidates of each query, ties to the first.
+
+    The first candidates are all scored. Then each stretch is as long as all before it, so that only about ``take``
+    of its candidates beat the best so far, however many there are.
+    """
+    first = max(FIRST_ROWS, 4 * take)
+    screen = _Screen(q, c, metric, temperature) if len(c) > first else None
+    product, may = np.empty(QUERY_ROWS * SPAN_ROWS, np.float32), np.zeros(QUERY_ROWS * SPAN_ROWS + 8, bool)
+    found = []
+    for start in range(0, len(q), QUERY_ROWS if screen else max(len(q), 1)):
+        block = slice(start, start + QUERY_ROWS if screen else len(q))
+        own = q[block]
+        near = _near_by_distance(own, c[:first], take, temperature, decimals) if metric == "euclidean" else None
+        rows, cols, s = near or _near_by_score(_scores(own, c[:first], metric, temperature), take, decimals)
+        done = first
+        while done < len(c):
+            worst = np.full(len(own), np.inf)
+            np.minimum.at(worst, rows, np.round(s, decimals))
+            worst[np.bincount(rows, minlength=len(own)) < take] = -np.inf
+            # A later candidate loses a tie, so its score must be higher once rounded.
+            queries = screen.queries(block, worst + 0.4 * 10.0**-decimals - 1e-14 * np.abs(np.where(np.isfinite(worst), worst, 0)))
+            parts, end = [(rows, cols, s)], min(2 * done, len(c))
+            for at in range(done, end, SPAN_ROWS):
+                span = screen.c[at : min(at + SPAN_ROWS, end)]
+                size = len(own) * len(span)
+                np.matmul(queries, span.T, out=product[:size].reshape(len(own), len(span)))
+                np.greater_equal(product[:size], np.float32(0), out=may[:size])
+                may[size : size + 8] = False
+                # Nearly all are false, so eight at a time are looked at first.
+                eights = np.flatnonzero(may[: -(-size // 8) * 8].view(np.uint64) != 0)
+                hits = (eights[:, None] * 8 + np.arange(8))[may[: -(-size // 8) * 8].reshape(-1, 8)[eights]]
+                for some in np.split(hits, range(1 << 16, len(hits), 1 << 16)):
+                    i, j = some // len(span), some % len(span) + at
+                    scores = _pair_scores(own[i], c[j], metric, temperature)
+                    better = np.round(scores, decimals) > worst[i]
+                    parts.append((i[better], j[better], scores[better]))
+            rows, cols, s = (np.concatenate(x) for x in zip(*parts, strict=True))
+            order = np.lexsort((cols, -np.round(s, decimals), rows))
+            order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < take]
+            rows, cols, s, done = rows[order], cols[order], s[order], end
+        found.append((rows + start, cols, s))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def _top_candidates(k1: int, metric: str, temperature: float, decimals: int):
     """Arrow function: best ``k1`` candidates of one tile for each query row of another."""
 
@@ -94,8 +188,7 @@ def _top_candidates(k1: int, metric: str, temperature: float, decimals: int):
         qid = queries["id"].to_numpy(dtype=np.int64)
         cid = cands["id"].to_numpy(dtype=np.int64)
         take = min(k1, len(cid))
-        found = _near_by_distance(q, c, take, temperature, decimals) if metric == "euclidean" else None
-        rows, cols, s = found or _near_by_score(_scores(q, c, metric, temperature), take, decimals)
+        rows, cols, s = _nearest(q, c, take, metric, temperature, decimals)
         return pd.DataFrame({"packet_id": qid[rows], "neighbor_id": cid[cols], "score": s, "rscore": np.round(s, decimals)})
 
     return run
@@ -109,45 +202,56 @@ def knn_candidates(
     metric: str = "cosine",
     temperature: float = presets.KNN_TEMPERATURE,
     block_col: str | None = None,
-    tile_rows: int = 2048,
+    tile_rows: int = 65536,
     decimals: int = presets.SCORE_DECIMALS,
 ) -> DataFrame:
-    """Per (query row, candidate tile): the best k + 1 candidates, before the final ranking."""
+    """Per (query row, group of candidate tiles): the best k + 1 candidates, before the final ranking.
+
+    Tiles have at most ``tile_rows`` rows, fewer for small tables and long vectors. A task searches four candidate tiles
+    for one query tile.
+    """
     ship_package(rows.sparkSession)
+    vec = F.col(vec_col) if dict(rows.dtypes)[vec_col] == "array<float>" else F.col(vec_col).cast("array<double>")
     base = rows.filter(F.col(vec_col).isNotNull()).select(
-        F.col(id_col).alias("id"),
-        F.col(vec_col).cast("array<double>").alias("vec"),
-        (F.col(block_col) if block_col else F.lit(0)).alias("_block"),
+        F.col(id_col).alias("id"), vec.alias("vec"), (F.col(block_col) if block_col else F.lit(0)).alias("_block")
     )
     # Tiles per block from a small per-block count table.
-    sizes = base.groupBy("_block").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_tiles", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(tile_rows))).cast("int")
-    )
-    tiled = base.join(sizes, "_block").withColumn(
-        "_tile", F.pmod(F.xxhash64("id"), F.col("_tiles")).cast("int")
-    )
-    all_tiles = F.sequence(F.lit(0), F.col("_tiles") - 1)
-    queries = tiled.select(
-        "_block", F.col("_tile").alias("_qt"), F.explode(all_tiles).alias("_ct"), "id", "vec"
-    )
+    sizes = base.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.max(F.size("vec")).alias("_width"))
+    room = F.least(F.lit(tile_rows), F.greatest(F.lit(2048), F.col("_n") / 16), F.greatest(F.lit(256), F.lit(1 << 20) / F.col("_width")))
+    sizes = sizes.select("_block", F.ceil(F.col("_n") / room).cast("int").alias("_tiles"))
+    tiled = base.join(sizes, "_block").withColumn("_tile", F.pmod(F.xxhash64("id"), F.col("_tiles")).cast("int"))
+    groups = F.sequence(F.lit(0), F.floor((F.col("_tiles") - 1) / 4).cast("int"))
+    queries = tiled.select("_block", F.col("_tile").alias("_qt"), F.explode(groups).alias("_ct"), "id", "vec")
     cands = tiled.select(
         F.col("_block").alias("_cblock"),
-        F.explode(all_tiles).alias("_cqt"),
-        F.col("_tile").alias("_cct"),
+        F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_cqt"),
+        F.floor(F.col("_tile") / 4).cast("int").alias("_cct"),
         F.col("id").alias("cid"),
         F.col("vec").alias("cvec"),
     )
-    fn = _top_candidates(k + 1, metric, float(temperature), decimals)
 
-    def pair(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        return fn(a[["id", "vec"]], b[["cid", "cvec"]].set_axis(["id", "vec"], axis=1))
+    if block_col is None:
+        # Few groups that take long each: partitions must not be merged because they hold little data.
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        queries, cands = queries.repartition(parts, "_block", "_qt", "_ct"), cands.repartition(parts, "_cblock", "_cqt", "_cct")
 
-    partial = (
-        queries.groupBy("_block", "_qt", "_ct")
-        .cogroup(cands.groupBy("_cblock", "_cqt", "_cct"))
-        .applyInPandas(pair, _EDGE_SCHEMA)
-    )
-    return partial
+    def unpacked(table: pa.Table, id_name: str, vec_name: str) -> tuple[np.ndarray, np.ndarray]:
+        ids = table.column(id_name).to_numpy().astype(np.int64)
+        vectors = table.column(vec_name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return ids, vectors.astype(np.float64).reshape(len(ids), -1)
+
+    def search(query_rows: pa.Table, cand_rows: pa.Table) -> pa.Table:
+        if not query_rows.num_rows or not cand_rows.num_rows:
+            found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        else:
+            (qid, q), (cid, c) = unpacked(query_rows, "id", "vec"), unpacked(cand_rows, "cid", "cvec")
+            order = np.argsort(cid, kind="stable")
+            cid, c = cid[order], c[order]
+            places, others, s = _nearest(q, c, min(k + 1, len(cid)), metric, float(temperature), decimals)
+            found = qid[places], cid[others], s
+        return pa.table(dict(zip(("packet_id", "neighbor_id", "score", "rscore"), (*found, np.round(found[2], decimals)), strict=True)))
+
+    return queries.groupBy("_block", "_qt", "_ct").cogroup(cands.groupBy("_cblock", "_cqt", "_cct")).applyInArrow(search, _EDGE_SCHEMA)
 
 
 def knn_edges(
@@ -158,7 +262,7 @@ def knn_edges(
     metric: str = "cosine",
     temperature: float = presets.KNN_TEMPERATURE,
     block_col: str | None = None,
-    tile_rows: int = 2048,
+    tile_rows: int = 65536,
     decimals: int = presets.SCORE_DECIMALS,
 ) -> DataFrame:
     """Top min(k + 1, n) neighbours per row (self is a candidate): ``(packet_id, rank, neighbor_id, score)``.

@@ -139,3 +139,20 @@ def test_nearest_of_a_tile_match_all_scores(metric, spread, centre, monkeypatch)
     found = neighbors._top_candidates(6, metric, 1.0, 6)(rows, rows)
     assert len(found) == 1800
     assert set(zip(found["packet_id"], found["neighbor_id"])) == want
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "cosine", "dot"])
+def test_search_scores_few_pairs_and_misses_none(metric, monkeypatch):
+    """With copies, zero vectors and clusters among 5,000 candidates, whose order is that of their ids."""
+    rng = np.random.default_rng(8)
+    vectors = np.round(rng.normal(size=(5000, 6)) + 3 * rng.normal(size=(20, 6))[rng.integers(0, 20, 5000)], 3)
+    vectors[::50], vectors[1::90] = vectors[3], 0
+    scores = neighbors._scores(vectors[:400], vectors, metric, 1.0)
+    want = np.argsort(-np.round(scores, 6), axis=1, kind="stable")[:, :6]
+    scored, plain = [], neighbors._scores
+    monkeypatch.setattr(neighbors, "_scores", lambda q, c, *rest: scored.append(len(q) * len(c)) or plain(q, c, *rest))
+    rows = pd.DataFrame({"id": range(5000), "vec": list(vectors)})
+    found = neighbors._top_candidates(6, metric, 1.0, 6)(rows[:400], rows)
+    found = found.sort_values(["packet_id", "rscore", "neighbor_id"], ascending=[True, False, True])
+    assert (found["neighbor_id"].to_numpy().reshape(400, 6) == want).all()
+    assert sum(scored) < 400 * 5000 / 4
